@@ -82,8 +82,8 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     )
 
 
-def cadence_aggregates(orders: DataFrame, key: str = "o_custkey") -> list:
-    """Aggregate expressions of the cadence over order rows grouped by ``key``."""
+def cadence_aggregates() -> list:
+    """Aggregate expressions of the cadence over a customer's order rows."""
     d = calendar_date("o_orderdate")
     return [
         F.min(d).alias("first_order"),
@@ -95,7 +95,7 @@ def cadence_aggregates(orders: DataFrame, key: str = "o_custkey") -> list:
 
 def order_cadence(orders: DataFrame) -> DataFrame:
     """Per customer (NULL is a group): mean gap, first/last order, count, frequency."""
-    agg = orders.groupBy("o_custkey").agg(*cadence_aggregates(orders))
+    agg = orders.groupBy("o_custkey").agg(*cadence_aggregates())
     return agg.select(
         "o_custkey",
         mean_gap("first_order", "last_order", "dated_rows").alias("avg_days_between_orders"),
@@ -166,7 +166,7 @@ def customer_aggregates(orders: DataFrame, lines: DataFrame) -> DataFrame:
         nets, orders["o_orderkey"] == nets["l_orderkey"], "left"
     )
     return joined.groupBy("o_custkey").agg(
-        *cadence_aggregates(joined),
+        *cadence_aggregates(),
         F.sum("order_net").alias("ltv_exact"),
         F.max("_has_lines").alias("has_lines"),
     )
@@ -214,3 +214,46 @@ def customer_metrics_by_segment(orders: DataFrame, lines: DataFrame, accounts: D
             F.avg("purchase_freq_per_year").alias("avg_purchase_freq"),
         )
     )
+
+
+# --------------------------------------------------------------------------
+# Incremental refresh
+# --------------------------------------------------------------------------
+
+def touched_customers(orders_all: DataFrame, orders_new: DataFrame, lines_new: DataFrame) -> DataFrame:
+    """Customer keys whose metrics new deliveries can change.
+
+    A customer is touched by a new order row of its own, or by a new line of
+    any order it holds a row for (lines may arrive long after their order).
+    """
+    new_line_orders = lines_new.select(F.col("l_orderkey").alias("_k")).distinct()
+    via_lines = orders_all.join(new_line_orders, orders_all["o_orderkey"] == new_line_orders["_k"], "left_semi")
+    return (
+        orders_new.select("o_custkey")
+        .unionByName(via_lines.select("o_custkey"))
+        .where(F.col("o_custkey").isNotNull())
+        .distinct()
+    )
+
+
+def refresh_aggregates(
+    state: DataFrame,
+    orders_all: DataFrame,
+    lines_all: DataFrame,
+    orders_new: DataFrame,
+    lines_new: DataFrame,
+) -> DataFrame:
+    """Per-customer aggregates after new deliveries, recomputing touched customers only.
+
+    ``state`` holds ``customer_aggregates`` of the rows seen before. Untouched
+    customers keep their state rows; touched ones are recomputed from their
+    own order rows and the lines of those orders (semi joins on the touched
+    keys, so only their rows are shuffled).
+    """
+    touched = touched_customers(orders_all, orders_new, lines_new)
+    their_orders = orders_all.join(touched, "o_custkey", "left_semi")
+    their_keys = their_orders.select(F.col("o_orderkey").alias("_k")).distinct()
+    their_lines = lines_all.join(their_keys, lines_all["l_orderkey"] == their_keys["_k"], "left_semi")
+    recomputed = customer_aggregates(their_orders, their_lines)
+    kept = state.join(touched, "o_custkey", "left_anti")
+    return kept.unionByName(recomputed)

@@ -69,13 +69,31 @@ def publish_version(df: DataFrame, table: str, root: str) -> DataFrame:
     target = version_dir(root)
     df.write.mode("errorifexists").format("parquet").save(target)
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{target}'")
-        spark.sql(f"REFRESH TABLE {quote(table)}")
-    else:
-        spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION '{target}'")
+        same_schema = [(f.name, f.dataType) for f in spark.table(table).schema] == [
+            (f.name, f.dataType) for f in df.schema
+        ]
+        if same_schema:
+            spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{target}'")
+            spark.sql(f"REFRESH TABLE {quote(table)}")
+            return spark.table(table)
+        if _is_managed(spark, table):
+            raise ValueError(f"{table} is managed; refusing to replace its schema in place")
+        # External table: dropping it keeps its files; re-create it over the new folder.
+        spark.sql(f"DROP TABLE {quote(table)}")
+    spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION '{target}'")
     return spark.table(table)
 
 
+def _is_managed(spark: SparkSession, table: str) -> bool:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Type'").collect()
+    return bool(rows) and rows[0].data_type.upper() == "MANAGED"
+
+
+def table_location(spark: SparkSession, table: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
 def refuse_leftovers(spark: SparkSession, table: str, root: str) -> None:
     """Fail an initial load when files already lie where the table would go."""
     if not spark.catalog.tableExists(table) and path_exists(spark, root):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,36 +84,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file atomically (write to a temporary name, then rename)."""
+    """Record ``text`` as the newest entry of the marker folder ``path``.
+
+    Entries are never overwritten: each update is a new file whose name sorts
+    after the earlier ones, written under a hidden temporary name and renamed
+    into place (atomic on HDFS-like stores), so readers see either the old or
+    the new value, never a partial one.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     try:
-        p, fs = _hadoop_path(spark, path)
-        tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
-        out = fs.create(tmp, True)
+        jvm = spark.sparkContext._jvm
+        folder, fs = _hadoop_path(spark, path)
+        fs.mkdirs(folder)
+        tmp = jvm.org.apache.hadoop.fs.Path(folder, f".{name}.tmp")
+        out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if not fs.rename(tmp, p):
-            raise OSError(f"could not publish marker {path}")
-    except Exception as exc:
-        if "could not publish" in str(exc):
-            raise
+        if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder, name)):
+            raise OSError(f"could not publish marker entry {path}/{name}")
+    except OSError:
+        raise
+    except Exception:
         local = path.removeprefix("file:")
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.tmp-{uuid.uuid4().hex[:8]}"
+        os.makedirs(local, exist_ok=True)
+        tmp = os.path.join(local, f".{name}.tmp")
         with open(tmp, "w", encoding="utf-8") as fh:
             fh.write(text)
-        os.replace(tmp, local)
+        os.rename(tmp, os.path.join(local, name))
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Contents of a marker file, or None when it does not exist."""
-    if not path_exists(spark, path):
-        return None
+    """The newest entry of the marker folder ``path``, or None when it has none."""
     try:
-        p, fs = _hadoop_path(spark, path)
-        stream = fs.open(p)
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
+        jvm = spark.sparkContext._jvm
+        folder, fs = _hadoop_path(spark, path)
+        if not fs.exists(folder):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        names = sorted(n for n in names if not n.startswith("."))
+        if not names:
+            return None
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
         line = reader.readLine()
         while line is not None:
@@ -121,7 +134,13 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         reader.close()
         return "\n".join(lines)
     except Exception:
-        with open(path.removeprefix("file:"), encoding="utf-8") as fh:
+        local = path.removeprefix("file:")
+        if not os.path.isdir(local):
+            return None
+        names = sorted(n for n in os.listdir(local) if not n.startswith("."))
+        if not names:
+            return None
+        with open(os.path.join(local, names[-1]), encoding="utf-8") as fh:
             return fh.read()
 
 
