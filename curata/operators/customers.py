@@ -172,8 +172,14 @@ def customer_aggregates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def metrics_from_aggregates(aggs: DataFrame, accounts: DataFrame, extra_account_cols=()) -> DataFrame:
-    """Customer metrics from per-customer aggregates and the accounts."""
+def metrics_from_aggregates(
+    aggs: DataFrame, accounts: DataFrame, extra_account_cols=(), carry=()
+) -> DataFrame:
+    """Customer metrics from per-customer aggregates and the accounts.
+
+    ``extra_account_cols`` are copied from the account, ``carry`` from the
+    aggregate row.
+    """
     qualified = aggs.where(F.col("has_lines"))
     acc = accounts.select("c_custkey", *extra_account_cols)
     joined = qualified.join(acc, qualified["o_custkey"] == acc["c_custkey"], "inner")
@@ -187,6 +193,7 @@ def metrics_from_aggregates(aggs: DataFrame, accounts: DataFrame, extra_account_
         F.col("ltv_exact").cast("double").alias("lifetime_value"),
         interval_bucket(gap).alias("interval_bucket"),
         *extra_account_cols,
+        *carry,
     )
 
 

@@ -14,16 +14,18 @@ quantity > 0, ``S1 = sum q`` and ``S2 = sum q^2``::
 
 S1 and S2 are exact decimal sums; the ratios are taken in double at the end.
 
-The calendar window is a one-row DataFrame ``(cal_start, cal_end)``. Its
-bounds enter the other plans as scalar subqueries, so nothing is collected to
-the driver and every step stays in one lazy plan.
+The calendar window is a small value (first and last day) computed by one
+global aggregate over the order dates. Its bounds enter the plans as
+literals, so the ship-date range is pushed into the Parquet scan and the
+order dates are scanned once, not once per use of a bound.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -43,10 +45,32 @@ def order_date_bounds(orders: DataFrame, date_col: str = "o_orderdate") -> DataF
     return orders.agg(F.min(d).alias("min_day"), F.max(d).alias("max_day"))
 
 
-def full_window(orders: DataFrame, date_col: str = "o_orderdate") -> DataFrame:
-    """Calendar window from the first to the last order date."""
-    b = order_date_bounds(orders, date_col)
-    return b.select(F.col("min_day").alias("cal_start"), F.col("max_day").alias("cal_end"))
+@dataclass(frozen=True)
+class CalendarWindow:
+    """Days ``start`` to ``end`` inclusive; empty when a bound is missing or end < start."""
+
+    start: dt.date | None
+    end: dt.date | None
+
+    @property
+    def days(self) -> int:
+        if self.start is None or self.end is None or self.end < self.start:
+            return 0
+        return (self.end - self.start).days + 1
+
+    @property
+    def empty(self) -> bool:
+        return self.days == 0
+
+
+def _first_last(orders: DataFrame, date_col: str) -> tuple[dt.date | None, dt.date | None]:
+    row = order_date_bounds(orders, date_col).first()
+    return row["min_day"], row["max_day"]
+
+
+def full_window(orders: DataFrame, date_col: str = "o_orderdate") -> CalendarWindow:
+    """Calendar from the first to the last order date (one aggregate job)."""
+    return CalendarWindow(*_first_last(orders, date_col))
 
 
 def capped_window(
@@ -54,29 +78,20 @@ def capped_window(
     end_date: dt.date | str | None = None,
     days_after_start: int = 4,
     date_col: str = "o_orderdate",
-) -> DataFrame:
-    """Window from the first order date to ``end_date``.
+) -> CalendarWindow:
+    """Calendar from the first order date to ``end_date``.
 
     ``end_date`` defaults to the first order date plus ``days_after_start``
     days; it may lie after the last order date.
     """
-    b = order_date_bounds(orders, date_col)
-    end = (
-        F.lit(end_date).cast("date")
-        if end_date is not None
-        else F.date_add(F.col("min_day"), days_after_start)
-    )
-    return b.select(F.col("min_day").alias("cal_start"), end.alias("cal_end"))
-
-
-def _bounds(window: DataFrame) -> tuple[Column, Column]:
-    return window.select("cal_start").scalar(), window.select("cal_end").scalar()
-
-
-def window_days(window: DataFrame) -> Column:
-    """Number of days in the window; 0 when it is empty, NULL when unbounded."""
-    start, end = _bounds(window)
-    return F.greatest(F.datediff(end, start) + 1, F.lit(0))
+    first, _ = _first_last(orders, date_col)
+    if first is None:
+        return CalendarWindow(None, None)
+    if end_date is None:
+        end = first + dt.timedelta(days=days_after_start)
+    else:
+        end = dt.date.fromisoformat(end_date) if isinstance(end_date, str) else end_date
+    return CalendarWindow(first, end)
 
 
 def days_between(start: Column, end: Column) -> Column:
@@ -86,11 +101,10 @@ def days_between(start: Column, end: Column) -> Column:
     )
 
 
-def calendar(window: DataFrame) -> DataFrame:
-    """One row per date of the window: ``cal_date``."""
-    return window.select(
-        F.explode(days_between(F.col("cal_start"), F.col("cal_end"))).alias("cal_date")
-    )
+def calendar(spark: SparkSession, window: CalendarWindow) -> DataFrame:
+    """One row per date of the window: ``cal_date`` (generated in parallel by ``range``)."""
+    start = F.lit(window.start) if window.start else F.lit(None).cast("date")
+    return spark.range(window.days).select(F.date_add(start, F.col("id").cast("int")).alias("cal_date"))
 
 
 # --------------------------------------------------------------------------
@@ -108,15 +122,20 @@ def daily_part_qty(lines: DataFrame) -> DataFrame:
     ).agg(F.sum("l_quantity").cast(QTY_TYPE).alias("qty"))
 
 
-def _in_window(lines: DataFrame, window: DataFrame) -> DataFrame:
+def _in_window(lines: DataFrame, window: CalendarWindow) -> DataFrame:
     """Lines with a known product shipped inside the window, as (partkey, date, qty).
 
-    The bounds are compared on the stored timestamp so the range filter can
-    reach the scan.
+    The bounds are literals compared with the stored timestamp, so the range
+    filter is pushed into the Parquet scan (row groups outside it are skipped).
     """
-    start, end = _bounds(window)
-    lo = start.cast("timestamp_ntz")
-    hi = F.date_add(end, 1).cast("timestamp_ntz")
+    if window.empty:
+        return lines.where(F.lit(False)).select(
+            F.col("l_partkey").alias("partkey"),
+            calendar_date("l_shipdate").alias("date"),
+            F.col("l_quantity").alias("qty"),
+        )
+    lo = F.lit(dt.datetime.combine(window.start, dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(window.end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
     return lines.where(
         F.col("l_partkey").isNotNull() & (F.col("l_shipdate") >= lo) & (F.col("l_shipdate") < hi)
     ).select(
@@ -126,7 +145,7 @@ def _in_window(lines: DataFrame, window: DataFrame) -> DataFrame:
     )
 
 
-def daily_demand(lines: DataFrame, window: DataFrame) -> DataFrame:
+def daily_demand(lines: DataFrame, window: CalendarWindow) -> DataFrame:
     """Sparse daily totals inside the window: (partkey, date, qty)."""
     return (
         _in_window(lines, window)
@@ -135,13 +154,13 @@ def daily_demand(lines: DataFrame, window: DataFrame) -> DataFrame:
     )
 
 
-def part_daily_grid(products: DataFrame, lines: DataFrame, window: DataFrame) -> DataFrame:
+def part_daily_grid(products: DataFrame, lines: DataFrame, window: CalendarWindow) -> DataFrame:
     """Zero-filled series: one row per product and calendar day.
 
     The grid is generated per product row from the window bounds (no join with
     a calendar table) and left-joined to the sparse daily totals.
     """
-    start, end = _bounds(window)
+    start, end = _date_lits(window)
     grid = products.select(
         F.col("p_partkey").alias("partkey"),
         F.explode(days_between(start, end)).alias("date"),
@@ -176,14 +195,26 @@ def _stats_columns(n: Column) -> dict[str, Column]:
     return {"cv2": cv2, "avg_qty": avg}
 
 
-def demand_stats(products: DataFrame, lines: DataFrame, window: DataFrame) -> DataFrame:
+def _date_lits(window: CalendarWindow) -> tuple[Column, Column]:
+    def lit(d):
+        return F.lit(d) if d is not None else F.lit(None).cast("date")
+
+    return lit(window.start), lit(window.end)
+
+
+def _products(products: DataFrame, window: CalendarWindow) -> DataFrame:
+    base = products.select(F.col("p_partkey").alias("partkey"))
+    return base.where(F.lit(False)) if window.empty else base
+
+
+def demand_stats(products: DataFrame, lines: DataFrame, window: CalendarWindow) -> DataFrame:
     """Per product: total_days, nonzero_days, cv2, avg_qty of its zero-filled series.
 
     Empty when the window is empty.
     """
-    n = window_days(window)
+    n = F.lit(window.days).cast("bigint")
     moments = _moments(daily_demand(lines, window), "partkey")
-    base = products.select(F.col("p_partkey").alias("partkey")).where(n >= 1)
+    base = _products(products, window)
     stats = base.join(moments, "partkey", "left")
     cols = _stats_columns(n)
     return stats.select(
@@ -209,7 +240,7 @@ def with_classes(stats: DataFrame, thresholds: DemandThresholds = DEFAULT_THRESH
 def product_metrics(
     products: DataFrame,
     lines: DataFrame,
-    window: DataFrame,
+    window: CalendarWindow,
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Per product: ADI, cv2, avg_qty and demand_class over the window."""
@@ -229,24 +260,33 @@ def classify(
     return df.withColumn(out_col, demand_class(adi_col, cv2_col, thresholds))
 
 
+def quarter_starts(window: CalendarWindow) -> list[dt.date]:
+    """First days of the calendar quarters that contain a day of the window."""
+    if window.empty:
+        return []
+    q = dt.date(window.start.year, 3 * ((window.start.month - 1) // 3) + 1, 1)
+    out = []
+    while q <= window.end:
+        out.append(q)
+        q = dt.date(q.year + (q.month == 10), (q.month + 2) % 12 + 1, 1)
+    return out
+
+
 def product_metrics_by_quarter(
     products: DataFrame,
     lines: DataFrame,
-    window: DataFrame,
+    window: CalendarWindow,
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Metrics per product and calendar quarter, each quarter clipped to the window.
 
-    One row per product and quarter that contains a calendar date.
+    One row per product and quarter that contains a calendar date. The
+    quarters (a few per year of order history) are generated per product row.
     """
-    start, end = _bounds(window)
-    first_q = F.trunc(start, "quarter")
-    last_q = F.trunc(end, "quarter")
-    quarter_starts = F.when(
-        end >= start, F.sequence(first_q, last_q, F.expr("INTERVAL 3 MONTHS"))
-    ).otherwise(F.array().cast("array<date>"))
+    start, end = _date_lits(window)
+    quarters = F.array(*[F.lit(q) for q in quarter_starts(window)]).cast("array<date>")
     grid = products.select(
-        F.col("p_partkey").alias("partkey"), F.explode(quarter_starts).alias("quarter_start")
+        F.col("p_partkey").alias("partkey"), F.explode(quarters).alias("quarter_start")
     )
     q_end = F.date_sub(F.add_months(F.col("quarter_start"), 3), 1)
     n = F.datediff(F.least(q_end, end), F.greatest(F.col("quarter_start"), start)) + 1
@@ -271,28 +311,28 @@ def product_metrics_by_quarter(
 # Forecasts
 # --------------------------------------------------------------------------
 
-def ses_forecast(products: DataFrame, lines: DataFrame, window: DataFrame, alpha: float = 0.1) -> DataFrame:
+def ses_forecast(products: DataFrame, lines: DataFrame, window: CalendarWindow, alpha: float = 0.1) -> DataFrame:
     """Next-day forecast by simple exponential smoothing of the zero-filled series.
 
     With ``L_1 = q_1`` and ``L_t = a q_t + (1 - a) L_(t-1)``, the last level is
     ``sum_t w_t q_t`` with ``w_1 = (1 - a)^(n-1)`` and ``w_t = a (1 - a)^(n-t)``.
     Zero days add nothing, so the sum runs over the sparse daily totals.
     """
-    start, _ = _bounds(window)
-    n = window_days(window)
+    start, _ = _date_lits(window)
+    n = F.lit(window.days)
     t = day_index("date", start)
     decay = F.lit(1.0 - alpha)
     weight = F.when(t == 1, F.pow(decay, n - 1)).otherwise(F.lit(alpha) * F.pow(decay, n - t))
     contrib = daily_demand(lines, window).groupBy("partkey").agg(
         F.sum(weight * F.col("qty").cast("double")).alias("forecast")
     )
-    base = products.select(F.col("p_partkey").alias("partkey")).where(n >= 1)
+    base = _products(products, window)
     return base.join(contrib, "partkey", "left").select(
         "partkey", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast")
     )
 
 
-def croston_forecast(products: DataFrame, lines: DataFrame, window: DataFrame, alpha: float = 0.1) -> DataFrame:
+def croston_forecast(products: DataFrame, lines: DataFrame, window: CalendarWindow, alpha: float = 0.1) -> DataFrame:
     """Croston's method: smoothed demand size over smoothed demand interval.
 
     Over the demand days ``t_1 < ... < t_K`` (quantity > 0) the smoothing
@@ -302,7 +342,7 @@ def croston_forecast(products: DataFrame, lines: DataFrame, window: DataFrame, a
     days are bounded by the calendar length, so the per-product window is small
     however hot the product.
     """
-    start, _ = _bounds(window)
+    start, _ = _date_lits(window)
     demand_days = daily_demand(lines, window).where(F.col("qty") > 0).withColumn(
         "t", day_index("date", start)
     )
@@ -323,8 +363,7 @@ def croston_forecast(products: DataFrame, lines: DataFrame, window: DataFrame, a
     smoothed = ranked.groupBy("partkey").agg(
         F.sum(weight * size).alias("demand_size"), F.sum(weight * gap).alias("demand_interval")
     )
-    n = window_days(window)
-    base = products.select(F.col("p_partkey").alias("partkey")).where(n >= 1)
+    base = _products(products, window)
     return base.join(smoothed, "partkey", "left").select(
         "partkey",
         "demand_size",

@@ -365,3 +365,64 @@ def integrity_problems(history: DataFrame, key: str, v: Validity = DEFAULT_VALID
     return per_key.select(F.col(key).alias("key"), F.explode(problems).alias("_p")).select(
         "key", "_p.problem", "_p.rows"
     )
+
+
+def fold_loads(
+    target: DataFrame,
+    loads: DataFrame,
+    keys: list[str],
+    compare: list[str],
+    load_col: str = "_load_ts",
+    v: Validity = DEFAULT_VALIDITY,
+) -> DataFrame:
+    """Apply a sequence of completed-merge loads to ``target`` in instant order, in one pass.
+
+    ``loads`` holds snapshot rows tagged with their load instant (``load_col``);
+    a key absent from a load is left as it is by that load, exactly as
+    ``merge_full`` leaves keys missing from its source. Because a merge treats
+    every key on its own, applying the loads one after the other equals
+    folding each key's rows in instant order: a load opens a new version when
+    the key's values differ (null-safely) from the version in force, or when
+    the target holds other than exactly one current row before the key's first
+    load. The window per key holds its current rows and one row per load, so
+    it stays small however many keys there are.
+    """
+    cols = target.columns
+    cur = target.where(F.col(v.current)).withColumn("_from_target", F.lit(True)).withColumn(
+        load_col, F.lit(None).cast("timestamp")
+    )
+    src = loads.select(*keys, *compare, load_col).withColumns(
+        {v.start: F.lit(None).cast("timestamp"), v.end: F.lit(None).cast("timestamp"), v.current: F.lit(True)}
+    ).withColumn("_from_target", F.lit(False))
+    u = cur.select(*cols, load_col, "_from_target").unionByName(src.select(*cols, load_col, "_from_target"))
+    order = Window.partitionBy(*keys).orderBy(F.col(load_col).asc_nulls_first(), F.col(v.start).asc_nulls_first())
+    whole = Window.partitionBy(*keys)
+    after = order.rowsBetween(1, Window.unboundedFollowing)
+    same_as_prev = _all([F.col(c).eqNullSafe(F.lag(c).over(order)) for c in compare])
+    n_current = F.sum(F.col("_from_target").cast("int")).over(whole)
+    first_load = F.lag("_from_target").over(order).isNull() | F.lag("_from_target").over(order)
+    unchanged = F.when(first_load, (n_current == 1) & F.coalesce(same_as_prev, F.lit(False))).otherwise(
+        F.coalesce(same_as_prev, F.lit(False))
+    )
+    flagged = u.withColumn(
+        "_opens", ~F.col("_from_target") & ~unchanged
+    )
+    flagged = flagged.withColumn(
+        "_next_open", F.min(F.when(F.col("_opens"), F.col(load_col))).over(after)
+    ).withColumn("_first_open", F.min(F.when(F.col("_opens"), F.col(load_col))).over(whole))
+    # One pass: target current rows are closed at the key's first opening
+    # load (if any); each opening load becomes a version ending at the next.
+    from_target = F.col("_from_target")
+    updated = flagged.where(from_target | F.col("_opens")).withColumns(
+        {
+            v.start: F.when(from_target, F.col(v.start)).otherwise(F.col(load_col)),
+            v.end: F.when(from_target, F.coalesce(F.col("_first_open"), F.col(v.end))).otherwise(
+                F.col("_next_open")
+            ),
+            v.current: F.when(from_target, F.col("_first_open").isNull() & F.col(v.current)).otherwise(
+                F.col("_next_open").isNull()
+            ),
+        }
+    )
+    kept = target.where(~F.col(v.current))
+    return kept.unionByName(updated.select(*cols))

@@ -30,7 +30,7 @@ FROM purchase_orders
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last order date."""
-    return demand.calendar(demand.full_window(Inputs(spark, data_dir).orders))
+    return demand.calendar(spark, demand.full_window(Inputs(spark, data_dir).orders))
 
 
 CALENDAR_SQL = """
@@ -42,7 +42,7 @@ FROM (SELECT min(CAST(o_orderdate AS DATE)) lo, max(CAST(o_orderdate AS DATE)) h
 
 def calendar_capped(spark: SparkSession, data_dir: str, end_date: dt.date | None = None) -> DataFrame:
     """Every day from the first order date to ``end_date`` (default: 4 days later)."""
-    return demand.calendar(demand.capped_window(Inputs(spark, data_dir).orders, end_date))
+    return demand.calendar(spark, demand.capped_window(Inputs(spark, data_dir).orders, end_date))
 
 
 CALENDAR_CAPPED_SQL = """

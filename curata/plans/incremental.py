@@ -137,6 +137,18 @@ def monthly_cumulative_aggregates(orders: DataFrame, lines: DataFrame) -> DataFr
     )
 
 
+def monthly_snapshots(cumulative: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Snapshot rows of every month-end load, tagged with the load instant.
+
+    A customer's row for month ``M`` exists when it has orders in ``M`` (only
+    then can its metrics change) and qualifies (an account and ordered lines);
+    the load instant is the first day of the next month, 00:00 UTC.
+    """
+    next_month = F.unix_date(F.add_months(F.col("_month"), 1)).cast("long")
+    tagged = cumulative.withColumn("_load_ts", F.timestamp_micros(next_month * F.lit(86_400_000_000)))
+    return customers.metrics_from_aggregates(tagged, accounts, carry=("_month", "_load_ts"))
+
+
 def backfill_monthly(
     spark: SparkSession,
     orders: DataFrame,
@@ -146,40 +158,34 @@ def backfill_monthly(
     root: str,
     first_month: dt.date,
     last_month: dt.date,
+    months_per_step: int = 12,
 ) -> DataFrame:
-    """Replay one customer-history load per month, in order, resuming after a stop.
-
-    The month-end snapshot ``S_M`` uses the order rows dated up to the end of
-    month ``M``. Between two months only customers with orders in the later
-    month can change, so each load merges the snapshot rows of exactly those
-    customers: the others would compare equal and stay as they are. The first
-    month with a non-empty snapshot opens the history; each load is
-    published before the progress marker names its month.
+    """Replay one customer-history load per month, in date order, resuming after a stop.
+
+    The snapshot of month ``M`` uses the order rows dated up to the end of
+    ``M``; its load instant is the first day of the next month. Months are
+    applied in steps of ``months_per_step``: each step folds its months' loads
+    into the history in instant order (``history.fold_loads``), publishes the
+    table and then records the last month it loaded. A restart skips the
+    months already recorded; ``months_per_step=1`` publishes after every month.
     """
     progress = join(root, "LOADED_THROUGH")
     cumulative = cut_lineage(monthly_cumulative_aggregates(orders, lines))
+    snapshots = monthly_snapshots(cumulative, accounts)
     done = read_marker(spark, progress)
     done_month = dt.date.fromisoformat(done.strip()) if done else None
-    for month in _month_starts(first_month, last_month):
-        if done_month is not None and month <= done_month:
-            continue
-        as_of = dt.datetime.combine(_next_month(month), dt.time(0, 0), tzinfo=UTC)
-        snapshot = customers.metrics_from_aggregates(
-            cumulative.where(F.col("_month") == F.lit(month)), accounts
-        )
+    months = [m for m in _month_starts(first_month, last_month) if done_month is None or m > done_month]
+    for i in range(0, len(months), months_per_step):
+        step = months[i : i + months_per_step]
+        loads = snapshots.where(F.col("_month").between(F.lit(step[0]), F.lit(step[-1])))
         if spark.catalog.tableExists(table):
-            merged = history.merge_full(
-                spark.table(table), snapshot, CUSTOMER_KEY, CUSTOMER_COMPARE, as_of, validate=False
-            )
-            sinks.publish_version(merged, table, join(root, "history"))
-        elif snapshot.limit(1).count() > 0:
+            before = spark.table(table)
+        else:
             sinks.refuse_leftovers(spark, table, join(root, "history"))
-            opened = history.initial_load(snapshot, CUSTOMER_KEY, as_of, validate=False)
-            sinks.publish_version(opened, table, join(root, "history"))
-        write_marker(spark, progress, month.isoformat())
-    if not spark.catalog.tableExists(table):
-        empty = customers.metrics_from_aggregates(cumulative.limit(0), accounts)
-        return history.open_versions(empty, F.lit(None))
+            before = history.open_versions(loads.drop("_month", "_load_ts").limit(0), F.lit(None))
+        after = history.fold_loads(before, loads.drop("_month"), CUSTOMER_KEY, CUSTOMER_COMPARE)
+        sinks.publish_version(after, table, join(root, "history"))
+        write_marker(spark, progress, step[-1].isoformat())
     return spark.table(table)
 
 

@@ -269,7 +269,8 @@ def product_metrics_stream(spark: SparkSession, source_folder: str, products: Da
         bounds.replace(widened, epoch_id)
 
     run(orders_and_lines_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
-    window = bounds.current()
+    row = bounds.current().first()
+    window = demand.CalendarWindow(row["cal_start"], row["cal_end"]) if row else demand.CalendarWindow(None, None)
     state_lines = daily.current().select(
         F.col("partkey").alias("l_partkey"),
         F.col("date").cast("timestamp_ntz").alias("l_shipdate"),
