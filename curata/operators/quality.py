@@ -91,42 +91,49 @@ def raise_on_failures(report: DataFrame) -> DataFrame:
     return report
 
 
+def _missing(keys: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
+    """Distinct non-NULL values of ``keys[key]`` that ``reference[ref_key]`` lacks."""
+    k = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    r = reference.select(F.col(ref_key).alias("_r")).distinct()
+    return k.join(r, k["_k"] == r["_r"], "left_anti")
+
+
+def _rows_with_missing(df: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
+    """Number of rows of ``df`` whose non-NULL ``key`` matches no reference key.
+
+    Rows are counted per key first (map-side partial aggregation), so a key
+    holding a large share of the rows reaches the join as a single row.
+    """
+    per_key = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    r = reference.select(F.col(ref_key).alias("_r")).distinct()
+    return per_key.join(r, per_key["_k"] == r["_r"], "left_anti").agg(F.sum("_n").alias("failures"))
+
+
 def referential_integrity(
     orders: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """Counts of broken references, one row per check (always all seven).
 
-    Each check is a semi/anti join on the referenced key; the referenced
-    sides are reduced to their distinct keys first.
+    Every check joins per-key counts or distinct keys, never raw rows, so
+    hot keys (a popular product, a reseller account) cost nothing extra.
     """
-    order_keys = orders.select(F.col("o_orderkey").alias("k")).distinct()
-    line_order_keys = lines.select(F.col("l_orderkey").alias("k")).distinct()
-    product_keys = products.select(F.col("p_partkey").alias("k")).distinct()
-    account_keys = accounts.select(F.col("c_custkey").alias("k")).distinct()
-    cust_keys = orders.select(F.col("o_custkey").alias("k")).where(F.col("k").isNotNull()).distinct()
 
     def count(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
             F.lit(name).alias("check"), "failures"
         )
 
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("check"), F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
+
+    cust_keys = orders.select(F.col("o_custkey").alias("k")).where(F.col("k").isNotNull()).distinct()
     checks = [
-        count(lines.join(order_keys, lines["l_orderkey"] == order_keys["k"], "left_anti"), "line_without_order"),
+        summed(_rows_with_missing(lines, "l_orderkey", orders, "o_orderkey"), "line_without_order"),
         count(lines.where(F.col("l_partkey").isNull()), "line_null_product"),
-        count(
-            lines.where(F.col("l_partkey").isNotNull()).join(
-                product_keys, lines["l_partkey"] == product_keys["k"], "left_anti"
-            ),
-            "line_unknown_product",
-        ),
+        summed(_rows_with_missing(lines, "l_partkey", products, "p_partkey"), "line_unknown_product"),
         count(orders.where(F.col("o_custkey").isNull()), "order_null_account"),
-        count(
-            orders.where(F.col("o_custkey").isNotNull()).join(
-                account_keys, orders["o_custkey"] == account_keys["k"], "left_anti"
-            ),
-            "order_unknown_account",
-        ),
-        count(order_keys.join(line_order_keys, "k", "left_anti").where(F.col("k").isNotNull()), "order_without_lines"),
+        summed(_rows_with_missing(orders, "o_custkey", accounts, "c_custkey"), "order_unknown_account"),
+        count(_missing(orders, "o_orderkey", lines, "l_orderkey"), "order_without_lines"),
         count(accounts.join(cust_keys, accounts["c_custkey"] == cust_keys["k"], "left_anti"), "account_without_orders"),
     ]
     return reduce(DataFrame.unionByName, checks)
@@ -145,23 +152,25 @@ QUARANTINE_REASONS = (
 def classify_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with ``reason``: the first test it fails, NULL when clean.
 
-    Order and product existence come from left joins with the distinct keys
-    (flag columns), so each line is scanned once and keeps its multiplicity.
+    The lines meet only the keys that are missing from the orders and the
+    products (found from distinct keys first). Those sets are small, so
+    adaptive execution broadcasts them and the lines are never shuffled on a
+    hot product key; each line keeps its multiplicity.
     """
-    ok = orders.select(F.col("o_orderkey").alias("_ok")).distinct().withColumn("_has_order", F.lit(True))
-    pk = products.select(F.col("p_partkey").alias("_pk")).distinct().withColumn("_has_product", F.lit(True))
-    flagged = lines.join(ok, lines["l_orderkey"] == ok["_ok"], "left").join(
-        pk, lines["l_partkey"] == pk["_pk"], "left"
-    )
+    no_order = _missing(lines, "l_orderkey", orders, "o_orderkey").withColumn("_no_order", F.lit(True))
+    no_product = _missing(lines, "l_partkey", products, "p_partkey").withColumn("_no_product", F.lit(True))
+    flagged = lines.join(no_order, lines["l_orderkey"] == no_order["_k"], "left").drop("_k").join(
+        no_product, lines["l_partkey"] == no_product["_k"], "left"
+    ).drop("_k")
     reason = (
         F.when(F.col("l_partkey").isNull(), "null_partkey")
-        .when(F.col("_has_order").isNull(), "unknown_order")
-        .when(F.col("_has_product").isNull(), "unknown_product")
+        .when(F.col("_no_order").isNotNull() | F.col("l_orderkey").isNull(), "unknown_order")
+        .when(F.col("_no_product").isNotNull(), "unknown_product")
         .when(F.col("l_shipdate").isNull(), "null_shipdate")
         .when(F.col("l_discount").isNull(), "null_discount")
         .when(F.col("l_quantity") <= 0, "nonpositive_quantity")
     )
-    return flagged.withColumn("reason", reason).drop("_ok", "_has_order", "_pk", "_has_product")
+    return flagged.withColumn("reason", reason).drop("_no_order", "_no_product")
 
 
 def quarantine_columns(classified: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from curata.functions.metrics import fold_legacy_bucket
 from curata.operators import customers, demand, history, reports
 from curata.plans.inputs import DEFAULT_AS_OF, UTC, Inputs
 from curata.sources import sinks
-from curata.sources.storage import join, new_name, new_run_dir
+from curata.sources.storage import cut_lineage, join, new_name, new_run_dir
 
 CUSTOMER_KEY = ["c_custkey"]
 CUSTOMER_COMPARE = customers.CUSTOMER_COMPARE_COLUMNS
@@ -29,7 +29,8 @@ AS_OF_T = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def _customer_snapshot(i: Inputs) -> DataFrame:
-    return customers.customer_metrics(i.orders, i.lines, i.accounts)
+    """Customer metrics, checkpointed once so key validation and merge share them."""
+    return cut_lineage(customers.customer_metrics(i.orders, i.lines, i.accounts))
 
 
 def scd2_initial_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -85,19 +85,29 @@ def read_change_feed(spark: SparkSession, target: HistoryTarget, as_of: dt.datet
 # Product demand
 # --------------------------------------------------------------------------
 
-def product_demand_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Product metrics over the full calendar merged into the demand history.
-
-    The shipped ``demand_versions`` table is the history before this load; the
-    result is written as a table with its files at an external path.
-    """
+def _product_demand_load(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> tuple[HistoryTarget, DataFrame]:
     i = Inputs(spark, data_dir)
     root = new_run_dir(spark, "product_demand")
     schema = new_name("curata_silver")
     sinks.ensure_schema(spark, schema, join(root, "_schema"))
     target = HistoryTarget(f"{schema}.product_demand_history", join(root, "history"), PRODUCT_KEY, PRODUCT_COMPARE)
     snapshot = demand.product_metrics(i.products, i.lines, demand.full_window(i.orders))
-    return load_history(spark, target, snapshot, as_of, seed=i.demand_history)
+    return target, load_history(spark, target, snapshot, as_of, seed=i.demand_history)
+
+
+def product_demand_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Product metrics over the full calendar merged into the demand history.
+
+    The shipped ``demand_versions`` table is the history before this load; the
+    result is written as a table with its files at an external path.
+    """
+    return _product_demand_load(spark, data_dir, as_of)[1]
+
+
+def product_demand_change_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The change feed kept by a product demand load: rows it inserted and closed."""
+    target, _ = _product_demand_load(spark, data_dir, as_of)
+    return read_change_feed(spark, target, as_of)
 
 
 def scd2_load_or_merge(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from curata.operators import cleaning, quality
 from curata.plans.inputs import Inputs
-from curata.sources.storage import cut_lineage, join, new_run_dir
+from curata.sources import sinks
+from curata.sources.storage import join, new_name, new_run_dir
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,20 +126,27 @@ DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split order lines into clean and quarantined tables; return the quarantine.
 
-    Lines are classified once and the result is checkpointed, so both tables
-    are cut from the same rows without recomputing the joins; every input row
-    lands in exactly one of them.
+    Every line is classified once and written once, partitioned by its
+    reason: clean lines land in the NULL-reason partition, quarantined lines
+    in one partition per reason, so every input row lands in exactly one of
+    the two tables. The clean table is registered over the clean partition;
+    the quarantine is the rest (read with partition pruning).
     """
     i = Inputs(spark, data_dir)
-    classified = cut_lineage(quality.classify_lines(i.lines, i.orders, i.products))
     root = new_run_dir(spark, "quarantine")
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
-        join(root, "clean_lines")
+    quality.classify_lines(i.lines, i.orders, i.products).write.mode("errorifexists").partitionBy(
+        "reason"
+    ).parquet(join(root, "lines_by_reason"))
+    schema = new_name("curata_quality")
+    sinks.ensure_schema(spark, schema, join(root, "_schema"))
+    spark.sql(
+        f"CREATE TABLE {schema}.clean_lines USING parquet "
+        f"LOCATION '{join(root, 'lines_by_reason', 'reason=__HIVE_DEFAULT_PARTITION__')}'"
     )
-    classified.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
-        join(root, "quarantined_lines")
-    )
-    return quality.quarantine_columns(spark.read.parquet(join(root, "quarantined_lines")))
+    quarantined = spark.read.parquet(join(root, "lines_by_reason")).where(F.col("reason").isNotNull())
+    sinks.publish_view(spark, f"{schema}.quarantined_lines",
+                       f"SELECT * FROM parquet.`{join(root, 'lines_by_reason')}` WHERE reason IS NOT NULL")
+    return quality.quarantine_columns(quarantined)
 
 
 QUARANTINE_BAD_LINES_SQL = """

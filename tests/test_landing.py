@@ -88,3 +88,18 @@ def test_initial_load_refuses_leftover_files(spark, small_dir):
     except FileExistsError:
         return
     raise AssertionError("an initial load over leftover files must be refused")
+
+
+def test_product_load_keeps_its_change_feed(spark, small_dir):
+    import datetime as dt
+
+    from curata.operators import history as ops
+
+    as_of = dt.datetime(2025, 1, 1, 2, tzinfo=dt.timezone.utc)
+    feed = jobs.product_demand_change_feed(spark, small_dir, as_of)
+    published = jobs.product_demand_job(spark, small_dir, as_of)
+    derived = ops.change_feed(published, as_of)
+    assert sorted(map(repr, feed.collect())) == sorted(map(repr, derived.collect()))
+    kinds = {r._change_type: r["count"] for r in feed.groupBy("_change_type").count().collect()}
+    assert kinds.get("update_preimage", 0) == kinds.get("update_postimage", 0)
+    assert kinds.get("insert", 0) >= kinds.get("update_postimage", 0)
