@@ -32,19 +32,21 @@ CUSTOMER_COMPARE_COLUMNS = CUSTOMER_METRIC_COLUMNS[1:]
 # Gaps and cadence
 # --------------------------------------------------------------------------
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFrame:
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16, index_col: str | None = None) -> DataFrame:
     """Each row repeated ``count_col`` times (0 or less gives none).
 
     Copies are generated in chunks so that no single array holds more than
-    ``chunk`` elements, whatever the count.
+    ``chunk`` elements, whatever the count. With ``index_col`` each copy gets
+    its 0-based copy number.
     """
     n = F.col(count_col)
     chunks = F.when(n > 0, F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))
     exploded = df.withColumn("_chunk", F.explode(chunks))
     size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk)
-    return exploded.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("int")))).drop(
-        "_chunk", "_copy"
-    )
+    out = exploded.withColumn("_copy", F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))))
+    if index_col:
+        out = out.withColumn(index_col, F.col("_chunk").cast("long") * chunk + F.col("_copy"))
+    return out.drop("_chunk", "_copy")
 
 
 def order_gaps(orders: DataFrame) -> DataFrame:
@@ -54,31 +56,24 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     output depends only on how many rows each (customer, date) has: the first
     row of a date follows the previous distinct date, the others follow a row
     of the same date (gap 0). So the rows are counted per (customer, date)
-    first, the previous distinct date is found with a window over those counts
-    (at most one row per calendar day per customer), and the rows are
-    generated again from the counts.
+    first (map-side partial aggregation), the previous distinct date is found
+    with a window over those counts (at most one row per calendar day per
+    customer, however many orders a customer has), and the rows are generated
+    again from the counts in one pass.
     """
     counted = orders.groupBy(
         F.col("o_custkey"), calendar_date("o_orderdate").alias("o_orderdate")
     ).agg(F.count(F.lit(1)).alias("_rows"))
     by_day = Window.partitionBy("o_custkey").orderBy(F.col("o_orderdate").asc_nulls_first())
     # NULL dates sort first, so the first dated row follows a NULL or nothing.
-    prev_day = F.lag("o_orderdate").over(by_day)
-    with_prev = counted.withColumn("_prev", prev_day)
-    first = with_prev.select(
+    with_prev = counted.withColumn("_prev", F.lag("o_orderdate").over(by_day))
+    copies = repeat_rows(with_prev, "_rows", index_col="_i")
+    prev = F.when(F.col("_i") == 0, F.col("_prev")).otherwise(F.col("o_orderdate"))
+    return copies.select(
         "o_custkey",
         "o_orderdate",
-        F.col("_prev").alias("prev_date"),
-    )
-    rest = repeat_rows(
-        with_prev.withColumn("_more", F.col("_rows") - 1), "_more"
-    ).select(
-        "o_custkey",
-        "o_orderdate",
-        F.col("o_orderdate").alias("prev_date"),
-    )
-    return first.unionByName(rest).withColumn(
-        "interval_days", F.datediff("o_orderdate", "prev_date").cast("int")
+        prev.alias("prev_date"),
+        F.datediff("o_orderdate", prev).cast("int").alias("interval_days"),
     )
 
 

@@ -118,10 +118,6 @@ def _side_by_side(target: DataFrame, source: DataFrame, keys, compare, v: Validi
     return u, by_key
 
 
-def _close(v: Validity, as_of) -> dict[str, Column]:
-    return {v.end: _ts(as_of), v.current: F.lit(False)}
-
-
 def merge_full(
     target: DataFrame,
     source: DataFrame,
@@ -235,7 +231,7 @@ def change_feed(history: DataFrame, as_of, v: Validity = DEFAULT_VALIDITY) -> Da
     )
 
 
-def valid_at(history: DataFrame, t, v: Validity = DEFAULT_VALIDITY) -> Column:
+def valid_at(t, v: Validity = DEFAULT_VALIDITY) -> Column:
     """Condition: the version is valid at instant ``t`` (flag not consulted)."""
     ts = _ts(t)
     return (F.col(v.start) <= ts) & (F.col(v.end).isNull() | (ts < F.col(v.end)))
@@ -243,7 +239,7 @@ def valid_at(history: DataFrame, t, v: Validity = DEFAULT_VALIDITY) -> Column:
 
 def as_of(history: DataFrame, t, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
     """Versions valid at ``t``; damaged keys may give two rows or none."""
-    return history.where(valid_at(history, t, v))
+    return history.where(valid_at(t, v))
 
 
 def current(history: DataFrame, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
@@ -251,10 +247,9 @@ def current(history: DataFrame, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
     return history.where(F.col(v.current))
 
 
-def state_at(history: DataFrame, key: str, value_col: str, t, v: Validity = DEFAULT_VALIDITY) -> Column:
+def state_at(value_col: str, t, v: Validity = DEFAULT_VALIDITY) -> Column:
     """Aggregate: the value of the key's latest-starting version valid at ``t``."""
-    picked = F.max(F.when(valid_at(history, t, v), F.struct(F.col(v.start).alias("s"), F.col(value_col).alias("v"))))
-    return picked
+    return F.max(F.when(valid_at(t, v), F.struct(F.col(v.start).alias("s"), F.col(value_col).alias("v"))))
 
 
 def transitions(
@@ -273,7 +268,7 @@ def transitions(
     """
     h = history if value_map is None else history.withColumn(value_col, value_map(F.col(value_col)))
     per_key = h.groupBy(key).agg(
-        state_at(h, key, value_col, t1, v).alias("_a"), state_at(h, key, value_col, t2, v).alias("_b")
+        state_at(value_col, t1, v).alias("_a"), state_at(value_col, t2, v).alias("_b")
     )
     return (
         per_key.where(F.col("_a").isNotNull() & F.col("_b").isNotNull())

@@ -147,11 +147,3 @@ SELECT CAST(row_number() OVER (ORDER BY lifetime_value DESC, c_custkey) AS INTEG
 FROM customer_metrics WHERE lifetime_value IS NOT NULL
 ORDER BY lifetime_value DESC, c_custkey LIMIT 100
 """
-
-
-def customer_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer metrics with the account's segment and nation, for reports."""
-    i = Inputs(spark, data_dir)
-    return customers.customer_metrics(
-        i.orders, i.lines, i.accounts, extra_account_cols=("c_mktsegment", "c_nationkey")
-    ).withColumn("segment", customers.segment_label())
