@@ -202,19 +202,19 @@ def _date_lits(window: CalendarWindow) -> tuple[Column, Column]:
     return lit(window.start), lit(window.end)
 
 
-def _products(products: DataFrame, window: CalendarWindow) -> DataFrame:
-    base = products.select(F.col("p_partkey").alias("partkey"))
+def _products(products: DataFrame, window: CalendarWindow, carry=()) -> DataFrame:
+    base = products.select(F.col("p_partkey").alias("partkey"), *carry)
     return base.where(F.lit(False)) if window.empty else base
 
 
-def demand_stats(products: DataFrame, lines: DataFrame, window: CalendarWindow) -> DataFrame:
+def demand_stats(products: DataFrame, lines: DataFrame, window: CalendarWindow, carry=()) -> DataFrame:
     """Per product: total_days, nonzero_days, cv2, avg_qty of its zero-filled series.
 
-    Empty when the window is empty.
+    Empty when the window is empty. ``carry`` names product columns to keep.
     """
     n = F.lit(window.days).cast("bigint")
     moments = _moments(daily_demand(lines, window), "partkey")
-    base = _products(products, window)
+    base = _products(products, window, carry)
     stats = base.join(moments, "partkey", "left")
     cols = _stats_columns(n)
     return stats.select(
@@ -223,6 +223,7 @@ def demand_stats(products: DataFrame, lines: DataFrame, window: CalendarWindow)
         F.coalesce(F.col("nonzero_days"), F.lit(0)).cast("bigint").alias("nonzero_days"),
         cols["cv2"].alias("cv2"),
         cols["avg_qty"].alias("avg_qty"),
+        *carry,
     )
 
 
@@ -242,10 +243,11 @@ def product_metrics(
     lines: DataFrame,
     window: CalendarWindow,
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
+    carry=(),
 ) -> DataFrame:
-    """Per product: ADI, cv2, avg_qty and demand_class over the window."""
-    return with_classes(demand_stats(products, lines, window), thresholds).select(
-        "partkey", "ADI", "cv2", "avg_qty", "demand_class"
+    """Per product: ADI, cv2, avg_qty and demand_class over the window (plus ``carry``)."""
+    return with_classes(demand_stats(products, lines, window, carry), thresholds).select(
+        "partkey", "ADI", "cv2", "avg_qty", "demand_class", *carry
     )
 
 

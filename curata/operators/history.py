@@ -277,42 +277,25 @@ def transitions(
     )
 
 
-def _month(c: Column) -> Column:
-    return F.trunc(F.to_date(c), "month")
-
-
 def mix_by_load(history: DataFrame, key: str, value_col: str, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
     """Keys per value as the history stood at each load instant.
 
-    Load instants are the distinct start times. A version is valid at the
-    instants in ``[start, end)``; versions and instants meet in an equi-join on
-    the month of the instant (each version lists the months it spans) followed
-    by the exact range filter, so no cross product is formed. The instants are
-    few (one per load); adaptive execution broadcasts them when small.
+    Load instants are the distinct start times: one per load, so their sorted
+    array (one aggregate) stays small however many rows the history has. Each
+    version lists the instants inside its ``[start, end)`` and the latest
+    starting version per (instant, key) gives the key's value there; no join
+    and no cross product is formed.
     """
-    instants = history.select(F.col(v.start).alias("load_ts")).distinct()
-    last = instants.agg(F.max("load_ts")).scalar()
-    inst = instants.withColumn("_m", _month(F.col("load_ts")))
-    end_bound = F.coalesce(F.col(v.end), last)
-    spans = history.withColumn(
-        "_m",
-        F.explode(
-            F.when(
-                end_bound >= F.col(v.start),
-                F.sequence(_month(F.col(v.start)), _month(end_bound), F.expr("INTERVAL 1 MONTH")),
-            )
-        ),
-    )
-    joined = spans.join(inst, "_m").where(
-        (F.col(v.start) <= F.col("load_ts"))
-        & (F.col(v.end).isNull() | (F.col("load_ts") < F.col(v.end)))
-    )
-    per_key = joined.groupBy("load_ts", key).agg(
-        F.max(F.struct(F.col(v.start).alias("s"), F.col(value_col).alias("v"))).alias("_p")
-    )
-    return per_key.groupBy("load_ts", F.col("_p.v").alias(value_col)).agg(
-        F.count(F.lit(1)).alias("n")
+    instants = history.agg(F.array_sort(F.collect_set(v.start)).alias("_i")).scalar()
+    start, end = F.col(v.start), F.col(v.end)
+    covered = F.filter(F.col("_instants"), lambda t: (t >= start) & (end.isNull() | (t < end)))
+    per_key = (
+        history.withColumn("_instants", instants)
+        .select(key, v.start, value_col, F.explode(covered).alias("load_ts"))
+        .groupBy("load_ts", key)
+        .agg(F.max(F.struct(F.col(v.start).alias("s"), F.col(value_col).alias("v"))).alias("_p"))
     )
+    return per_key.groupBy("load_ts", F.col("_p.v").alias(value_col)).agg(F.count(F.lit(1)).alias("n"))
 
 
 def integrity_problems(history: DataFrame, key: str, v: Validity = DEFAULT_VALIDITY) -> DataFrame:

@@ -57,23 +57,35 @@ class ChecksFailed(AssertionError):
 def run_model_checks(spark: SparkSession, tables: dict[str, DataFrame], tests=MODEL_TESTS) -> DataFrame:
     """One row per declared test: table, columns, test, failures, status.
 
-    Tests on one table are answered by one grouped pass each (a failure count
-    is a global aggregate over the failing rows), and all results are unioned
-    into a single report; every test is reported even when another fails.
+    Each table is read once: its rows are counted per combination of all the
+    columns its tests mention (map-side partial aggregation), and every test
+    on that table is answered from those counts. Every test is reported even
+    when another fails.
     """
+    by_table: dict[str, list[str]] = {}
+    for t in tests:
+        cols = by_table.setdefault(t.table, [])
+        cols += [c for c in t.columns if c not in cols]
+    counted = {
+        name: tables[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        for name, cols in by_table.items()
+    }
     rows = []
     for t in tests:
-        df = tables[t.table]
+        c = counted[t.table]
         if t.test == "not_null":
-            failing = df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in t.columns]))
+            null_any = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in t.columns])
+            failures = c.where(null_any).agg(F.sum("_n").alias("failures"))
         else:
-            failing = unique_failures(df, list(t.columns))
+            none_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in t.columns])
+            per_key = c.where(none_null).groupBy(*t.columns).agg(F.sum("_n").alias("_n"))
+            failures = per_key.where(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(
-            failing.agg(F.count(F.lit(1)).alias("failures")).select(
+            failures.select(
                 F.lit(t.table).alias("table_name"),
                 F.lit(",".join(t.columns)).alias("column_name"),
                 F.lit(t.test).alias("test"),
-                F.col("failures").cast("bigint").alias("failures"),
+                F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
             )
         )
     report = reduce(DataFrame.unionByName, rows)
@@ -98,15 +110,9 @@ def _missing(keys: DataFrame, key: str, reference: DataFrame, ref_key: str) -> D
     return k.join(r, k["_k"] == r["_r"], "left_anti")
 
 
-def _rows_with_missing(df: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
-    """Number of rows of ``df`` whose non-NULL ``key`` matches no reference key.
-
-    Rows are counted per key first (map-side partial aggregation), so a key
-    holding a large share of the rows reaches the join as a single row.
-    """
-    per_key = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    r = reference.select(F.col(ref_key).alias("_r")).distinct()
-    return per_key.join(r, per_key["_k"] == r["_r"], "left_anti").agg(F.sum("_n").alias("failures"))
+def _counts_by(df: DataFrame, key: str) -> DataFrame:
+    """Rows per value of ``key`` (NULL is a group), counted map-side first."""
+    return df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def referential_integrity(
@@ -114,29 +120,47 @@ def referential_integrity(
 ) -> DataFrame:
     """Counts of broken references, one row per check (always all seven).
 
-    Every check joins per-key counts or distinct keys, never raw rows, so
-    hot keys (a popular product, a reseller account) cost nothing extra.
+    Each side is first reduced to row counts per key (a hot product or a
+    reseller account becomes one row), then three full outer joins of those
+    counts answer all checks with conditional sums: lines against order keys,
+    lines against product keys, orders against account keys.
     """
+    lines_by_order = _counts_by(lines, "l_orderkey")
+    lines_by_product = _counts_by(lines, "l_partkey")
+    orders_by_key = orders.select(F.col("o_orderkey").alias("_r")).where(F.col("_r").isNotNull()).distinct()
+    product_keys = products.select(F.col("p_partkey").alias("_r")).where(F.col("_r").isNotNull()).distinct()
+    orders_by_account = _counts_by(orders, "o_custkey")
+    accounts_by_key = accounts.groupBy(F.col("c_custkey").alias("_r")).agg(F.count(F.lit(1)).alias("_m"))
+
+    def outer(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, left["_k"] == right["_r"], "full_outer")
+
+    unmatched = F.col("_r").isNull()
+    lo = outer(lines_by_order, orders_by_key.withColumn("_o", F.lit(1))).agg(
+        F.sum(F.when(F.col("_n").isNotNull() & unmatched, F.col("_n"))).alias("line_without_order"),
+        F.count(F.when(F.col("_k").isNull() & F.col("_o").isNotNull(), F.lit(1))).alias("order_without_lines"),
+    )
+    lp = outer(lines_by_product, product_keys).agg(
+        F.sum(F.when(F.col("_n").isNotNull() & F.col("_k").isNull(), F.col("_n"))).alias("line_null_product"),
+        F.sum(F.when(F.col("_k").isNotNull() & unmatched, F.col("_n"))).alias("line_unknown_product"),
+    )
+    oa = outer(orders_by_account, accounts_by_key).agg(
+        F.sum(F.when(F.col("_n").isNotNull() & F.col("_k").isNull(), F.col("_n"))).alias("order_null_account"),
+        F.sum(F.when(F.col("_k").isNotNull() & unmatched, F.col("_n"))).alias("order_unknown_account"),
+        F.sum(F.when(F.col("_n").isNull(), F.col("_m"))).alias("account_without_orders"),
+    )
 
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(name).alias("check"), "failures"
+    def rows(df: DataFrame, names: list[str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("failures")) for n in names])
+        return df.select(F.explode(pairs).alias("_c")).select(
+            "_c.check", F.coalesce(F.col("_c.failures"), F.lit(0)).cast("bigint").alias("failures")
         )
 
-    def summed(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check"), F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
-
-    cust_keys = orders.select(F.col("o_custkey").alias("k")).where(F.col("k").isNotNull()).distinct()
-    checks = [
-        summed(_rows_with_missing(lines, "l_orderkey", orders, "o_orderkey"), "line_without_order"),
-        count(lines.where(F.col("l_partkey").isNull()), "line_null_product"),
-        summed(_rows_with_missing(lines, "l_partkey", products, "p_partkey"), "line_unknown_product"),
-        count(orders.where(F.col("o_custkey").isNull()), "order_null_account"),
-        summed(_rows_with_missing(orders, "o_custkey", accounts, "c_custkey"), "order_unknown_account"),
-        count(_missing(orders, "o_orderkey", lines, "l_orderkey"), "order_without_lines"),
-        count(accounts.join(cust_keys, accounts["c_custkey"] == cust_keys["k"], "left_anti"), "account_without_orders"),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    return (
+        rows(lo, ["line_without_order", "order_without_lines"])
+        .unionByName(rows(lp, ["line_null_product", "line_unknown_product"]))
+        .unionByName(rows(oa, ["order_null_account", "order_unknown_account", "account_without_orders"]))
+    )
 
 
 QUARANTINE_REASONS = (

@@ -207,13 +207,8 @@ SELECT partkey, _start_ts, {_CLASS_SQL} FROM demand_versions
 def demand_class_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per product type and demand class."""
     i = Inputs(spark, data_dir)
-    m = demand.product_metrics(i.products, i.lines, demand.full_window(i.orders))
-    types = i.products.select(F.col("p_partkey").alias("partkey"), "p_type")
-    return (
-        m.join(types, "partkey")
-        .groupBy("p_type", "demand_class")
-        .agg(F.count(F.lit(1)).alias("products"))
-    )
+    m = demand.product_metrics(i.products, i.lines, demand.full_window(i.orders), carry=("p_type",))
+    return m.groupBy("p_type", "demand_class").agg(F.count(F.lit(1)).alias("products"))
 
 
 DEMAND_CLASS_BY_PRODUCT_TYPE_SQL = f"""
