@@ -262,3 +262,75 @@ def product_snapshot(i: Inputs, end_date=None, days_after_start: int = 4) -> Dat
     return demand.product_metrics(
         i.products, i.lines, demand.capped_window(i.orders, end_date, days_after_start)
     )
+
+
+# --------------------------------------------------------------------------
+# SQL statements of the history loads
+# --------------------------------------------------------------------------
+
+def _same(cols: list[str], a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
+
+def merge_full_sql(target: str, source: str, key: str, compare: list[str], as_of: str, name: str = "merged") -> str:
+    """SQL (CTEs ending in ``name``) of the completed merge of relation ``source`` into ``target``."""
+    cols = ", ".join([key, *compare])
+    return f"""
+{name}_cur AS (
+  SELECT t.{key}, count(*) AS n_cur,
+         count(*) FILTER (WHERE s.{key} IS NOT NULL AND {_same(compare, 't', 's')}) AS n_same
+  FROM {target} t LEFT JOIN {source} s ON s.{key} = t.{key}
+  WHERE t.is_current GROUP BY 1),
+{name}_changed AS (
+  SELECT s.{key} FROM {source} s LEFT JOIN {name}_cur c ON c.{key} = s.{key}
+  WHERE NOT (coalesce(c.n_cur, 0) = 1 AND coalesce(c.n_same, 0) = 1)),
+{name} AS (
+  SELECT t.{cols.replace(', ', ', t.')}, t._start_ts,
+         CASE WHEN t.is_current AND ch.{key} IS NOT NULL THEN {as_of} ELSE t._end_ts END AS _end_ts,
+         CASE WHEN t.is_current AND ch.{key} IS NOT NULL THEN false ELSE t.is_current END AS is_current
+  FROM {target} t LEFT JOIN {name}_changed ch ON ch.{key} = t.{key}
+  UNION ALL
+  SELECT s.{cols.replace(', ', ', s.')}, {as_of}, CAST(NULL AS TIMESTAMPTZ), true
+  FROM {source} s JOIN {name}_changed ch ON ch.{key} = s.{key})
+"""
+
+
+def _customer_metrics_cte() -> str:
+    from curata.plans.customers import _CUSTOMER_METRICS_CTE
+
+    return _CUSTOMER_METRICS_CTE
+
+
+_AS_OF_SQL = "TIMESTAMPTZ '2025-01-01 02:00:00+00'"
+_CUSTOMER_COLS = ", ".join(customers.CUSTOMER_METRIC_COLUMNS)
+
+SCD2_INITIAL_LOAD_SQL = f"""
+WITH {_customer_metrics_cte()}
+SELECT {_CUSTOMER_COLS}, {_AS_OF_SQL} AS _start_ts, CAST(NULL AS TIMESTAMPTZ) AS _end_ts, true AS is_current
+FROM customer_metrics
+"""
+
+SCD2_MERGE_FULL_SQL = f"""
+WITH {_customer_metrics_cte()},
+src AS (SELECT {_CUSTOMER_COLS} FROM customer_metrics),
+{merge_full_sql("customer_metric_versions", "src", "c_custkey", CUSTOMER_COMPARE, _AS_OF_SQL)}
+SELECT * FROM merged
+"""
+
+_DIFFERS = " OR ".join(
+    f"(t.{c} IS NOT NULL AND s.{c} IS NOT NULL AND t.{c} <> s.{c})" for c in CUSTOMER_COMPARE
+)
+
+SCD2_MERGE_CLOSE_ONLY_SQL = f"""
+WITH {_customer_metrics_cte()},
+src AS (SELECT {_CUSTOMER_COLS} FROM customer_metrics)
+SELECT t.{_CUSTOMER_COLS.replace(', ', ', t.')}, t._start_ts,
+       CASE WHEN t.is_current AND s.c_custkey IS NOT NULL AND ({_DIFFERS}) THEN {_AS_OF_SQL} ELSE t._end_ts END
+         AS _end_ts,
+       CASE WHEN t.is_current AND s.c_custkey IS NOT NULL AND ({_DIFFERS}) THEN false ELSE t.is_current END
+         AS is_current
+FROM customer_metric_versions t LEFT JOIN src s ON s.c_custkey = t.c_custkey
+UNION ALL
+SELECT s.*, {_AS_OF_SQL}, CAST(NULL AS TIMESTAMPTZ), true FROM src s
+WHERE s.c_custkey NOT IN (SELECT c_custkey FROM customer_metric_versions)
+"""

@@ -252,3 +252,117 @@ def curation_run(
         counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_current")).alias("c")).first()
         rows.append((name, counts["n"], counts["c"]))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, current_rows bigint")
+
+
+# --------------------------------------------------------------------------
+# SQL statements of the jobs' results
+# --------------------------------------------------------------------------
+
+def _product_metrics_sql(bounds: str) -> str:
+    from curata.plans.demand import _CLASS_SQL, _MOMENTS_SQL, _STATS_SELECT
+
+    return f"""{bounds}, {_MOMENTS_SQL},
+st AS (SELECT partkey, {_STATS_SELECT} FROM s),
+pm AS (SELECT partkey, ADI, cv2, avg_qty, {_CLASS_SQL} FROM st)"""
+
+
+def _bounds_sql(days_after_start: int | None) -> str:
+    hi = "max(CAST(o_orderdate AS DATE))" if days_after_start is None else f"min(CAST(o_orderdate AS DATE)) + {days_after_start}"
+    return f"b AS (SELECT min(CAST(o_orderdate AS DATE)) lo, {hi} hi FROM purchase_orders)"
+
+
+_PRODUCT_COLS = "partkey, ADI, cv2, avg_qty, demand_class"
+_AS_OF_1 = "TIMESTAMPTZ '2025-01-01 02:00:00+00'"
+_AS_OF_2 = "TIMESTAMPTZ '2025-02-01 02:00:00+00'"
+
+
+def _merge(target: str, source: str, key: str, compare: list[str], as_of: str) -> str:
+    from curata.plans.history import merge_full_sql
+
+    return merge_full_sql(target, source, key, compare, as_of)
+
+
+PRODUCT_DEMAND_JOB_SQL = f"""
+WITH {_product_metrics_sql(_bounds_sql(None))},
+{_merge("demand_versions", "pm", "partkey", PRODUCT_COMPARE, _AS_OF_1)}
+SELECT * FROM merged
+"""
+
+def _customer_metrics_job_sql() -> str:
+    from curata.plans.history import SCD2_MERGE_FULL_SQL
+
+    return SCD2_MERGE_FULL_SQL
+
+
+CUSTOMER_METRICS_JOB_SQL = _customer_metrics_job_sql()
+
+SILVER_PRODUCT_DEMAND_JOB_SQL = f"""
+WITH {_product_metrics_sql(_bounds_sql(4))}
+SELECT {_PRODUCT_COLS}, {_AS_OF_1} AS _start_ts, CAST(NULL AS TIMESTAMPTZ) AS _end_ts, true AS is_current FROM pm
+"""
+
+SCD2_LOAD_OR_MERGE_SQL = f"""
+WITH {_product_metrics_sql(_bounds_sql(4))},
+first_load AS (
+  SELECT {_PRODUCT_COLS}, {_AS_OF_1} AS _start_ts, CAST(NULL AS TIMESTAMPTZ) AS _end_ts, true AS is_current FROM pm),
+b2 AS (SELECT min(CAST(o_orderdate AS DATE)) lo, min(CAST(o_orderdate AS DATE)) + 119 hi FROM purchase_orders),
+daily2 AS (
+  SELECT l_partkey AS partkey, CAST(l_shipdate AS DATE) AS d, sum(l_quantity) AS q
+  FROM order_lines, b2
+  WHERE l_partkey IS NOT NULL AND CAST(l_shipdate AS DATE) BETWEEN b2.lo AND b2.hi
+  GROUP BY 1, 2),
+m2 AS (SELECT partkey, count(*) FILTER (WHERE q > 0) AS z, sum(q) AS s1, sum(q * q) AS s2 FROM daily2 GROUP BY 1),
+s2 AS (
+  SELECT p.p_partkey AS partkey, CAST(datediff('day', b2.lo, b2.hi) + 1 AS BIGINT) AS n,
+         coalesce(m2.z, 0) AS z, coalesce(m2.s1, 0) AS s1, coalesce(m2.s2, 0) AS s2
+  FROM products p CROSS JOIN b2 LEFT JOIN m2 ON m2.partkey = p.p_partkey WHERE b2.hi >= b2.lo),
+st2 AS (
+  SELECT partkey,
+    CASE WHEN z > 0 THEN CAST(n AS DOUBLE) / z END AS ADI,
+    CASE WHEN s1 <> 0 AND n > 1
+         THEN CAST(n * (n * s2 - s1 * s1) AS DOUBLE) / CAST((n - 1) * s1 * s1 AS DOUBLE) END AS cv2,
+    CAST(s1 AS DOUBLE) / n AS avg_qty
+  FROM s2),
+pm2 AS (
+  SELECT partkey, ADI, cv2, avg_qty,
+    CASE WHEN ADI < 51 AND cv2 <= 50 THEN 'Smooth'
+         WHEN ADI >= 1.32 AND cv2 < 0.49 THEN 'Intermittent'
+         WHEN ADI < 1.32 AND cv2 >= 0.49 THEN 'Erratic'
+         ELSE 'Lumpy' END AS demand_class
+  FROM st2),
+{_merge("first_load", "pm2", "partkey", PRODUCT_COMPARE, _AS_OF_2)}
+SELECT * FROM merged
+"""
+
+BRONZE_LANDING_SQL = """
+SELECT 'purchase_orders' AS table_name, count(*) AS row_count, CAST(11 AS INTEGER) AS column_count FROM purchase_orders
+UNION ALL SELECT 'order_lines', count(*), 18 FROM order_lines
+UNION ALL SELECT 'products', count(*), 9 FROM products
+"""
+
+BRONZE_APPEND_BATCHES_SQL = """
+SELECT 'purchase_orders' AS table_name, _batch_id, count(*) AS row_count FROM purchase_orders GROUP BY 2
+UNION ALL SELECT 'order_lines', _batch_id, count(*) FROM order_lines GROUP BY 2
+"""
+
+
+def _curation_run_sql() -> str:
+    from curata.plans.history import _customer_metrics_cte, merge_full_sql
+
+    customer_cols = ", ".join(customers.CUSTOMER_METRIC_COLUMNS)
+    return f"""
+WITH {_product_metrics_sql(_bounds_sql(None))},
+{merge_full_sql("demand_versions", "pm", "partkey", PRODUCT_COMPARE, _AS_OF_1, "product_history")},
+{_customer_metrics_cte()},
+src AS (SELECT {customer_cols} FROM customer_metrics),
+{merge_full_sql("customer_metric_versions", "src", "c_custkey", CUSTOMER_COMPARE, _AS_OF_1, "customer_history")}
+SELECT 'bronze.purchase_orders' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS current_rows
+FROM purchase_orders
+UNION ALL SELECT 'bronze.order_lines', count(*), NULL FROM order_lines
+UNION ALL SELECT 'bronze.products', count(*), NULL FROM products
+UNION ALL SELECT 'product_demand_history', count(*), count(*) FILTER (WHERE is_current) FROM product_history
+UNION ALL SELECT 'customer_metrics_history', count(*), count(*) FILTER (WHERE is_current) FROM customer_history
+"""
+
+
+CURATION_RUN_SQL = _curation_run_sql()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from curata.plans import analytics, customers, demand, history, quality, streams, tables
+from curata.plans import analytics, customers, demand, history, jobs, quality, streams, tables
 
 PAIRS = [
     (demand.order_date_bounds, demand.ORDER_DATE_BOUNDS_SQL),
@@ -63,6 +63,16 @@ PAIRS = [
     (streams.stream_late_order_alerts, quality.LATE_ARRIVAL_ORDERS_SQL),
     (streams.stream_hourly_order_volume, streams.STREAM_HOURLY_ORDER_VOLUME_SQL),
     (streams.stream_product_metrics, demand.PRODUCT_METRICS_SQL),
+    (history.scd2_initial_load, history.SCD2_INITIAL_LOAD_SQL),
+    (history.scd2_merge_full, history.SCD2_MERGE_FULL_SQL),
+    (history.scd2_merge_close_only, history.SCD2_MERGE_CLOSE_ONLY_SQL),
+    (jobs.product_demand_job, jobs.PRODUCT_DEMAND_JOB_SQL),
+    (jobs.customer_metrics_job, jobs.CUSTOMER_METRICS_JOB_SQL),
+    (jobs.silver_product_demand_job, jobs.SILVER_PRODUCT_DEMAND_JOB_SQL),
+    (jobs.scd2_load_or_merge, jobs.SCD2_LOAD_OR_MERGE_SQL),
+    (jobs.bronze_landing, jobs.BRONZE_LANDING_SQL),
+    (jobs.bronze_append_batches, jobs.BRONZE_APPEND_BATCHES_SQL),
+    (jobs.curation_run, jobs.CURATION_RUN_SQL),
 ]
 
 ORDERED = {"history_preview", "preview_orders", "customer_bucket_report", "top_customers_by_value", "approx_top_products"}
