@@ -134,8 +134,9 @@ def _in_window(lines: DataFrame, window: CalendarWindow) -> DataFrame:
             calendar_date("l_shipdate").alias("date"),
             F.col("l_quantity").alias("qty"),
         )
-    lo = F.lit(dt.datetime.combine(window.start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(window.end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    # Dates cast to timestamp_ntz are midnights in no time zone, whatever the session's.
+    lo = F.lit(window.start).cast("timestamp_ntz")
+    hi = F.lit(window.end + dt.timedelta(days=1)).cast("timestamp_ntz")
     return lines.where(
         F.col("l_partkey").isNotNull() & (F.col("l_shipdate") >= lo) & (F.col("l_shipdate") < hi)
     ).select(
