@@ -163,8 +163,7 @@ def silver_product_demand_job(
 # Customer metrics
 # --------------------------------------------------------------------------
 
-def customer_metrics_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Customer metrics merged into the customer history, kept as a managed table."""
+def _customer_metrics_load(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> tuple[HistoryTarget, DataFrame]:
     i = Inputs(spark, data_dir)
     root = new_run_dir(spark, "customer_metrics")
     schema = new_name("curata_silver")
@@ -174,7 +173,20 @@ def customer_metrics_job(spark: SparkSession, data_dir: str, as_of: dt.datetime
         CUSTOMER_KEY, CUSTOMER_COMPARE, managed=True,
     )
     snapshot = customers.customer_metrics(i.orders, i.lines, i.accounts)
-    return load_history(spark, target, snapshot, as_of, seed=i.customer_history)
+    return target, load_history(spark, target, snapshot, as_of, seed=i.customer_history)
+
+
+def customer_metrics_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customer metrics merged into the customer history, kept as a managed table."""
+    return _customer_metrics_load(spark, data_dir, as_of)[1]
+
+
+def customer_metrics_change_feed(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The change feed kept by a customer metrics load: rows it inserted and closed."""
+    target, _ = _customer_metrics_load(spark, data_dir, as_of)
+    return read_change_feed(spark, target, as_of)
 
 
 # --------------------------------------------------------------------------
@@ -366,3 +378,27 @@ UNION ALL SELECT 'customer_metrics_history', count(*), count(*) FILTER (WHERE is
 
 
 CURATION_RUN_SQL = _curation_run_sql()
+
+
+def _change_feed_sql(with_clause: str, relation: str, cols: str, as_of: str) -> str:
+    return f"""
+WITH {with_clause}
+SELECT *, 'insert' AS _change_type FROM {relation} WHERE _start_ts = {as_of}
+UNION ALL
+SELECT {cols}, _start_ts, CAST(NULL AS TIMESTAMPTZ), true, 'update_preimage' FROM {relation} WHERE _end_ts = {as_of}
+UNION ALL
+SELECT *, 'update_postimage' FROM {relation} WHERE _end_ts = {as_of}
+"""
+
+
+def _job_with_clause(job_sql: str) -> str:
+    body = job_sql.strip()
+    return body[len("WITH"):body.rindex("SELECT * FROM merged")].strip()
+
+
+PRODUCT_DEMAND_CHANGE_FEED_SQL = _change_feed_sql(
+    _job_with_clause(PRODUCT_DEMAND_JOB_SQL), "merged", _PRODUCT_COLS, _AS_OF_1
+)
+CUSTOMER_METRICS_CHANGE_FEED_SQL = _change_feed_sql(
+    _job_with_clause(CUSTOMER_METRICS_JOB_SQL), "merged", ", ".join(customers.CUSTOMER_METRIC_COLUMNS), _AS_OF_1
+)

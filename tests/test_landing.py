@@ -103,3 +103,14 @@ def test_product_load_keeps_its_change_feed(spark, small_dir):
     kinds = {r._change_type: r["count"] for r in feed.groupBy("_change_type").count().collect()}
     assert kinds.get("update_preimage", 0) == kinds.get("update_postimage", 0)
     assert kinds.get("insert", 0) >= kinds.get("update_postimage", 0)
+
+
+def test_customer_load_keeps_its_change_feed(spark, small_dir):
+    import datetime as dt
+
+    from curata.operators import history as ops
+
+    as_of = dt.datetime(2025, 1, 1, 2, tzinfo=dt.timezone.utc)
+    feed = jobs.customer_metrics_change_feed(spark, small_dir, as_of)
+    derived = ops.change_feed(jobs.customer_metrics_job(spark, small_dir, as_of), as_of)
+    assert sorted(map(repr, feed.collect())) == sorted(map(repr, derived.collect()))

@@ -73,6 +73,8 @@ PAIRS = [
     (jobs.bronze_landing, jobs.BRONZE_LANDING_SQL),
     (jobs.bronze_append_batches, jobs.BRONZE_APPEND_BATCHES_SQL),
     (jobs.curation_run, jobs.CURATION_RUN_SQL),
+    (jobs.product_demand_change_feed, jobs.PRODUCT_DEMAND_CHANGE_FEED_SQL),
+    (jobs.customer_metrics_change_feed, jobs.CUSTOMER_METRICS_CHANGE_FEED_SQL),
 ]
 
 ORDERED = {"history_preview", "preview_orders", "customer_bucket_report", "top_customers_by_value", "approx_top_products"}
