@@ -158,17 +158,23 @@ def daily_demand(lines: DataFrame, window: CalendarWindow) -> DataFrame:
 def part_daily_grid(products: DataFrame, lines: DataFrame, window: CalendarWindow) -> DataFrame:
     """Zero-filled series: one row per product and calendar day.
 
-    The grid is generated per product row from the window bounds (no join with
-    a calendar table) and left-joined to the sparse daily totals.
+    Each product's sparse daily totals are gathered into one map (at most one
+    entry per calendar day, however hot the product), the maps meet the
+    products one row per product, and only then is each product's series
+    generated from the window bounds. The products x days rows are produced
+    in the last stage and never shuffled.
     """
     start, end = _date_lits(window)
-    grid = products.select(
-        F.col("p_partkey").alias("partkey"),
-        F.explode(days_between(start, end)).alias("date"),
+    by_product = daily_demand(lines, window).groupBy("partkey").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "qty"))).alias("_days")
     )
-    daily = daily_demand(lines, window)
-    return grid.join(daily, ["partkey", "date"], "left").select(
-        "partkey", "date", F.coalesce(F.col("qty"), F.lit(0).cast(QTY_TYPE)).alias("qty")
+    base = _products(products, window)
+    joined = base.join(by_product, "partkey", "left")
+    series = joined.select("partkey", "_days", F.explode(days_between(start, end)).alias("date"))
+    return series.select(
+        "partkey",
+        "date",
+        F.coalesce(F.try_element_at(F.col("_days"), F.col("date")), F.lit(0).cast(QTY_TYPE)).cast(QTY_TYPE).alias("qty"),
     )
 
 
@@ -288,14 +294,28 @@ def product_metrics_by_quarter(
     """
     start, end = _date_lits(window)
     quarters = F.array(*[F.lit(q) for q in quarter_starts(window)]).cast("array<date>")
-    grid = products.select(
-        F.col("p_partkey").alias("partkey"), F.explode(quarters).alias("quarter_start")
+    daily = daily_demand(lines, window).withColumn("quarter_start", F.trunc("date", "quarter"))
+    moments = _moments(daily, "partkey", "quarter_start")
+    # One row per product carries its quarters' moments; the product x quarter
+    # rows are generated after the join instead of being shuffled into it.
+    by_product = moments.groupBy("partkey").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("quarter_start", F.struct("nonzero_days", "s1", "s2")))
+        ).alias("_q")
+    )
+    grid = _products(products, window).join(by_product, "partkey", "left").select(
+        "partkey", "_q", F.explode(quarters).alias("quarter_start")
     )
+    found = F.try_element_at(F.col("_q"), F.col("quarter_start"))
     q_end = F.date_sub(F.add_months(F.col("quarter_start"), 3), 1)
     n = F.datediff(F.least(q_end, end), F.greatest(F.col("quarter_start"), start)) + 1
-    daily = daily_demand(lines, window).withColumn("quarter_start", F.trunc("date", "quarter"))
-    moments = _moments(daily, "partkey", "quarter_start")
-    stats = grid.join(moments, ["partkey", "quarter_start"], "left").withColumn("total_days", n)
+    stats = grid.select(
+        "partkey",
+        "quarter_start",
+        found["nonzero_days"].alias("nonzero_days"),
+        found["s1"].alias("s1"),
+        found["s2"].alias("s2"),
+    ).withColumn("total_days", n)
     cols = _stats_columns(F.col("total_days"))
     stats = stats.select(
         "quarter_start",
