@@ -46,7 +46,7 @@ def scd2_initial_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     schema = new_name("curata_history")
     sinks.ensure_schema(spark, schema, join(root, "_schema"))
     table = f"{schema}.customer_metrics_history"
-    sinks.refuse_leftovers(spark, table, join(root, "table"))
+    sinks.refuse_existing(spark, table, join(root, "table"))
     return sinks.publish_version(opened, table, join(root, "table"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from curata.plans.inputs import Inputs
 from curata.sources import sinks
 from curata.sources.storage import join, new_name, new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated (l_orderkey, l_linenumber) values of order_lines with their counts."""
@@ -34,13 +38,26 @@ SELECT o_orderkey, o_custkey, o_orderdate, _batch_id FROM purchase_orders WHERE
 """
 
 
-def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared unique and not-null tests on the raw tables' keys."""
+def model_checks(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """The declared unique and not-null tests on the raw tables' keys, one row per test.
+
+    All tests are evaluated and reported. Failures are signalled: logged as a
+    warning, and raised as ``ChecksFailed`` when ``fail_on_error`` is set (as
+    a scheduler that must stop the run would call it). The report has one row
+    per declared test, so it is returned from its collected rows.
+    """
     i = Inputs(spark, data_dir)
-    return quality.run_model_checks(
+    report = quality.run_model_checks(
         spark,
         {"purchase_orders": i.orders, "order_lines": i.lines, "products": i.products, "accounts": i.accounts},
     )
+    rows = report.collect()
+    failed = [r for r in rows if r.status == "fail"]
+    if failed:
+        log.warning("model checks failed: %s", ", ".join(f"{r.test}({r.table_name}.{r.column_name})" for r in failed))
+        if fail_on_error:
+            quality.raise_on_failures(report)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def _model_check_sql() -> str:

@@ -94,6 +94,13 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return rows[0].data_type if rows else None
 
 
+def refuse_existing(spark: SparkSession, table: str, root: str) -> None:
+    """Fail an initial load when the table exists or files already lie where it would go."""
+    if spark.catalog.tableExists(table):
+        raise FileExistsError(f"{table} already exists; an initial load would replace its history")
+    refuse_leftovers(spark, table, root)
+
+
 def refuse_leftovers(spark: SparkSession, table: str, root: str) -> None:
     """Fail an initial load when files already lie where the table would go."""
     if not spark.catalog.tableExists(table) and path_exists(spark, root):

@@ -114,3 +114,28 @@ def test_customer_load_keeps_its_change_feed(spark, small_dir):
     feed = jobs.customer_metrics_change_feed(spark, small_dir, as_of)
     derived = ops.change_feed(jobs.customer_metrics_job(spark, small_dir, as_of), as_of)
     assert sorted(map(repr, feed.collect())) == sorted(map(repr, derived.collect()))
+
+
+def test_initial_load_refuses_an_existing_table(spark):
+    schema = new_name("existing_test")
+    root = new_run_dir(spark, "existing_test")
+    sinks.ensure_schema(spark, schema, join(root, "_schema"))
+    sinks.publish_version(spark.range(1), f"{schema}.h", join(root, "h"))
+    try:
+        sinks.refuse_existing(spark, f"{schema}.h", join(root, "other"))
+    except FileExistsError:
+        return
+    raise AssertionError("an initial load over an existing table must be refused")
+
+
+def test_model_checks_signal_failures(spark, small_dir):
+    import pytest
+
+    from curata.operators.quality import ChecksFailed
+    from curata.plans import quality as quality_plans
+
+    report = quality_plans.model_checks(spark, small_dir)
+    assert report.count() == 8
+    if report.where("status = 'fail'").count():
+        with pytest.raises(ChecksFailed):
+            quality_plans.model_checks(spark, small_dir, fail_on_error=True)
