@@ -103,10 +103,10 @@ def raise_on_failures(report: DataFrame) -> DataFrame:
     return report
 
 
-def _missing(keys: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
-    """Distinct non-NULL values of ``keys[key]`` that ``reference[ref_key]`` lacks."""
+def _missing(keys: DataFrame, key: str, referenced: DataFrame, ref_key: str) -> DataFrame:
+    """Distinct non-NULL values of ``keys[key]`` that ``referenced[ref_key]`` lacks."""
     k = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    r = reference.select(F.col(ref_key).alias("_r")).distinct()
+    r = referenced.select(F.col(ref_key).alias("_r")).distinct()
     return k.join(r, k["_k"] == r["_r"], "left_anti")
 
 

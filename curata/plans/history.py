@@ -257,13 +257,6 @@ FROM customer_metric_versions WHERE is_current
 """
 
 
-def product_snapshot(i: Inputs, end_date=None, days_after_start: int = 4) -> DataFrame:
-    """Product metrics over a capped calendar (used by the product loads)."""
-    return demand.product_metrics(
-        i.products, i.lines, demand.capped_window(i.orders, end_date, days_after_start)
-    )
-
-
 # --------------------------------------------------------------------------
 # SQL statements of the history loads
 # --------------------------------------------------------------------------

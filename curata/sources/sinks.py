@@ -89,11 +89,6 @@ def _is_managed(spark: SparkSession, table: str) -> bool:
     return bool(rows) and rows[0].data_type.upper() == "MANAGED"
 
 
-def table_location(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").collect()
-    return rows[0].data_type if rows else None
-
-
 def refuse_existing(spark: SparkSession, table: str, root: str) -> None:
     """Fail an initial load when the table exists or files already lie where it would go."""
     if spark.catalog.tableExists(table):

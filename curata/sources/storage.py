@@ -78,9 +78,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         status = fs.getFileStatus(p)
         return (not status.isDirectory()) or len(fs.listStatus(p)) > 0
     except Exception:
-        return os.path.exists(path.removeprefix("file:")) and bool(
-            not os.path.isdir(path.removeprefix("file:")) or os.listdir(path.removeprefix("file:"))
-        )
+        local = path.removeprefix("file:")
+        if not os.path.exists(local):
+            return False
+        return not os.path.isdir(local) or bool(os.listdir(local))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

@@ -4,8 +4,8 @@ Deliveries are read as file streams with their declared schemas. Every query
 keeps a checkpoint, so a restart resumes from the last committed micro-batch:
 file sinks commit each batch's files through their metadata log (exactly
 once), and ``foreachBatch`` results are versioned per epoch (see
-``curata.streaming.state``). No watermark is set where the contracts say
-nothing may be dropped as late: state then grows with the number of keys
+``curata.streaming.state``). No watermark is set where the jobs promise that
+nothing is dropped as late: state then grows with the number of keys
 (product-days, hours, delivered (order, batch) pairs), never with the rows.
 
 ``run`` drives a query until the available input is consumed
