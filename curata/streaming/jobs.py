@@ -25,8 +25,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from curata.functions.dates import calendar_date
 from curata.operators import cleaning, customers, demand
 from curata.sources.schemas import DECLARED
-from curata.sources.storage import join, read_marker, write_marker
-from curata.streaming.state import KeyedResult
+from curata.sources.storage import cut_lineage, join, read_marker, write_marker
+from curata.streaming.state import KeyedResult, PartitionedKeyedResult
 
 
 def delivery_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def daily_demand_stream(spark: SparkSession, source_folder: str, root: str) -> D
     """Shipped quantity per product and ship date, kept current as lines arrive."""
     lines = delivery_stream(spark, source_folder, "order_lines")
     daily = demand.daily_part_qty(lines)
-    result = KeyedResult(spark, join(root, "result"), ["l_partkey", "l_shipdate"], DAILY_SCHEMA)
+    result = PartitionedKeyedResult(spark, join(root, "result"), ["l_partkey", "l_shipdate"], "l_shipdate", DAILY_SCHEMA)
     run(
         daily.writeStream.outputMode("update").foreachBatch(lambda df, epoch: result.upsert(df, epoch)),
         join(root, "_checkpoint"),
@@ -225,7 +225,7 @@ _DAILY_STATE_SCHEMA = T.StructType(
     [
         T.StructField("partkey", T.LongType()),
         T.StructField("date", T.DateType()),
-        T.StructField("qty", T.DecimalType(38, 2)),
+        T.StructField("qty", T.DecimalType(25, 2)),
     ]
 )
 
@@ -237,38 +237,41 @@ _BOUNDS_SCHEMA = T.StructType(
 def product_metrics_stream(spark: SparkSession, source_folder: str, products: DataFrame, root: str) -> DataFrame:
     """Product demand metrics kept current as headers and lines stream in.
 
-    State per product and ship date holds the summed quantity (sparse, only
-    days with lines); the order-date bounds are kept beside it. Each batch
-    merges its lines into the daily state and widens the bounds; the metrics
-    are then recomputed from the state in closed form, because a longer
-    calendar changes every product's metrics.
+    One stateful aggregation keeps, per product and ship day, the summed
+    quantity of the lines, and in one further group the first and last order
+    date of the headers. Each micro-batch emits the groups it changed with
+    their full values; the daily totals replace their rows in a table
+    partitioned by day (only touched days are rewritten) and the bounds
+    replace the previous bounds, both idempotent. The metrics are then
+    computed from that daily state in closed form, because a longer calendar
+    changes every product's metrics.
     """
-    daily = KeyedResult(spark, join(root, "daily"), ["partkey", "date"], _DAILY_STATE_SCHEMA)
+    daily = PartitionedKeyedResult(spark, join(root, "daily"), ["partkey", "date"], "date", _DAILY_STATE_SCHEMA)
     bounds = KeyedResult(spark, join(root, "bounds"), [], _BOUNDS_SCHEMA)
+    stream = orders_and_lines_stream(spark, source_folder)
+    is_line = F.col(_TAG) == "lines"
+    usable = ~is_line | (F.col("l.l_partkey").isNotNull() & F.col("l.l_shipdate").isNotNull())
+    keyed = stream.where(usable).select(
+        F.col(_TAG),
+        F.when(is_line, F.col("l.l_partkey")).alias("partkey"),
+        F.when(is_line, calendar_date("l.l_shipdate")).alias("date"),
+        F.when(is_line, F.col("l.l_quantity")).alias("qty"),
+        F.when(~is_line, calendar_date("o.o_orderdate")).alias("order_day"),
+    )
+    state = keyed.groupBy(_TAG, "partkey", "date").agg(
+        F.sum("qty").cast("decimal(25,2)").alias("qty"),
+        F.min("order_day").alias("cal_start"),
+        F.max("order_day").alias("cal_end"),
+    )
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if daily.done(epoch_id) and bounds.done(epoch_id):
-            return
-        orders_new, lines_new = _split(batch)
-        new_daily = lines_new.where(
-            F.col("l_partkey").isNotNull() & F.col("l_shipdate").isNotNull()
-        ).groupBy(F.col("l_partkey").alias("partkey"), calendar_date("l_shipdate").alias("date")).agg(
-            F.sum("l_quantity").alias("qty")
-        )
-        merged = (
-            daily.current().unionByName(new_daily.select("partkey", "date", F.col("qty").cast("decimal(38,2)")))
-            .groupBy("partkey", "date")
-            .agg(F.sum("qty").cast("decimal(38,2)").alias("qty"))
-        )
-        daily.replace(merged, epoch_id)
-        d = calendar_date("o_orderdate")
-        new_bounds = orders_new.agg(F.min(d).alias("cal_start"), F.max(d).alias("cal_end"))
-        widened = bounds.current().unionByName(new_bounds).agg(
-            F.min("cal_start").alias("cal_start"), F.max("cal_end").alias("cal_end")
-        )
-        bounds.replace(widened, epoch_id)
+        changed = cut_lineage(batch)
+        daily.upsert(changed.where(F.col(_TAG) == "lines").select("partkey", "date", "qty"), epoch_id)
+        new_bounds = changed.where(F.col(_TAG) == "orders").select("cal_start", "cal_end")
+        if not bounds.done(epoch_id) and new_bounds.limit(1).count() > 0:
+            bounds.replace(new_bounds, epoch_id)
 
-    run(orders_and_lines_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
+    run(state.writeStream.outputMode("update").foreachBatch(process), join(root, "_checkpoint"))
     row = bounds.current().first()
     window = demand.CalendarWindow(row["cal_start"], row["cal_end"]) if row else demand.CalendarWindow(None, None)
     state_lines = daily.current().select(
