@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curata.sources.storage import cut_lineage, join, path_exists, read_marker, write_marker
@@ -63,28 +64,34 @@ class KeyedResult:
 
 
 class PartitionedKeyedResult:
-    """A keyed table partitioned by one column, updated by replacing rows.
+    """A keyed table partitioned by the month of a date column, updated by replacing rows.
 
     Each micro-batch carries the full current values of the keys it changed
-    (as a stateful aggregation in update mode emits them). Only the partitions
+    (as a stateful aggregation in update mode emits them). Only the months
     that hold those keys are rewritten (dynamic partition overwrite), so the
-    cost of a batch follows the partitions it touches, not the table size.
+    cost of a batch follows the months it touches, not the table size; the
+    ``rebalance`` hint lets adaptive execution size the files of each month.
     Replacing rows is idempotent: if an epoch is run again after a failure,
     the same rows are written again and nothing is counted twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], partition_col: str, schema: T.StructType):
+    PART = "_month"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], date_col: str, schema: T.StructType):
         self.spark = spark
         self.path = join(root, "data")
         self.marker = join(root, "LAST_EPOCH")
         self.keys = keys
-        self.partition_col = partition_col
+        self.date_col = date_col
         self.schema = schema
 
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(self.PART, T.DateType())])
+
     def current(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
 
     def done(self, epoch_id: int) -> bool:
         last = read_marker(self.spark, self.marker)
@@ -93,16 +100,20 @@ class PartitionedKeyedResult:
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
         if self.done(epoch_id):
             return
-        p = self.partition_col
-        rows = batch.select(*self.schema.fieldNames())
-        touched = rows.select(p).distinct()
-        old = self.current()
-        in_touched = old.join(touched, old[p].eqNullSafe(touched[p]), "left_semi")
+        part = F.trunc(F.col(self.date_col), "month")
+        rows = batch.select(*self.schema.fieldNames()).withColumn(self.PART, part)
+        touched = rows.select(self.PART).distinct()
+        old = self.current().withColumn(self.PART, part)
+        in_touched = old.join(touched, old[self.PART].eqNullSafe(touched[self.PART]), "left_semi")
         same_key = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(rows[k]) for k in self.keys])
         kept = in_touched.join(rows.select(*self.keys), same_key, "left_anti")
-        # The new partitions are materialised before the old ones are replaced.
+        # The new months are materialised before the old ones are replaced.
         replacement = cut_lineage(kept.unionByName(rows))
-        replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(p).parquet(
-            self.path
+        (
+            replacement.hint("rebalance", self.PART)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.PART)
+            .parquet(self.path)
         )
         write_marker(self.spark, self.marker, str(epoch_id))
