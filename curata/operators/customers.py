@@ -238,6 +238,22 @@ def touched_customers(orders_all: DataFrame, orders_new: DataFrame, lines_new: D
     )
 
 
+def recompute_touched(
+    orders_all: DataFrame, lines_all: DataFrame, orders_new: DataFrame, lines_new: DataFrame
+) -> DataFrame:
+    """Aggregates of the customers new deliveries touch, recomputed from all their rows.
+
+    Only the touched customers' order rows and the lines of those orders are
+    read through (semi joins on the touched keys), so only their rows are
+    shuffled.
+    """
+    touched = touched_customers(orders_all, orders_new, lines_new)
+    their_orders = orders_all.join(touched, "o_custkey", "left_semi")
+    their_keys = their_orders.select(F.col("o_orderkey").alias("_k")).distinct()
+    their_lines = lines_all.join(their_keys, lines_all["l_orderkey"] == their_keys["_k"], "left_semi")
+    return customer_aggregates(their_orders, their_lines)
+
+
 def refresh_aggregates(
     state: DataFrame,
     orders_all: DataFrame,
@@ -248,14 +264,9 @@ def refresh_aggregates(
     """Per-customer aggregates after new deliveries, recomputing touched customers only.
 
     ``state`` holds ``customer_aggregates`` of the rows seen before. Untouched
-    customers keep their state rows; touched ones are recomputed from their
-    own order rows and the lines of those orders (semi joins on the touched
-    keys, so only their rows are shuffled).
+    customers keep their state rows; touched ones are recomputed.
     """
     touched = touched_customers(orders_all, orders_new, lines_new)
-    their_orders = orders_all.join(touched, "o_custkey", "left_semi")
-    their_keys = their_orders.select(F.col("o_orderkey").alias("_k")).distinct()
-    their_lines = lines_all.join(their_keys, lines_all["l_orderkey"] == their_keys["_k"], "left_semi")
-    recomputed = customer_aggregates(their_orders, their_lines)
+    recomputed = recompute_touched(orders_all, lines_all, orders_new, lines_new)
     kept = state.join(touched, "o_custkey", "left_anti")
     return kept.unionByName(recomputed)

@@ -26,7 +26,7 @@ from curata.functions.dates import calendar_date
 from curata.operators import cleaning, customers, demand
 from curata.sources.schemas import DECLARED
 from curata.sources.storage import cut_lineage, join, read_marker, write_marker
-from curata.streaming.state import KeyedResult, PartitionedKeyedResult
+from curata.streaming.state import KeyedResult, PartitionedKeyedResult, bucket_of, month_of
 
 
 def delivery_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,7 +103,9 @@ def daily_demand_stream(spark: SparkSession, source_folder: str, root: str) -> D
     """Shipped quantity per product and ship date, kept current as lines arrive."""
     lines = delivery_stream(spark, source_folder, "order_lines")
     daily = demand.daily_part_qty(lines)
-    result = PartitionedKeyedResult(spark, join(root, "result"), ["l_partkey", "l_shipdate"], "l_shipdate", DAILY_SCHEMA)
+    result = PartitionedKeyedResult(
+        spark, join(root, "result"), ["l_partkey", "l_shipdate"], month_of("l_shipdate"), DAILY_SCHEMA
+    )
     run(
         daily.writeStream.outputMode("update").foreachBatch(lambda df, epoch: result.upsert(df, epoch)),
         join(root, "_checkpoint"),
@@ -183,13 +185,14 @@ class LandedDeliveries:
 def customer_spend_stream(spark: SparkSession, source_folder: str, accounts: DataFrame, root: str) -> DataFrame:
     """Lifetime value per customer from streamed headers and lines.
 
-    Each micro-batch lands its rows and refreshes the per-customer aggregate
-    state for the customers it touches (a new header of theirs, or a new line
-    of an order they hold), so a line arriving long before or after its header
-    counts once both are in.
+    Each micro-batch lands its rows and recomputes the aggregates of the
+    customers it touches (a new header of theirs, or a new line of an order
+    they hold) from the landed rows, so a line arriving long before or after
+    its header counts once both are in. The per-customer state is kept in
+    hash buckets of the customer key and only touched buckets are rewritten.
     """
     landed = LandedDeliveries(spark, join(root, "landed"))
-    state = KeyedResult(spark, join(root, "state"), ["o_custkey"], _AGG_SCHEMA)
+    state = _customer_state(spark, root)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id <= landed.last_epoch():
@@ -199,16 +202,20 @@ def customer_spend_stream(spark: SparkSession, source_folder: str, accounts: Dat
         landed.land("order_lines", lines_new, epoch_id)
         orders_all = landed.read("purchase_orders", epoch_id)
         lines_all = landed.read("order_lines", epoch_id)
-        refreshed = customers.refresh_aggregates(state.current(), orders_all, lines_all, orders_new, lines_new)
-        state.replace(refreshed, epoch_id)
+        state.upsert(customers.recompute_touched(orders_all, lines_all, orders_new, lines_new), epoch_id)
         landed.commit(epoch_id)
 
     run(orders_and_lines_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
-    aggs = state.current()
-    m = customers.metrics_from_aggregates(aggs, accounts)
+    m = customers.metrics_from_aggregates(state.current(), accounts)
     return m.select("c_custkey", "lifetime_value")
 
 
+def _customer_state(spark: SparkSession, root: str) -> PartitionedKeyedResult:
+    return PartitionedKeyedResult(
+        spark, join(root, "state"), ["o_custkey"], bucket_of("o_custkey"), _AGG_SCHEMA, T.IntegerType()
+    )
+
+
 _AGG_SCHEMA = T.StructType(
     [
         T.StructField("o_custkey", T.LongType()),
@@ -246,7 +253,7 @@ def product_metrics_stream(spark: SparkSession, source_folder: str, products: Da
     computed from that daily state in closed form, because a longer calendar
     changes every product's metrics.
     """
-    daily = PartitionedKeyedResult(spark, join(root, "daily"), ["partkey", "date"], "date", _DAILY_STATE_SCHEMA)
+    daily = PartitionedKeyedResult(spark, join(root, "daily"), ["partkey", "date"], month_of("date"), _DAILY_STATE_SCHEMA)
     bounds = KeyedResult(spark, join(root, "bounds"), [], _BOUNDS_SCHEMA)
     stream = orders_and_lines_stream(spark, source_folder)
     is_line = F.col(_TAG) == "lines"
@@ -301,7 +308,7 @@ def scd2_microbatch_stream(
     ``merge_load(snapshot, as_of)`` performs and publishes one load.
     """
     landed = LandedDeliveries(spark, join(root, "landed"))
-    state = KeyedResult(spark, join(root, "state"), ["o_custkey"], _AGG_SCHEMA)
+    state = _customer_state(spark, root)
     clock = join(root, "LAST_AS_OF")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -312,12 +319,9 @@ def scd2_microbatch_stream(
         landed.land("order_lines", lines_new, epoch_id)
         orders_all = landed.read("purchase_orders", epoch_id)
         lines_all = landed.read("order_lines", epoch_id)
-        touched = customers.touched_customers(orders_all, orders_new, lines_new)
-        refreshed = customers.refresh_aggregates(state.current(), orders_all, lines_all, orders_new, lines_new)
-        state.replace(refreshed, epoch_id)
-        snapshot = customers.metrics_from_aggregates(
-            state.current().join(touched, "o_custkey", "left_semi"), accounts
-        )
+        recomputed = cut_lineage(customers.recompute_touched(orders_all, lines_all, orders_new, lines_new))
+        state.upsert(recomputed, epoch_id)
+        snapshot = customers.metrics_from_aggregates(recomputed, accounts)
         seen = reduce(
             lambda a, b: a.unionByName(b),
             [orders_new.select("_ingested_at"), lines_new.select("_ingested_at")],

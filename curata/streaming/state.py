@@ -63,30 +63,43 @@ class KeyedResult:
         self.publish(df.select(*self.schema.fieldNames()), epoch_id)
 
 
+def month_of(col: str):
+    """Partition value: the first day of the month of a date column."""
+    return lambda: F.trunc(F.col(col), "month")
+
+
+def bucket_of(col: str, buckets: int = 64):
+    """Partition value: a hash bucket of a key column."""
+    return lambda: F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 class PartitionedKeyedResult:
-    """A keyed table partitioned by the month of a date column, updated by replacing rows.
+    """A keyed table partitioned by a value derived from each row, updated by replacing rows.
 
     Each micro-batch carries the full current values of the keys it changed
-    (as a stateful aggregation in update mode emits them). Only the months
-    that hold those keys are rewritten (dynamic partition overwrite), so the
-    cost of a batch follows the months it touches, not the table size; the
-    ``rebalance`` hint lets adaptive execution size the files of each month.
-    Replacing rows is idempotent: if an epoch is run again after a failure,
-    the same rows are written again and nothing is counted twice.
+    (as a stateful aggregation in update mode emits them, or as a recompute
+    of the touched keys). Only the partitions that hold those keys are
+    rewritten (dynamic partition overwrite), so the cost of a batch follows
+    the partitions it touches, not the table size; the ``rebalance`` hint
+    lets adaptive execution size the files of each partition. Replacing rows
+    is idempotent: if an epoch is run again after a failure, the same rows are
+    written again and nothing is counted twice.
     """
 
-    PART = "_month"
+    PART = "_part"
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], date_col: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], partition, schema: T.StructType,
+                 part_type: T.DataType = T.DateType()):
         self.spark = spark
         self.path = join(root, "data")
         self.marker = join(root, "LAST_EPOCH")
         self.keys = keys
-        self.date_col = date_col
+        self.partition = partition
         self.schema = schema
+        self.part_type = part_type
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(self.PART, T.DateType())])
+        return T.StructType([*self.schema.fields, T.StructField(self.PART, self.part_type)])
 
     def current(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
@@ -100,14 +113,13 @@ class PartitionedKeyedResult:
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
         if self.done(epoch_id):
             return
-        part = F.trunc(F.col(self.date_col), "month")
-        rows = batch.select(*self.schema.fieldNames()).withColumn(self.PART, part)
+        rows = batch.select(*self.schema.fieldNames()).withColumn(self.PART, self.partition())
         touched = rows.select(self.PART).distinct()
-        old = self.current().withColumn(self.PART, part)
+        old = self.current().withColumn(self.PART, self.partition())
         in_touched = old.join(touched, old[self.PART].eqNullSafe(touched[self.PART]), "left_semi")
         same_key = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(rows[k]) for k in self.keys])
         kept = in_touched.join(rows.select(*self.keys), same_key, "left_anti")
-        # The new months are materialised before the old ones are replaced.
+        # The new partitions are materialised before the old ones are replaced.
         replacement = cut_lineage(kept.unionByName(rows))
         (
             replacement.hint("rebalance", self.PART)
