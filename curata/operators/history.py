@@ -313,9 +313,15 @@ def integrity_problems(history: DataFrame, key: str, v: Validity = DEFAULT_VALID
     far = F.lit("9999-12-31 23:59:59").cast("timestamp")
     end_or_far = F.coalesce(e, far)
     nonempty = s < end_or_far
-    ordered = Window.partitionBy(key).orderBy(s, end_or_far)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    # Ties are broken the same way in both directions, so the reversed order
+    # mirrors the forward one exactly.
+    tie = F.xxhash64(*[F.col(c) for c in history.columns])
+    forward = [s.asc(), end_or_far.asc(), F.col(v.current).asc(), tie.asc()]
+    backward = [s.desc(), end_or_far.desc(), F.col(v.current).desc(), tie.desc()]
+    before = Window.partitionBy(key).orderBy(*forward).rowsBetween(Window.unboundedPreceding, -1)
+    # Rows after the current one, as a running frame over the reversed order
+    # (one pass per key, however many versions it has).
+    after = Window.partitionBy(key).orderBy(*backward).rowsBetween(Window.unboundedPreceding, -1)
     prior_end = F.max(F.when(nonempty, end_or_far)).over(before)
     next_start = F.min(F.when(nonempty, s)).over(after)
     overlaps = nonempty & ((s < prior_end) | (next_start < end_or_far))
@@ -375,7 +381,11 @@ def fold_loads(
     u = cur.select(*cols, load_col, "_from_target").unionByName(src.select(*cols, load_col, "_from_target"))
     order = Window.partitionBy(*keys).orderBy(F.col(load_col).asc_nulls_first(), F.col(v.start).asc_nulls_first())
     whole = Window.partitionBy(*keys)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    # Rows after the current one, as a running frame over the reversed order
+    # (one pass, where a frame ending at "unbounded following" is re-evaluated per row).
+    after = Window.partitionBy(*keys).orderBy(
+        F.col(load_col).desc_nulls_last(), F.col(v.start).desc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, -1)
     same_as_prev = _all([F.col(c).eqNullSafe(F.lag(c).over(order)) for c in compare])
     n_current = F.sum(F.col("_from_target").cast("int")).over(whole)
     first_load = F.lag("_from_target").over(order).isNull() | F.lag("_from_target").over(order)

@@ -343,3 +343,22 @@ def test_unique_and_not_null(spark):
     df = spark.createDataFrame([(1,), (2,), (2,), (None,), (None,)], "id bigint")
     assert [tuple(r) for r in quality.unique_failures(df, ["id"]).collect()] == [(2, 2)]
     assert quality.not_null_failures(df, "id").count() == 2
+
+
+def test_integrity_on_a_key_with_many_versions(spark):
+    # One key with 20,000 consecutive versions (made up), one of them overlapping its successor.
+    from pyspark.sql import functions as F
+
+    n = 20_000
+    base = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    versions = spark.range(n).select(
+        F.lit(1).cast("bigint").alias("k"),
+        (F.lit(base) + F.make_interval(mins=F.col("id").cast("int"))).alias("_start_ts"),
+        F.when(F.col("id") == n - 1, F.lit(None).cast("timestamp"))
+        .when(F.col("id") == 7, F.lit(base) + F.make_interval(mins=F.lit(9)))
+        .otherwise(F.lit(base) + F.make_interval(mins=(F.col("id") + 1).cast("int")))
+        .alias("_end_ts"),
+        (F.col("id") == n - 1).alias("is_current"),
+    )
+    got = {(r.key, r.problem): r.rows for r in history.integrity_problems(versions, "k").collect()}
+    assert got == {(1, "overlap"): 2}
