@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from curata.plans import analytics, customers, demand, history, quality, tables
@@ -28,6 +30,8 @@ def test_no_python_in_the_plan(spark, small_dir, plan):
     for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert op not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    # A row frame from "n following" to the end is re-evaluated for every row.
+    assert not re.search(r"RowFrame, -?\d+, unboundedfollowing", text)
 
 
 def test_product_metrics_builds_no_grid_and_prunes_ship_dates(spark, small_dir):
