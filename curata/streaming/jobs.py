@@ -156,10 +156,11 @@ def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class LandedDeliveries:
-    """Rows landed by a streaming job, one folder per epoch and source.
+    """Rows landed by a streaming job, partitioned by epoch under one folder per source.
 
-    Re-running an epoch overwrites its own folders; the ``LAST_EPOCH`` marker
-    tells readers which epochs are complete.
+    Re-running an epoch overwrites its own partition; the ``LAST_EPOCH``
+    marker tells readers which epochs are complete, and reads prune to them,
+    so a stopped epoch's rows are never seen.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -172,14 +173,15 @@ class LandedDeliveries:
         return int(text) if text else -1
 
     def land(self, table: str, df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(join(self.root, table, f"epoch-{epoch_id:012d}"))
+        df.write.mode("overwrite").parquet(join(self.root, table, f"epoch={epoch_id}"))
 
     def commit(self, epoch_id: int) -> None:
         write_marker(self.spark, self.marker, str(epoch_id))
 
     def read(self, table: str, up_to_epoch: int) -> DataFrame:
-        paths = [join(self.root, table, f"epoch-{e:012d}") for e in range(up_to_epoch + 1)]
-        return self.spark.read.schema(DECLARED[table]).parquet(*paths)
+        schema = T.StructType([*DECLARED[table].fields, T.StructField("epoch", T.LongType())])
+        landed = self.spark.read.schema(schema).parquet(join(self.root, table))
+        return landed.where(F.col("epoch") <= up_to_epoch).drop("epoch")
 
 
 def customer_spend_stream(spark: SparkSession, source_folder: str, accounts: DataFrame, root: str) -> DataFrame:
