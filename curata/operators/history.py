@@ -103,14 +103,21 @@ def initial_load(
 _SRC = "_is_source"
 
 
-def _side_by_side(target: DataFrame, source: DataFrame, keys, compare, v: Validity):
-    """Union target and source; give every row its key's source values.
+def _split_current(target: DataFrame, v: Validity) -> tuple[DataFrame, DataFrame]:
+    """(current rows, all other rows); a NULL flag counts as not current."""
+    flag = F.coalesce(F.col(v.current), F.lit(False))
+    return target.where(flag), target.where(~flag)
 
-    Returns the union and, per compared column ``c``, the column ``_src_c``.
+
+def _side_by_side(current_rows: DataFrame, source: DataFrame, keys, compare, v: Validity, cols):
+    """Union current target rows and source rows; give every row its key's source values.
+
+    Only current rows take part: closed versions pass through a merge
+    unchanged, so they are not shuffled. Returns the union and the key window;
+    per compared column ``c`` the union carries ``_src_c``.
     """
-    cols = target.columns
     src = open_versions(source.select(*keys, *compare), F.lit(None), v).select(*cols)
-    u = target.withColumn(_SRC, F.lit(False)).unionByName(src.withColumn(_SRC, F.lit(True)))
+    u = current_rows.withColumn(_SRC, F.lit(False)).unionByName(src.withColumn(_SRC, F.lit(True)))
     by_key = Window.partitionBy(*keys)
     u = u.withColumn("_has_source", F.max(F.col(_SRC)).over(by_key))
     for c in compare:
@@ -135,29 +142,29 @@ def merge_full(
     source row is opened at ``as_of``. Closed rows and keys missing from the
     source pass through. Afterwards every source key has exactly one current
     row equal to its source row, and merging the same source again is a no-op.
+    Only current rows and the source are shuffled.
     """
     if validate:
         validate_snapshot(source, keys)
     cols = target.columns
-    u, by_key = _side_by_side(target, source, keys, compare, v)
-    is_target_current = (~F.col(_SRC)) & F.col(v.current)
+    current_rows, other_rows = _split_current(target, v)
+    u, by_key = _side_by_side(current_rows, source, keys, compare, v, cols)
+    is_target = ~F.col(_SRC)
     same = _all([F.col(c).eqNullSafe(F.col(f"_src_{c}")) for c in compare])
-    u = u.withColumn("_n_current", F.sum(is_target_current.cast("int")).over(by_key)).withColumn(
-        "_n_same", F.sum((is_target_current & same).cast("int")).over(by_key)
+    u = u.withColumn("_n_current", F.sum(is_target.cast("int")).over(by_key)).withColumn(
+        "_n_same", F.sum((is_target & same).cast("int")).over(by_key)
     )
     unchanged = (F.col("_n_current") == 1) & (F.col("_n_same") == 1)
-    changed_key = F.col("_has_source") & ~unchanged
-    close_it = (~F.col(_SRC)) & F.col(v.current) & changed_key
-    keep_target = ~F.col(_SRC)
-    keep_source = F.col(_SRC) & ~unchanged
-    out = u.where(keep_target | keep_source).withColumns(
+    close_it = is_target & F.col("_has_source") & ~unchanged
+    keep = is_target | ~unchanged
+    merged = u.where(keep).withColumns(
         {
             v.start: F.when(F.col(_SRC), _ts(as_of)).otherwise(F.col(v.start)),
             v.end: F.when(close_it, _ts(as_of)).otherwise(F.col(v.end)),
             v.current: F.when(close_it, F.lit(False)).otherwise(F.col(v.current)),
         }
     )
-    return out.select(*cols)
+    return other_rows.unionByName(merged.select(*cols))
 
 
 def merge_close_only(
@@ -176,28 +183,32 @@ def merge_close_only(
     NULL is not seen). Source rows whose key appears in no target row at all
     are added as open versions. A changed key gets no successor, so it is left
     without a current row; that data loss is why ``merge_full`` exists.
+    Current rows and the source meet in a keyed window; "never seen" is an
+    anti join against the target's distinct keys.
     """
     if validate:
         validate_snapshot(source, keys)
     cols = target.columns
-    u, by_key = _side_by_side(target, source, keys, compare, v)
-    u = u.withColumn("_has_target", F.max((~F.col(_SRC)).cast("int")).over(by_key))
+    current_rows, other_rows = _split_current(target, v)
+    u, _ = _side_by_side(current_rows, source, keys, compare, v, cols)
     differs = _any(
         [
             F.col(c).isNotNull() & F.col(f"_src_{c}").isNotNull() & (F.col(c) != F.col(f"_src_{c}"))
             for c in compare
         ]
     )
-    close_it = (~F.col(_SRC)) & F.col(v.current) & F.col("_has_source") & differs
-    keep = (~F.col(_SRC)) | (F.col("_has_target") == 0)
-    out = u.where(keep).withColumns(
+    close_it = F.col("_has_source") & differs
+    updated = u.where(~F.col(_SRC)).withColumns(
         {
-            v.start: F.when(F.col(_SRC), _ts(as_of)).otherwise(F.col(v.start)),
             v.end: F.when(close_it, _ts(as_of)).otherwise(F.col(v.end)),
             v.current: F.when(close_it, F.lit(False)).otherwise(F.col(v.current)),
         }
     )
-    return out.select(*cols)
+    seen = target.select(*keys).distinct()
+    added = open_versions(
+        source.select(*keys, *compare).join(seen, keys, "left_anti"), as_of, v
+    )
+    return other_rows.unionByName(updated.select(*cols)).unionByName(added.select(*cols))
 
 
 # --------------------------------------------------------------------------
