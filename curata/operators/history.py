@@ -383,7 +383,8 @@ def fold_loads(
     it stays small however many keys there are.
     """
     cols = target.columns
-    cur = target.where(F.col(v.current)).withColumn("_from_target", F.lit(True)).withColumn(
+    current_rows, other_rows = _split_current(target, v)
+    cur = current_rows.withColumn("_from_target", F.lit(True)).withColumn(
         load_col, F.lit(None).cast("timestamp")
     )
     src = loads.select(*keys, *compare, load_col).withColumns(
@@ -423,5 +424,4 @@ def fold_loads(
             ),
         }
     )
-    kept = target.where(~F.col(v.current))
-    return kept.unionByName(updated.select(*cols))
+    return other_rows.unionByName(updated.select(*cols))
