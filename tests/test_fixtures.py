@@ -362,3 +362,19 @@ def test_integrity_on_a_key_with_many_versions(spark):
     )
     got = {(r.key, r.problem): r.rows for r in history.integrity_problems(versions, "k").collect()}
     assert got == {(1, "overlap"): 2}
+
+
+def test_rows_with_a_null_flag_pass_through(spark):
+    # Made-up damaged history: key 1 has a version whose current flag is NULL.
+    hist_schema = "k bigint, a int, _start_ts timestamp, _end_ts timestamp, is_current boolean"
+    t0 = dt.datetime(2023, 1, 1, tzinfo=UTC)
+    target = spark.createDataFrame([(1, 1, t0, None, None), (2, 1, t0, None, True)], hist_schema)
+    source = spark.createDataFrame([(1, 2), (2, 2)], "k bigint, a int")
+    loads = spark.createDataFrame([(1, 2, T2), (2, 2, T2)], "k bigint, a int, _load_ts timestamp")
+    for out in (
+        history.merge_full(target, source, ["k"], ["a"], T2),
+        history.merge_close_only(target, source, ["k"], ["a"], T2),
+        history.fold_loads(target, loads, ["k"], ["a"]),
+    ):
+        rows = out.collect()
+        assert sum(1 for r in rows if r.k == 1 and r.is_current is None and r.a == 1) == 1
