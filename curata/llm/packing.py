@@ -19,6 +19,7 @@ from curata.llm.stored import stored
 from curata.sources.tables import read_table
 
 SEQUENCE = 1024
+UNIT = 8  # lengths are planned in units of so many ids, rounded up: 128 lengths instead of 1024
 GAP = 0.003  # the linear program ends once it is proven to be this close to its optimum
 END = 0  # id after each document
 
@@ -109,7 +110,7 @@ def _best_pattern(lengths: np.ndarray, worth: np.ndarray, size: int) -> tuple[fl
     return value[size], pattern
 
 
-def patterns(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[dict[int, int], int]]:
+def patterns(counts: dict[int, int], size: int = SEQUENCE // UNIT) -> list[tuple[dict[int, int], int]]:
     """Fillings of sequences, and how often to use each, that place `counts` pieces of each length exactly.
 
     Column generation: start from fillings with one length each, price lengths by
@@ -158,16 +159,14 @@ def patterns(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[dict[in
     return found + [(b, 1) for b in bins]
 
 
-def _slots(found: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int, int, int, int]]:
-    """Which ranks of each length go where: length, first and last rank, pieces a sequence, first sequence, offset there."""
+def _slots(found: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int, int, int]]:
+    """Which ranks of each length go where: length in units, first and last rank, pieces a sequence, first sequence."""
     slots, taken, sequence = [], {}, 0
     for pattern, uses in found:
-        offset = 0
-        for length, n in sorted(pattern.items(), reverse=True):
-            first = taken.get(length, 0)
-            taken[length] = first + n * uses
-            slots.append((length, first, taken[length], n, sequence, offset))
-            offset += length * n
+        for units, n in pattern.items():
+            first = taken.get(units, 0)
+            taken[units] = first + n * uses
+            slots.append((units, first, taken[units], n, sequence))
         sequence += uses
     return slots
 
@@ -175,22 +174,25 @@ def _slots(found: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int,
 def packed(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Assign every piece of `docs` (doc_id, text) to a place: sequence_id and offset, both without gaps.
 
-    Only the histogram of lengths (at most SEQUENCE rows) reaches the driver.
+    Only the histogram of lengths (SEQUENCE / UNIT rows) reaches the driver.
     Pieces of one length are ranked in hashed parts, whose counts give each part
     its first rank, so no length has to be sorted as a whole. NULL and repeated
     doc_ids are packed like others; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut = stored(pieces(docs, vocabulary).withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts))), "pieces")
-    counts = stored(cut.groupBy("length", "part").agg(F.count("*").alias("n")), "counts")
-    found = patterns({r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()})
-    slots = spark.createDataFrame(_slots(found), "length long, first long, last long, each long, sequence long, at long")
-    before = counts.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
-    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")) - 1
-    ranked = cut.withColumn("own", own).join(before, ["length", "part"]).withColumn("rank", F.col("own") + F.col("before"))
-    placed = ranked.join(F.broadcast(slots), "length").where("rank >= first and rank < last").withColumn("nth", F.col("rank") - F.col("first"))
-    return placed.selectExpr("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence + nth div each AS sequence_id", "at + nth % each * length AS offset")
+    units = F.ceil(F.col("length") / UNIT)
+    cut = stored(pieces(docs, vocabulary).withColumn("units", units).withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts))), "pieces")
+    counts = stored(cut.groupBy("units", "part").agg(F.count("*").alias("n")), "counts")
+    found = patterns({r.units: r.n for r in counts.groupBy("units").agg(F.sum("n").alias("n")).collect()})
+    slots = spark.createDataFrame(_slots(found), "units long, first long, last long, each long, sequence long")
+    before = counts.select("units", "part", (F.sum("n").over(Window.partitionBy("units").orderBy("part")) - F.col("n")).alias("before"))
+    order = ["doc_id", "start", "ids_crc32", "doc_tokens"]
+    own = F.row_number().over(Window.partitionBy("units", "part").orderBy(*order)) - 1
+    ranked = cut.withColumn("own", own).join(before, ["units", "part"]).withColumn("rank", F.col("own") + F.col("before"))
+    placed = ranked.join(F.broadcast(slots), "units").where("rank >= first and rank < last").withColumn("sequence_id", F.expr("sequence + (rank - first) div each"))
+    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("units"), "rank")) - F.col("length")
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset.alias("offset"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

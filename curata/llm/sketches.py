@@ -30,6 +30,6 @@ def similarity_sketch(members: np.ndarray, size: int) -> np.ndarray:
         if sketch.max() != empty:
             return sketch
     for bin_ in np.flatnonzero(sketch == empty):
-        turn = np.uint64(size + int(bin_))
-        sketch[bin_] = (mix(members + (turn + np.uint64(1)) * _ROUND) & np.uint64(0xFFFFFFFF)).min() | (turn << np.uint64(32))
+        turn = np.array([size + bin_], np.uint64)
+        sketch[bin_] = (mix(members + (turn + np.uint64(1)) * _ROUND) & np.uint64(0xFFFFFFFF)).min() | (turn[0] << np.uint64(32))
     return sketch

@@ -15,15 +15,15 @@ from curata.llm import packing
 
 def test_patterns_place_all_pieces_with_little_waste():
     rng = random.Random(1)
-    counts = {rng.randint(1, 600): rng.randint(1, 3000) for _ in range(150)}
+    counts = {k: rng.randint(1, 3000) for k in range(1, 80)}
     placed, sequences = defaultdict(int), 0
     for pattern, uses in packing.patterns(counts):
-        assert sum(k * n for k, n in pattern.items()) <= packing.SEQUENCE
+        assert sum(k * n for k, n in pattern.items()) <= packing.SEQUENCE // packing.UNIT
         sequences += uses
         for length, n in pattern.items():
             placed[length] += n * uses
     assert placed == counts
-    least = sum(k * n for k, n in counts.items()) / packing.SEQUENCE
+    least = sum(k * n for k, n in counts.items()) / (packing.SEQUENCE // packing.UNIT)
     assert sequences < 1.02 * least + 5
 
 
