@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,11 +11,18 @@ from pyspark.sql import functions as F
 from curata.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BINS = 256  # the highest 8 bits of a shingle's hash name its bin
-BITS = 4  # kept of each bin's least hash
+BIN_BITS = 7  # the highest bits of a shingle's hash name its bin
+BINS = 1 << BIN_BITS
+BITS = 8  # kept of each bin's least hash
 QUICK_PROBES = 8
 
-_LARGEST = (1 << 56) - 1  # no hash within a bin exceeds it
+_VALUE_BITS = 64 - BIN_BITS
+_LARGEST = (1 << _VALUE_BITS) - 1  # no hash within a bin exceeds it
+
+# Where each empty bin starts to look for a filled one, and its odd stride, which leads past all bins.
+_RANDOM = random.Random(1)
+_STARTS = [_RANDOM.randrange(BINS) for _ in range(BINS)]
+_STRIDES = [_RANDOM.randrange(1, BINS, 2) for _ in range(BINS)]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -24,11 +32,10 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _borrowed(kept: Column, bin_: Column) -> Column:
     """What an empty bin takes over: the bits of the first filled bin in its own random order of all bins."""
-    within = lambda h: h.bitwiseAND(F.lit(BINS - 1))
-    first, stride = within(F.xxhash64(bin_)), within(F.xxhash64(bin_, F.lit(1))).bitwiseOR(F.lit(1))
-    probe = lambda k: F.get(kept, within(first + stride * k).cast("int"))
+    start, stride = F.get(F.lit(_STARTS), bin_), F.get(F.lit(_STRIDES), bin_)
+    probe = lambda k: F.get(kept, (start + stride * k).bitwiseAND(F.lit(BINS - 1)))
     rest = F.filter(F.transform(F.sequence(F.lit(QUICK_PROBES), F.lit(BINS - 1)), probe), lambda x: x.isNotNull())
-    return F.coalesce(*[probe(F.lit(k)) for k in range(QUICK_PROBES)], F.get(rest, F.lit(0)), F.lit(0).cast("tinyint"))
+    return F.coalesce(*[probe(F.lit(k)) for k in range(QUICK_PROBES)], F.get(rest, F.lit(0)), F.lit(0))
 
 
 def minhash_bits(text: Column) -> Column:
@@ -42,18 +49,18 @@ def minhash_bits(text: Column) -> Column:
     """
     words = F.split(F.lower(F.btrim(text, F.lit(" \t\n\x0b\f\r"))), r"[\x20\x09-\x0D]+")
     run = lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, F.lit(SHINGLE_WORDS))))
-    ends = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), 56).bitwiseOR(F.lit(_LARGEST)))
-    bin_of = lambda h: F.shiftright(h, 56)
+    ends = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), _VALUE_BITS).bitwiseOR(F.lit(_LARGEST)))
+    bin_of = lambda h: F.shiftright(h, _VALUE_BITS)
     least = lambda h: F.filter(h, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(h, F.greatest(i - 1, F.lit(0))))))
-    bits = lambda x: F.when(x.bitwiseAND(F.lit(_LARGEST)) != _LARGEST, x.bitwiseAND(F.lit((1 << BITS) - 1)).cast("tinyint"))
+    bits = lambda x: F.when(x.bitwiseAND(F.lit(_LARGEST)) != _LARGEST, x.bitwiseAND(F.lit((1 << BITS) - 1)).cast("int"))
     kept = F.transform(_with(F.sort_array(F.concat(_with(words, run), ends)), least), bits)
     filled = _with(kept, lambda k: F.transform(k, lambda x, i: F.coalesce(x, _borrowed(k, i))))
-    return F.when(F.btrim(text, F.lit(" \t\n\x0b\f\r")) != "", filled).otherwise(F.array_repeat(F.lit(0).cast("tinyint"), BINS))
+    return F.when(F.btrim(text, F.lit(" \t\n\x0b\f\r")) != "", filled).otherwise(F.array_repeat(F.lit(0), BINS))
 
 
 def packed(bits: Column) -> Column:
-    """A fingerprint as text, one hexadecimal digit for each bin."""
-    return F.lower(F.array_join(F.transform(bits, lambda x: F.hex(x.cast("int"))), ""))
+    """A fingerprint as text, two hexadecimal digits for each bin."""
+    return F.lower(F.array_join(F.transform(bits, lambda x: F.lpad(F.hex(x), 2, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -34,7 +34,7 @@ def test_edited_texts_and_likeness(spark, tmp_path):
             misses.append(abs(near - (len(a & b) / len(a | b) if a | b else 1)))
     assert max(misses) < 0.25 and sum(misses) / len(misses) < 0.03
     same = {r.fingerprint for doc, r in found.items() if dict(rows)[doc] in ("one two", "ONE  two")}
-    assert len(same) == 1 and len(same.pop()) == fingerprints.BINS
+    assert len(same) == 1 and len(same.pop()) == 2 * fingerprints.BINS
 
 
 def test_null_and_repeated_ids_and_no_rows(spark):
