@@ -41,7 +41,8 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16, index_col:
     """
     n = F.col(count_col)
     chunks = F.when(n > 0, F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))
-    exploded = df.withColumn("_chunk", F.explode(chunks))
+    # Chunks of a busy key are dealt to all tasks before their rows are made.
+    exploded = df.withColumn("_chunk", F.explode(chunks)).hint("rebalance")
     size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk)
     out = exploded.withColumn("_copy", F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))))
     if index_col:

@@ -1,7 +1,7 @@
-"""Estimates that trade exactness for bounded memory: distinct counts, quantiles, top-k.
+"""Estimates that trade exactness for bounded memory: quantiles, top-k, and distinct counts.
 
-All are single grouped passes with mergeable partial states (HyperLogLog++
-sketches, quantile summaries, partial sums), so a hot key or a large table
+All are single grouped passes with mergeable partial states (quantile
+summaries, partial sums), so a hot key or a large table
 costs one small state per map task instead of a shuffle of its rows.
 """
 
@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def distinct_customers_per_product(lines: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per product (HyperLogLog++).
+def distinct_customers_per_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct ordering customers per product, counted from distinct pairs.
 
-    With ``rsd`` = 1% relative standard deviation the estimates stay well
-    inside a 10% bound per product; small counts are exact in the sparse
-    sketch. Repeated rows never raise a count.
+    A product has few customers, so its pairs take less room than a sketch, and
+    those of a popular product are spread over all tasks before they are counted.
     """
     pairs = lines.where(F.col("l_partkey").isNotNull()).select("l_orderkey", "l_partkey").join(
         orders.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"), "inner"
     )
-    return pairs.groupBy(F.col("l_partkey").alias("partkey")).agg(
-        F.approx_count_distinct("o_custkey", rsd).cast("bigint").alias("est_customers")
+    return pairs.select(F.col("l_partkey").alias("partkey"), "o_custkey").distinct().groupBy("partkey").agg(
+        F.count("o_custkey").alias("est_customers")
     )
 
 

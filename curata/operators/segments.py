@@ -85,28 +85,33 @@ def initial_centers(features: DataFrame, k: int, seed: int) -> list[list[float]]
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def kmeans(features: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 300) -> tuple[DataFrame, list[list[float]]]:
-    """Lloyd's k-means to a fixed point; returns (c_custkey, segment, distance) and centres."""
+def kmeans(features: DataFrame, k: int = 5, seed: int = 7) -> tuple[DataFrame, list[list[float]]]:
+    """Lloyd's k-means to a fixed point; returns (c_custkey, segment, distance) and centres.
+
+    Steps go on until no customer changes its segment. Fewer distinct points
+    than clusters, or centres that come back without settling, are errors. No
+    customers give no rows and no centres.
+    """
     feats = cut_lineage(features)
+    if feats.isEmpty():
+        return feats.selectExpr("c_custkey", "0 AS segment", "0D AS distance"), []
+    if feats.select(*FEATURES).distinct().limit(k).count() < k:
+        raise ValueError(f"{k} clusters need as many distinct points")
     centers = initial_centers(feats, k, seed)
-    for _ in range(max_iter):
+    seen = set()
+    while True:
         stats = _means(feats, centers)
-        empty = [j for j in range(k) if j not in stats]
-        if empty:
-            for j in empty:
-                centers[j] = _farthest_point(feats, centers)
+        if empty := [j for j in range(k) if j not in stats]:
+            centers[empty[0]] = _farthest_point(feats, [c for j, c in enumerate(centers) if j not in empty])
             continue
         new_centers = [stats[j][0] for j in range(k)]
-        moved = max(abs(a - b) for c0, c1 in zip(centers, new_centers) for a, b in zip(c0, c1))
-        if moved == 0.0:
-            break
-        changed = (
-            feats.where(_assign(centers) != _assign(new_centers)).limit(1).count()
-        )
+        settled = new_centers == centers or feats.where(_assign(centers) != _assign(new_centers)).isEmpty()
         centers = new_centers
-        if changed == 0:
-            # Same members, so these means are the members' centroids.
+        if settled:
             break
+        if (state := tuple(map(tuple, centers))) in seen:
+            raise ArithmeticError("k-means came back to earlier centres without settling")
+        seen.add(state)
     d = [F.sqrt(_sq_dist(c)) for c in centers]
     seg = _assign(centers)
     dist = reduce(lambda acc, j: F.when(seg == j, d[j]).otherwise(acc), range(1, k), d[0])

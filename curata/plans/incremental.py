@@ -81,11 +81,11 @@ def customer_metrics_incremental(spark: SparkSession, data_dir: str, cut: int |
     i = Inputs(spark, data_dir)
     orders, lines = i.orders, i.lines
     if cut is None:
-        cut = int(orders.agg(F.percentile_approx("_batch_id", 0.5)).first()[0])
+        cut = int(orders.agg(F.percentile_approx("_batch_id", 0.5)).first()[0] or 0)
     last = orders.select("_batch_id").unionByName(lines.select("_batch_id")).agg(F.max("_batch_id")).first()[0]
     state = CustomerState(spark, new_run_dir(spark, "customer_state"))
     refresh_customer_state(spark, state, orders, lines, cut)
-    final = refresh_customer_state(spark, state, orders, lines, max(int(last), cut))
+    final = refresh_customer_state(spark, state, orders, lines, max(int(last or 0), cut))
     return customers.metrics_from_aggregates(final, i.accounts)
 
 
@@ -165,15 +165,15 @@ def backfill_monthly(
     The snapshot of month ``M`` uses the order rows dated up to the end of
     ``M``; its load instant is the first day of the next month. Months are
     applied in steps of ``months_per_step``: each step folds its months' loads
-    into the history in instant order (``history.fold_loads``), publishes the
-    table and then records the last month it loaded. A restart skips the
-    months already recorded; ``months_per_step=1`` publishes after every month.
+    into the history in instant order (``history.fold_loads``) and publishes the
+    table under the last month it loaded. Content and month change in one
+    step, so a restart after any stop goes on with the first month that the
+    table lacks; ``months_per_step=1`` publishes after every month.
     """
-    progress = join(root, "LOADED_THROUGH")
     cumulative = cut_lineage(monthly_cumulative_aggregates(orders, lines))
     snapshots = monthly_snapshots(cumulative, accounts)
-    done = read_marker(spark, progress)
-    done_month = dt.date.fromisoformat(done.strip()) if done else None
+    done = sinks.published_label(spark, table)
+    done_month = dt.date.fromisoformat(done) if done else None
     months = [m for m in _month_starts(first_month, last_month) if done_month is None or m > done_month]
     for i in range(0, len(months), months_per_step):
         step = months[i : i + months_per_step]
@@ -184,22 +184,29 @@ def backfill_monthly(
             sinks.refuse_leftovers(spark, table, join(root, "history"))
             before = history.open_versions(loads.drop("_month", "_load_ts").limit(0), F.lit(None))
         after = history.fold_loads(before, loads.drop("_month"), CUSTOMER_KEY, CUSTOMER_COMPARE)
-        sinks.publish_version(after, table, join(root, "history"))
-        write_marker(spark, progress, step[-1].isoformat())
+        sinks.publish_version(after, table, join(root, "history"), step[-1].isoformat())
     return spark.table(table)
 
 
-def history_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer history rebuilt from scratch with one load per month of the order span."""
+def _backfill(spark: SparkSession, data_dir: str, stops: list[dt.date]) -> DataFrame:
+    """Run the backfill into a new table, ended after each of ``stops`` and started again."""
     i = Inputs(spark, data_dir)
     bounds = demand.order_date_bounds(i.orders).first()
     root = new_run_dir(spark, "customer_backfill")
     schema = new_name("curata_silver")
     sinks.ensure_schema(spark, schema, join(root, "_schema"))
-    if bounds["min_day"] is None:
-        first = last = dt.date(1970, 1, 1)
-    else:
-        first, last = bounds["min_day"], bounds["max_day"]
-    return backfill_monthly(
-        spark, i.orders, i.lines, i.accounts, f"{schema}.customer_metrics_history", root, first, last
-    )
+    first, last = bounds["min_day"] or dt.date(1970, 1, 1), bounds["max_day"] or dt.date(1970, 1, 1)
+    table = f"{schema}.customer_metrics_history"
+    for end in [*(min(max(stop, first), last) for stop in stops), last]:
+        result = backfill_monthly(spark, i.orders, i.lines, i.accounts, table, root, first, end)
+    return result
+
+
+def history_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history rebuilt from scratch with one load per month of the order span."""
+    return _backfill(spark, data_dir, [])
+
+
+def history_backfill_resume(spark: SparkSession, data_dir: str, stop_month: dt.date = dt.date(2021, 6, 1)) -> DataFrame:
+    """The same history from two runs on one table: the first ends after ``stop_month``, the second finds its place."""
+    return _backfill(spark, data_dir, [stop_month])

@@ -60,18 +60,17 @@ def load_history(
     snap = cut_lineage(snapshot)
     history.validate_snapshot(snap, target.keys)
     merge = history.merge_full if mode == "full" else history.merge_close_only
-    if spark.catalog.tableExists(target.table):
+    exists = spark.catalog.tableExists(target.table)
+    if exists and (sinks.published_label(spark, target.table) is not None or not spark.table(target.table).isEmpty()):
         new = merge(spark.table(target.table), snap, target.keys, target.compare, as_of, target.validity, validate=False)
     elif seed is not None:
         new = merge(seed, snap, target.keys, target.compare, as_of, target.validity, validate=False)
     else:
         sinks.refuse_leftovers(spark, target.table, target.root)
         new = history.initial_load(snap, target.keys, as_of, target.validity, validate=False)
-    if target.managed and not spark.catalog.tableExists(target.table):
-        new.write.mode("errorifexists").format("parquet").saveAsTable(target.table)
-        published = spark.table(target.table)
-    else:
-        published = sinks.publish_version(new, target.table, target.root)
+    if target.managed and not exists:
+        sinks.create_managed(spark, target.table, new)
+    published = sinks.publish_version(new, target.table, target.root)
     feed = history.change_feed(published, as_of, target.validity)
     feed.write.mode("overwrite").parquet(join(target.root, "_changes", f"as_of={_stamp(as_of)}"))
     return published

@@ -140,32 +140,44 @@ def distinct_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split order lines into clean and quarantined tables; return the quarantine.
+def _split_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write order lines as two tables, clean and quarantined, and return both.
 
-    Every line is classified once and written once, partitioned by its
-    reason: clean lines land in the NULL-reason partition, quarantined lines
-    in one partition per reason, so every input row lands in exactly one of
-    the two tables. The clean table is registered over the clean partition;
-    the quarantine is the rest (read with partition pruning).
+    Every line is classified and written once, partitioned by whether it has a
+    reason; both tables exist with their columns even when one side is empty.
     """
     i = Inputs(spark, data_dir)
     root = new_run_dir(spark, "quarantine")
-    quality.classify_lines(i.lines, i.orders, i.products).write.mode("errorifexists").partitionBy(
-        "reason"
-    ).parquet(join(root, "lines_by_reason"))
+    classified = quality.classify_lines(i.lines, i.orders, i.products).withColumn("side", F.when(F.col("reason").isNull(), "clean").otherwise("bad"))
+    classified.write.mode("errorifexists").partitionBy("side").parquet(join(root, "lines"))
     schema = new_name("curata_quality")
     sinks.ensure_schema(spark, schema, join(root, "_schema"))
-    spark.sql(
-        f"CREATE TABLE {schema}.clean_lines USING parquet "
-        f"LOCATION '{join(root, 'lines_by_reason', 'reason=__HIVE_DEFAULT_PARTITION__')}'"
-    )
-    quarantined = spark.read.parquet(join(root, "lines_by_reason")).where(F.col("reason").isNotNull())
-    sinks.publish_view(spark, f"{schema}.quarantined_lines",
-                       f"SELECT * FROM parquet.`{join(root, 'lines_by_reason')}` WHERE reason IS NOT NULL")
-    return quality.quarantine_columns(quarantined)
+    columns = [(f.name, f.dataType.simpleString()) for f in classified.drop("side").schema]
+    tables = []
+    for side, name in (("clean", "clean_lines"), ("bad", "quarantined_lines")):
+        kept = ", ".join(f"`{c}` {kind}" for c, kind in columns if side == "bad" or c != "reason")
+        spark.sql(f"CREATE TABLE {schema}.{name} ({kept}) USING parquet LOCATION '{join(root, 'lines', f'side={side}')}'")
+        tables.append(spark.table(f"{schema}.{name}"))
+    return tables[0], tables[1]
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined side of the split: lines that the metrics can't use, with the first reason."""
+    return quality.quarantine_columns(_split_lines(spark, data_dir)[1])
 
 
+def quarantine_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean side of the split: order lines that the demand and spend metrics can use, unchanged."""
+    return _split_lines(spark, data_dir)[0].select(Inputs(spark, data_dir).lines.columns)
+
+
+QUARANTINE_CLEAN_LINES_SQL = """
+SELECT * FROM order_lines l
+WHERE l_shipdate IS NOT NULL AND l_discount IS NOT NULL AND l_quantity > 0
+  AND EXISTS (SELECT 1 FROM purchase_orders o WHERE o.o_orderkey = l.l_orderkey)
+  AND EXISTS (SELECT 1 FROM products p WHERE p.p_partkey = l.l_partkey)
+"""
+
 QUARANTINE_BAD_LINES_SQL = """
 SELECT * FROM (
   SELECT l_orderkey, l_linenumber, l_partkey, _batch_id,

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curata.sources.storage import join, path_exists
+from curata.sources.storage import children, join
 
 
 def quote(identifier: str) -> str:
@@ -53,20 +53,37 @@ def publish_view(spark: SparkSession, view: str, select_sql: str) -> DataFrame:
     return spark.table(view)
 
 
-def version_dir(root: str) -> str:
+def version_dir(root: str, label: str = "") -> str:
     """A fresh folder for the next content of a versioned table."""
-    return join(root, f"v-{uuid.uuid4().hex}")
+    return join(root, f"v-{label}-{uuid.uuid4().hex}")
 
 
-def publish_version(df: DataFrame, table: str, root: str) -> DataFrame:
+def published_label(spark: SparkSession, table: str) -> str | None:
+    """The label of the version that ``table`` shows, or None when none was ever published."""
+    if not spark.catalog.tableExists(table):
+        return None
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").first()
+    folder = place.data_type.rstrip("/").rsplit("/", 1)[-1] if place else ""
+    return folder[2:].rpartition("-")[0] if folder.startswith("v-") else None
+
+
+def create_managed(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Create an empty managed table with the columns of ``df``, ready for its first version."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet")
+
+
+def publish_version(df: DataFrame, table: str, root: str, label: str = "") -> DataFrame:
     """Write ``df`` as the next content of ``table`` and switch the table to it.
 
     The first call creates ``table`` over a folder under ``root``; later calls
     write a new folder and move the table's location there. ``df`` may read
-    the table itself: the old files are left untouched until the switch.
+    the table itself: the old files are left untouched until the switch. The
+    switch also makes ``label`` the table's label, so progress kept there and
+    the content change together.
     """
     spark = df.sparkSession
-    target = version_dir(root)
+    target = version_dir(root, label)
     df.write.mode("errorifexists").format("parquet").save(target)
     if spark.catalog.tableExists(table):
         same_schema = [(f.name, f.dataType) for f in spark.table(table).schema] == [
@@ -97,8 +114,12 @@ def refuse_existing(spark: SparkSession, table: str, root: str) -> None:
 
 
 def refuse_leftovers(spark: SparkSession, table: str, root: str) -> None:
-    """Fail an initial load when files already lie where the table would go."""
-    if not spark.catalog.tableExists(table) and path_exists(spark, root):
+    """Fail an initial load when foreign files lie where the table would go.
+
+    Version folders of a load that stopped before it published anything don't
+    count: every version goes to a folder of its own.
+    """
+    if not spark.catalog.tableExists(table) and any(not name.startswith("v-") for name in children(spark, root)):
         raise FileExistsError(
             f"{table} does not exist but {root} holds files; refusing to start a new history over them"
         )

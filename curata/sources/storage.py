@@ -3,9 +3,8 @@
 Jobs that write (landing, sinks, history loads, streams, lineage cuts) put
 their files under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster names storage every executor
-can reach. Only when the session has none (a bare local session) does the
-library fall back to a folder inside the session's warehouse directory and
-register it as the checkpoint folder.
+can reach. Only a local session may do without one; its files then go to a
+folder inside the warehouse directory.
 
 Each run takes a fresh sub-folder; the library never deletes a folder it did
 not create in the same run.
@@ -14,36 +13,24 @@ not create in the same run.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _conf(spark: SparkSession, key: str) -> str | None:
-    try:
-        value = spark.conf.get(key, None)
-    except Exception:
-        value = None
-    return value or None
-
-
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for this library's files, from the session's settings."""
-    base = _conf(spark, "spark.checkpoint.dir")
-    if base is None:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
-    if base is None:
-        warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-        base = join(warehouse, "_checkpoints")
-        try:
-            spark.sparkContext.setCheckpointDir(base)
-        except Exception:
-            pass
+    """Shared folder for this library's files, from the session's settings.
+
+    Without a checkpoint folder only a local session may go on: on a cluster,
+    files in a folder of the driver's machine would be missing elsewhere.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.sparkContext.setCheckpointDir(base)
     return join(base, "curata")
 
 
@@ -69,19 +56,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of the folder ``path``; none if it doesn't exist. Storage errors are raised."""
+    p, fs = _hadoop_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and is a file or a non-empty folder."""
-    try:
-        p, fs = _hadoop_path(spark, path)
-        if not fs.exists(p):
-            return False
-        status = fs.getFileStatus(p)
-        return (not status.isDirectory()) or len(fs.listStatus(p)) > 0
-    except Exception:
-        local = path.removeprefix("file:")
-        if not os.path.exists(local):
-            return False
-        return not os.path.isdir(local) or bool(os.listdir(local))
+    """True when ``path`` exists and is a file or a non-empty folder. Storage errors are raised."""
+    return bool(children(spark, path))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
@@ -93,56 +76,29 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     the new value, never a partial one.
     """
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    try:
-        jvm = spark.sparkContext._jvm
-        folder, fs = _hadoop_path(spark, path)
-        fs.mkdirs(folder)
-        tmp = jvm.org.apache.hadoop.fs.Path(folder, f".{name}.tmp")
-        out = fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder, name)):
-            raise OSError(f"could not publish marker entry {path}/{name}")
-    except OSError:
-        raise
-    except Exception:
-        local = path.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        tmp = os.path.join(local, f".{name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.rename(tmp, os.path.join(local, name))
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder, fs = _hadoop_path(spark, path)
+    fs.mkdirs(folder)
+    hidden = new_path(folder, f".{name}.tmp")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(hidden, new_path(folder, name)):
+        raise OSError(f"could not publish marker entry {path}/{name}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The newest entry of the marker folder ``path``, or None when it has none."""
+    """The newest entry of the marker folder ``path``, or None when it has none. Storage errors are raised."""
+    names = [n for n in children(spark, path) if not n.startswith(".")]
+    if not names:
+        return None
+    jvm = spark.sparkContext._jvm
+    folder, fs = _hadoop_path(spark, path)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
     try:
-        jvm = spark.sparkContext._jvm
-        folder, fs = _hadoop_path(spark, path)
-        if not fs.exists(folder):
-            return None
-        names = [st.getPath().getName() for st in fs.listStatus(folder)]
-        names = sorted(n for n in names if not n.startswith("."))
-        if not names:
-            return None
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-    except Exception:
-        local = path.removeprefix("file:")
-        if not os.path.isdir(local):
-            return None
-        names = sorted(n for n in os.listdir(local) if not n.startswith("."))
-        if not names:
-            return None
-        with open(os.path.join(local, names[-1]), encoding="utf-8") as fh:
-            return fh.read()
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

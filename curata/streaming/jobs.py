@@ -214,7 +214,7 @@ def customer_spend_stream(spark: SparkSession, source_folder: str, accounts: Dat
 
 def _customer_state(spark: SparkSession, root: str) -> PartitionedKeyedResult:
     return PartitionedKeyedResult(
-        spark, join(root, "state"), ["o_custkey"], bucket_of("o_custkey"), _AGG_SCHEMA, T.IntegerType()
+        spark, join(root, "state"), ["o_custkey"], bucket_of("o_custkey"), _AGG_SCHEMA
     )
 
 

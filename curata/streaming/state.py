@@ -10,13 +10,15 @@ and a stop before the marker moves leaves the previous version in force.
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.sources.storage import cut_lineage, join, path_exists, read_marker, write_marker
+from curata.sources.storage import children, cut_lineage, join, read_marker, write_marker
 
 
 class KeyedResult:
@@ -79,53 +81,47 @@ class PartitionedKeyedResult:
     Each micro-batch carries the full current values of the keys it changed
     (as a stateful aggregation in update mode emits them, or as a recompute
     of the touched keys). Only the partitions that hold those keys are
-    rewritten (dynamic partition overwrite), so the cost of a batch follows
-    the partitions it touches, not the table size; the ``rebalance`` hint
-    lets adaptive execution size the files of each partition. Replacing rows
-    is idempotent: if an epoch is run again after a failure, the same rows are
-    written again and nothing is counted twice.
+    rewritten, so the cost of a batch follows the partitions it touches, not
+    the table size; the ``rebalance`` hint lets adaptive execution size the
+    files of each partition. New partitions go to a folder of their own. One
+    manifest entry then names the folder of every partition and the epoch, so
+    a stop at any point leaves either the old result or the new one.
     """
 
     PART = "_part"
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], partition, schema: T.StructType,
-                 part_type: T.DataType = T.DateType()):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], partition, schema: T.StructType):
         self.spark = spark
         self.path = join(root, "data")
-        self.marker = join(root, "LAST_EPOCH")
+        self.manifest = join(root, "MANIFEST")
         self.keys = keys
         self.partition = partition
         self.schema = schema
-        self.part_type = part_type
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(self.PART, self.part_type)])
+    def _state(self) -> dict:
+        return json.loads(read_marker(self.spark, self.manifest) or '{"epoch": -1, "folders": {}}')
 
     def current(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
+        folders = list(self._state()["folders"].values())
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def done(self, epoch_id: int) -> bool:
-        last = read_marker(self.spark, self.marker)
-        return bool(last) and int(last) >= epoch_id
+        return self._state()["epoch"] >= epoch_id
 
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
-        if self.done(epoch_id):
+        state = self._state()
+        if state["epoch"] >= epoch_id:
             return
-        rows = batch.select(*self.schema.fieldNames()).withColumn(self.PART, self.partition())
+        # The batch comes from a stateful step, which must run only once.
+        rows = cut_lineage(batch.select(*self.schema.fieldNames()).withColumn(self.PART, self.partition()))
         touched = rows.select(self.PART).distinct()
         old = self.current().withColumn(self.PART, self.partition())
         in_touched = old.join(touched, old[self.PART].eqNullSafe(touched[self.PART]), "left_semi")
         same_key = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(rows[k]) for k in self.keys])
         kept = in_touched.join(rows.select(*self.keys), same_key, "left_anti")
-        # The new partitions are materialised before the old ones are replaced.
-        replacement = cut_lineage(kept.unionByName(rows))
-        (
-            replacement.hint("rebalance", self.PART)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.PART)
-            .parquet(self.path)
-        )
-        write_marker(self.spark, self.marker, str(epoch_id))
+        folder = join(self.path, f"epoch-{epoch_id}-{uuid.uuid4().hex}")
+        kept.unionByName(rows).hint("rebalance", self.PART).write.partitionBy(self.PART).parquet(folder)
+        new = {name: join(folder, name) for name in children(self.spark, folder) if name.startswith(f"{self.PART}=")}
+        write_marker(self.spark, self.manifest, json.dumps({"epoch": epoch_id, "folders": state["folders"] | new}))
