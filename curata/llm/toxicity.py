@@ -47,14 +47,15 @@ def _reader() -> tuple[WordHasher, np.ndarray]:
     return WordHasher(SEPARATORS, PREFIX_BYTES), ends_sentence
 
 
-def _telling(features: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features more toxic documents have than chance explains (over five standard errors)."""
-    pairs = np.unique(document.astype(np.int64) << FEATURE_BITS | features)
-    have, at = pairs & ((1 << FEATURE_BITS) - 1), toxic[pairs >> FEATURE_BITS]
-    bad, good = (np.bincount(have[part], minlength=1 << FEATURE_BITS) for part in (at, ~at))
-    share = (bad + good) / len(toxic)
-    error = np.sqrt(share * (1 - share) * (1 / toxic.sum() + 1 / (~toxic).sum()))
-    return (bad >= 3) & (bad / toxic.sum() - good / (~toxic).sum() > 5 * error)
+def _telling(having: np.ndarray, harmless: int, toxic: int) -> np.ndarray:
+    """Which features more toxic documents have than chance explains (over five standard errors).
+
+    having: how many harmless and how many toxic documents have each feature.
+    """
+    good, bad = having
+    share = (bad + good) / (harmless + toxic)
+    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / harmless))
+    return (bad >= 3) & (bad / toxic - good / harmless > 5 * error)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 2500, max_chars: int = 30_000, steps: int = 120) -> ToxicityModel:
@@ -75,16 +76,20 @@ def train(docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 2500, ma
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -np.inf)
 
     hasher, ends_sentence = _reader()
+    having = np.zeros((2, 1 << FEATURE_BITS))
+    for bad, text in zip(toxic.astype(int), texts(table["text"])):
+        having[bad, np.unique(np.concatenate([found for found, *_ in _sentences(hasher, ends_sentence, text)]))] += 1
+    telling = _telling(having, int((~toxic).sum()), int(toxic.sum()))
+
     features, sentence, document, n = [], [], [], 0
     for k, text in enumerate(texts(table["text"])):
         for found, at, ends, _ in _sentences(hasher, ends_sentence, text):
-            features.append(found.astype(np.int32))
-            sentence.append((at + n).astype(np.int32))
-            document.append(np.full(len(ends), k, np.int32))
+            kept = telling[found]
+            features.append(found[kept])
+            sentence.append(at[kept] + n)
+            document.append(np.full(len(ends), k))
             n += len(ends)
     features, sentence, document = np.concatenate(features), np.concatenate(sentence), np.concatenate(document)
-    telling = _telling(features, document[sentence], toxic)
-    features, sentence = features[telling[features]], sentence[telling[features]]
     used, features = np.unique(features, return_inverse=True)
 
     weights, bias = np.zeros(len(used) + 1), -4.0
