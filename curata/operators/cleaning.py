@@ -12,7 +12,7 @@ def latest_versions(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame
     """One row per ``key``: the row greatest on ``order_cols`` (in that order).
 
     Done as a grouped ``max`` over a struct whose leading fields are the
-    ordering columns, so each map task pre-aggregates (no per-key sort and no
+    ordering columns, so each map task pre-aggregates (sorted by key, without a
     window): a key delivered many times costs one partial row per task.
     Remaining ties are exact copies, so which one wins does not matter.
     """

@@ -222,12 +222,14 @@ def curation_run(
     as_of: dt.datetime = DEFAULT_AS_OF,
     bronze_schema: str | None = None,
     silver_schema: str | None = None,
+    fail_on_error: bool = False,
 ) -> DataFrame:
     """Land raw tables, load both histories, run the model checks; report tables written.
 
     Steps run in order and an exception stops the run. Model-check failures
     are written to the run folder and logged; they describe the raw data and
-    do not undo the loads.
+    do not undo the loads. With ``fail_on_error`` they end the run with
+    ``ChecksFailed`` once the report is stored.
     """
     i = Inputs(spark, data_dir)
     root = new_run_dir(spark, "curation_run")
@@ -258,6 +260,8 @@ def curation_run(
     failed = spark.read.parquet(join(root, "model_checks")).where(F.col("status") == "fail").count()
     if failed:
         log.warning("model checks: %d declared tests failed; see %s", failed, join(root, "model_checks"))
+        if fail_on_error:
+            quality.raise_on_failures(spark.read.parquet(join(root, "model_checks")))
     rows = [(f"bronze.{t.table_name}", t.row_count, None) for t in landed]
     for name, df in (("product_demand_history", products), ("customer_metrics_history", custs)):
         counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_current")).alias("c")).first()

@@ -56,7 +56,7 @@ def model_checks(spark: SparkSession, data_dir: str, fail_on_error: bool = False
     if failed:
         log.warning("model checks failed: %s", ", ".join(f"{r.test}({r.table_name}.{r.column_name})" for r in failed))
         if fail_on_error:
-            quality.raise_on_failures(report)
+            quality.raise_on_failures(spark.createDataFrame(rows, report.schema))
     return spark.createDataFrame(rows, report.schema)
 
 
