@@ -291,22 +291,40 @@ def transitions(
 def mix_by_load(history: DataFrame, key: str, value_col: str, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
     """Keys per value as the history stood at each load instant.
 
-    Load instants are the distinct start times: one per load, so their sorted
-    array (one aggregate) stays small however many rows the history has. Each
-    version lists the instants inside its ``[start, end)`` and the latest
-    starting version per (instant, key) gives the key's value there; no join
-    and no cross product is formed.
+    Load instants are the distinct start times. Where versions of a key overlap,
+    the latest starting one counts. A key's versions fall into runs that overlap;
+    a sound history has runs of one version. Each run becomes a few steps, at
+    which one value gains the key and another loses it, and a running sum of
+    these changes gives the keys per value. What is summed has one row per
+    instant and value, however many keys the history has.
     """
-    instants = history.agg(F.array_sort(F.collect_set(v.start)).alias("_i")).scalar()
-    start, end = F.col(v.start), F.col(v.end)
-    covered = F.filter(F.col("_instants"), lambda t: (t >= start) & (end.isNull() | (t < end)))
-    per_key = (
-        history.withColumn("_instants", instants)
-        .select(key, v.start, value_col, F.explode(covered).alias("load_ts"))
-        .groupBy("load_ts", key)
-        .agg(F.max(F.struct(F.col(v.start).alias("s"), F.col(value_col).alias("v"))).alias("_p"))
+    start, end = F.col(v.start), F.coalesce(v.end, F.lit("9999-12-31 23:59:59").cast("timestamp"))
+    rows = history.select(F.col(key).alias("_key"), start.alias("s"), F.col(value_col).alias("v"), end.alias("e"))
+    earlier = Window.partitionBy("_key").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("_key").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.col("s") >= F.max("e").over(earlier), F.lit(True)).cast("int")
+    runs = (
+        rows.where("s < e")
+        .withColumn("_apart", apart)
+        .withColumn("_run", F.sum("_apart").over(upto))
+        .groupBy("_key", "_run")
+        .agg(F.collect_set(F.struct("s", "v", "e")).alias("_versions"))
     )
-    return per_key.groupBy("load_ts", F.col("_p.v").alias(value_col)).agg(F.count(F.lit(1)).alias("n"))
+    times = F.array_sort(F.array_distinct(F.concat("_versions.s", "_versions.e")))
+    in_force = lambda t: F.array_max(F.filter("_versions", lambda x: (x["s"] <= t) & (t < x["e"])))
+    steps = F.transform("_times", lambda t, i: F.struct(t.alias("s"), F.get("_times", i + 1).alias("e"), in_force(t)["v"].alias("v")))
+    steps = runs.withColumn("_times", times).select(F.inline(steps)).where("e is not null")
+    change = lambda t, n: F.struct(F.col(t).alias("load_ts"), F.lit(n).cast("long").alias("_change"))
+    changes = steps.select("v", F.inline(F.array(change("s", 1), change("e", -1))))
+    changes = changes.groupBy("load_ts", "v").agg(F.sum("_change").alias("_change"))
+
+    values = history.agg(F.collect_set(F.struct(F.col(value_col).alias("v")))).scalar()
+    instants = history.select(start.alias("load_ts")).where("load_ts is not null").distinct()
+    asked = instants.withColumn("_values", values).select("load_ts", F.inline("_values"), F.lit(0).cast("long").alias("_change"), F.lit(True).alias("_asked"))
+    told = asked.unionByName(changes.withColumn("_asked", F.lit(False)))
+    so_far = Window.partitionBy("v").orderBy("load_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = told.withColumn("n", F.sum("_change").over(so_far)).where("_asked and n > 0")
+    return counted.select("load_ts", F.col("v").alias(value_col), "n")
 
 
 def integrity_problems(history: DataFrame, key: str, v: Validity = DEFAULT_VALIDITY) -> DataFrame:

@@ -123,20 +123,41 @@ def test_full_merge_laws(spark, small_dir):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
 
 
-def test_mix_by_load_equals_brute_force(spark, small_dir):
-    h = read_table(spark, small_dir, "demand_versions")
-    got = {(r.load_ts, r.demand_class): r.n for r in history.mix_by_load(h, "partkey", "demand_class").collect()}
-    rows = h.collect()
+def _mix_by_brute_force(rows):
     want = {}
-    for t in sorted({r._start_ts for r in rows}):
+    for t in {r._start_ts for r in rows if r._start_ts}:
         best = {}
         for r in rows:
-            if r._start_ts <= t and (r._end_ts is None or t < r._end_ts):
-                if r.partkey not in best or r._start_ts > best[r.partkey]._start_ts:
-                    best[r.partkey] = r
-        for r in best.values():
-            want[(t, r.demand_class)] = want.get((t, r.demand_class), 0) + 1
-    assert got == want
+            if r._start_ts and r._start_ts <= t and (r._end_ts is None or t < r._end_ts):
+                rank = (r._start_ts, r.demand_class is not None, r.demand_class or "")
+                best[r.partkey] = max(best.get(r.partkey, rank), rank)
+        for _, known, value in best.values():
+            at = (t, value if known else None)
+            want[at] = want.get(at, 0) + 1
+    return want
+
+
+def test_mix_by_load_equals_brute_force(spark, small_dir):
+    h = read_table(spark, small_dir, "demand_versions")
+    got = {(r.load_ts, r.demand_class): r.n for r in history.mix_by_load(h, "partkey", "demand_class").collect()}
+    assert got == _mix_by_brute_force(h.collect())
+
+
+def test_mix_by_load_of_overlapping_versions(spark):
+    # Made-up history: versions inside others, ties, empty and open ones, unknown keys, classes and starts.
+    day = lambda n: None if n is None else dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    random = np.random.default_rng(5)
+    rows = [(None, "a", day(3), day(9)), (1, None, day(2), None), (1, "b", None, day(4)), (2, "c", day(5), day(5))]
+    for _ in range(300):
+        start = int(random.integers(0, 40))
+        end = None if random.random() < 0.2 else start + int(random.integers(0, 12))
+        rows.append((int(random.integers(0, 25)), "abc"[random.integers(0, 3)], day(start), day(end)))
+    h = spark.createDataFrame(rows + rows[:20], "partkey long, demand_class string, _start_ts timestamp, _end_ts timestamp")
+    mix = history.mix_by_load(h, "partkey", "demand_class")
+    found = mix.collect()
+    assert {(r.load_ts, r.demand_class): r.n for r in found} == _mix_by_brute_force(h.collect())
+    assert len(found) == len({(r.load_ts, r.demand_class) for r in found})
+    assert history.mix_by_load(h.limit(0), "partkey", "demand_class").collect() == []
 
 
 def test_fold_of_loads_equals_sequential_merges(spark):
