@@ -108,13 +108,17 @@ def order_cadence(orders: DataFrame) -> DataFrame:
 # Values
 # --------------------------------------------------------------------------
 
+def line_net():
+    """Net value of a line: price x (1 - discount); NULL if either is."""
+    return F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
+
+
 def order_net_exact(lines: DataFrame) -> DataFrame:
     """Net value per order key as an exact decimal: sum of price x (1 - discount).
 
     A line with a NULL discount adds nothing; all NULL gives NULL.
     """
-    net = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
-    return lines.groupBy("l_orderkey").agg(F.sum(net).cast(NET_TYPE).alias("order_net"))
+    return lines.groupBy("l_orderkey").agg(F.sum(line_net()).cast(NET_TYPE).alias("order_net"))
 
 
 def order_net(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ nothing is dropped as late: state then grows with the number of keys
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,73 +148,70 @@ def orders_and_lines_stream(spark: SparkSession, source_folder: str) -> DataFram
     return o.unionByName(ln)
 
 
-def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    orders = batch.where(F.col(_TAG) == "orders").select("o.*")
-    lines = batch.where(F.col(_TAG) == "lines").select("l.*")
-    return orders, lines
+def customer_changes_stream(spark: SparkSession, source_folder: str) -> DataFrame:
+    """What streamed headers and lines add to their customers, each fact once.
 
-
-class LandedDeliveries:
-    """Rows landed by a streaming job, partitioned by epoch under one folder per source.
-
-    Re-running an epoch overwrites its own partition; the ``LAST_EPOCH``
-    marker tells readers which epochs are complete, and reads prune to them,
-    so a stopped epoch's rows are never seen.
+    A header row adds an order (o_custkey, order_day). A line adds its net value
+    to the customer of each header row of its order as soon as both are in: the
+    join remembers headers and lines however long their counterparts take, so a
+    micro-batch costs what it brings, not what came before.
     """
+    orders = delivery_stream(spark, source_folder, "purchase_orders").where("o_custkey is not null")
+    lines = delivery_stream(spark, source_folder, "order_lines").where("l_orderkey is not null")
+    headers = orders.select("o_custkey", F.lit(True).alias("is_order"), calendar_date("o_orderdate").alias("order_day"),
+                            F.lit(None).cast("decimal(38,4)").alias("net"), F.col("_ingested_at").alias("seen"))
+    nets = lines.select("l_orderkey", customers.line_net().cast("decimal(38,4)").alias("net"), F.col("_ingested_at").alias("_line_seen"))
+    met = orders.select("o_orderkey", "o_custkey", "_ingested_at").join(nets, F.col("o_orderkey") == F.col("l_orderkey"))
+    return headers.unionByName(met.select("o_custkey", F.lit(False).alias("is_order"), F.lit(None).cast("date").alias("order_day"),
+                                          "net", F.greatest("_ingested_at", "_line_seen").alias("seen")))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.marker = join(root, "LAST_EPOCH")
-
-    def last_epoch(self) -> int:
-        text = read_marker(self.spark, self.marker)
-        return int(text) if text else -1
-
-    def land(self, table: str, df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(join(self.root, table, f"epoch={epoch_id}"))
 
-    def commit(self, epoch_id: int) -> None:
-        write_marker(self.spark, self.marker, str(epoch_id))
+class CustomerTotals:
+    """Aggregates per customer, to which every micro-batch adds its changes once."""
 
-    def read(self, table: str, up_to_epoch: int) -> DataFrame:
-        schema = T.StructType([*DECLARED[table].fields, T.StructField("epoch", T.LongType())])
-        landed = self.spark.read.schema(schema).parquet(join(self.root, table))
-        return landed.where(F.col("epoch") <= up_to_epoch).drop("epoch")
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = PartitionedKeyedResult(spark, root, ["o_custkey"], bucket_of("o_custkey"), _AGG_SCHEMA)
+
+    def add(self, changes: DataFrame, epoch_id: int) -> DataFrame:
+        """Add the changes unless this epoch's are in; returns the totals of the customers they touch."""
+        touched = changes.select("o_custkey").distinct()
+        if not self.table.done(epoch_id):
+            new = changes.groupBy("o_custkey").agg(
+                F.min("order_day").alias("first_order"),
+                F.max("order_day").alias("last_order"),
+                F.count_if("is_order").alias("order_count"),
+                F.count("order_day").alias("dated_rows"),
+                F.sum("net").cast("decimal(38,4)").alias("ltv_exact"),
+                F.max(~F.col("is_order")).alias("has_lines"),
+            )
+            old = self.table.current().join(touched, "o_custkey", "left_semi")
+            both = old.unionByName(new).groupBy("o_custkey").agg(
+                F.min("first_order").alias("first_order"),
+                F.max("last_order").alias("last_order"),
+                F.sum("order_count").alias("order_count"),
+                F.sum("dated_rows").alias("dated_rows"),
+                F.sum("ltv_exact").cast("decimal(38,4)").alias("ltv_exact"),
+                F.max("has_lines").alias("has_lines"),
+            )
+            self.table.upsert(both, epoch_id)
+        return self.table.current().join(touched, "o_custkey", "left_semi")
 
 
 def customer_spend_stream(spark: SparkSession, source_folder: str, accounts: DataFrame, root: str) -> DataFrame:
     """Lifetime value per customer from streamed headers and lines.
 
-    Each micro-batch lands its rows and recomputes the aggregates of the
-    customers it touches (a new header of theirs, or a new line of an order
-    they hold) from the landed rows, so a line arriving long before or after
-    its header counts once both are in. The per-customer state is kept in
-    hash buckets of the customer key and only touched buckets are rewritten.
+    A line that arrives long before or after its header counts once both are
+    in. Totals are kept in hash buckets of the customer key and only touched
+    buckets are rewritten.
     """
-    landed = LandedDeliveries(spark, join(root, "landed"))
-    state = _customer_state(spark, root)
+    totals = CustomerTotals(spark, join(root, "state"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id <= landed.last_epoch():
-            return
-        orders_new, lines_new = _split(batch)
-        landed.land("purchase_orders", orders_new, epoch_id)
-        landed.land("order_lines", lines_new, epoch_id)
-        orders_all = landed.read("purchase_orders", epoch_id)
-        lines_all = landed.read("order_lines", epoch_id)
-        state.upsert(customers.recompute_touched(orders_all, lines_all, orders_new, lines_new), epoch_id)
-        landed.commit(epoch_id)
-
-    run(orders_and_lines_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
-    m = customers.metrics_from_aggregates(state.current(), accounts)
-    return m.select("c_custkey", "lifetime_value")
-
+        totals.add(cut_lineage(batch), epoch_id)
 
-def _customer_state(spark: SparkSession, root: str) -> PartitionedKeyedResult:
-    return PartitionedKeyedResult(
-        spark, join(root, "state"), ["o_custkey"], bucket_of("o_custkey"), _AGG_SCHEMA
-    )
+    run(customer_changes_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
+    m = customers.metrics_from_aggregates(totals.table.current(), accounts)
+    return m.select("c_custkey", "lifetime_value")
 
 
 _AGG_SCHEMA = T.StructType(
@@ -300,40 +296,29 @@ def scd2_microbatch_stream(
     merge_load,
     floor: str | None = None,
 ) -> DataFrame | None:
-    """Merge each micro-batch's recomputed customer metrics into the history.
-
-    Every micro-batch is its own type-2 load: the customers it touches are
-    recomputed from the landed rows and merged (completed merge) with an
-    instant that increases from batch to batch (the latest arrival time seen,
-    at least one microsecond after the previous load, and after ``floor``,
-    an ISO instant such as the target history's latest validity time).
-    ``merge_load(snapshot, as_of)`` performs and publishes one load.
+    """Merge the metrics of the customers that each micro-batch touches into the history.
+
+    Every micro-batch is its own type-2 load (completed merge) with an instant
+    that increases from batch to batch: the latest arrival time seen, at least
+    one microsecond after the previous load, and after ``floor``, an ISO instant
+    such as the target history's latest validity time. ``merge_load(snapshot,
+    as_of)`` performs and publishes one load; a load repeated after a stop finds
+    its values in force and changes nothing.
     """
-    landed = LandedDeliveries(spark, join(root, "landed"))
-    state = _customer_state(spark, root)
+    totals = CustomerTotals(spark, join(root, "state"))
     clock = join(root, "LAST_AS_OF")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id <= landed.last_epoch():
+        changes = cut_lineage(batch)
+        touched, seen = changes.agg(F.count(F.lit(1)), F.max(F.unix_micros("seen"))).first()
+        if not touched:
             return
-        orders_new, lines_new = _split(batch)
-        landed.land("purchase_orders", orders_new, epoch_id)
-        landed.land("order_lines", lines_new, epoch_id)
-        orders_all = landed.read("purchase_orders", epoch_id)
-        lines_all = landed.read("order_lines", epoch_id)
-        recomputed = cut_lineage(customers.recompute_touched(orders_all, lines_all, orders_new, lines_new))
-        state.upsert(recomputed, epoch_id)
-        snapshot = customers.metrics_from_aggregates(recomputed, accounts)
-        seen = reduce(
-            lambda a, b: a.unionByName(b),
-            [orders_new.select("_ingested_at"), lines_new.select("_ingested_at")],
-        ).agg(F.max(F.unix_micros("_ingested_at"))).first()[0]
+        snapshot = customers.metrics_from_aggregates(totals.add(changes, epoch_id), accounts)
         as_of = _next_instant(seen, read_marker(spark, clock) or floor)
         merge_load(snapshot, as_of)
         write_marker(spark, clock, as_of.isoformat())
-        landed.commit(epoch_id)
 
-    run(orders_and_lines_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
+    run(customer_changes_stream(spark, source_folder).writeStream.foreachBatch(process), join(root, "_checkpoint"))
     return spark.table(target) if spark.catalog.tableExists(target) else None
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from compare import duckdb_rows
-from curata.operators import customers, demand
-from curata.plans import quality
+from curata.operators import customers, demand, history
+from curata.plans import quality, streams
 from curata.sources.storage import new_run_dir
 from curata.sources.tables import read_table
 from curata.streaming import jobs
@@ -64,6 +66,44 @@ def test_customer_spend_stream_restart(spark, small_dir, arrivals):
     assert _rows(out) == _rows(batch)
 
 
+def test_customer_spend_of_many_deliveries_with_lines_first(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    root = new_run_dir(spark, "test_stream_lines_first")
+    accounts = read_table(spark, small_dir, "accounts")
+    tables = {t: pq.read_table(os.path.join(small_dir, f"{t}.parquet")) for t in TABLES}
+    for table, part, parts in [("order_lines", 0, 2), ("purchase_orders", 0, 3), ("purchase_orders", 1, 3), ("order_lines", 1, 2), ("purchase_orders", 2, 3)]:
+        rows = tables[table]
+        size = -(-len(rows) // parts)
+        pq.write_table(rows.slice(part * size, size), os.path.join(folder, f"{table}-{part}.parquet"))
+        out = jobs.customer_spend_stream(spark, folder, accounts, root)
+    batch = customers.lifetime_value(*[read_table(spark, small_dir, t) for t in TABLES], accounts)
+    assert _rows(out) == _rows(batch)
+
+
+def test_totals_count_a_repeated_epoch_once(spark):
+    # Made-up changes: an order and a line of one customer, then another line.
+    schema = "o_custkey long, is_order boolean, order_day date, net decimal(38,4), seen timestamp"
+    day = dt.date(2024, 5, 1)
+    first = spark.createDataFrame([(7, True, day, None, None), (7, False, None, Decimal("2.5"), None)], schema)
+    later = spark.createDataFrame([(7, False, None, Decimal("1.5"), None)], schema)
+    totals = jobs.CustomerTotals(spark, new_run_dir(spark, "test_totals"))
+    totals.add(first, 0)
+    for _ in range(2):
+        row = totals.add(later, 1).first()
+        assert (row.order_count, row.dated_rows, row.first_order, row.ltv_exact, row.has_lines) == (1, 1, day, Decimal("4"), True)
+
+
+def test_streamed_history_ends_with_the_metrics_of_all_rows(spark, small_dir):
+    merged = streams.stream_scd2_microbatch(spark, small_dir)
+    current = merged.where("is_current")
+    metrics = customers.customer_metrics(*[read_table(spark, small_dir, t) for t in (*TABLES, "accounts")])
+    of_touched = current.join(metrics.select("c_custkey"), "c_custkey", "left_semi").select(*metrics.columns)
+    assert _rows(of_touched) == _rows(metrics)
+    before = history.integrity_problems(read_table(spark, small_dir, "customer_metric_versions"), "c_custkey")
+    overlaps = lambda found: {r.key for r in found.where("problem = 'overlap'").collect()}
+    assert overlaps(history.integrity_problems(merged, "c_custkey")) <= overlaps(before)
+
+
 def test_product_metrics_stream_restart(spark, small_dir, arrivals):
     root = new_run_dir(spark, "test_stream_products")
     products = read_table(spark, small_dir, "products")
