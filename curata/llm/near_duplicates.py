@@ -31,6 +31,7 @@ from curata.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 7  # a pair at 0.85 shares no band once in 10,000 times
+FILTER_BITS = 1 << 25  # of the filter that spares most texts the shuffle; it never exceeds half a million rows
 BLOCK_MEMBERS = 256  # members of a bucket that one task compares with as many others
 
 
@@ -134,6 +135,15 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return own.withColumn("other", other).select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), side.alias("side"), "doc_id")
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of `docs` whose doc_id may be in `wanted`: all that are, and a few others whose hash meets one of theirs."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 AS int))")
+    words = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = docs.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(words), "word")
+    return found.where(F.getbit("bits", F.expr("cast(slot % 64 AS int)")) == 1).select("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group the documents of `docs` (doc_id, text) whose shingle sets are at least `percent` alike.
 
@@ -155,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(_block_pairs(members.join(buckets, "bucket")), "members")
 
     wanted = members.select("doc_id").distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary")
+    sets = _likely(docs, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary")
     links = members.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(_linker(percent), "a long, b long")
 
     groups = components(links)
