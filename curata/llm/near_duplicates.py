@@ -164,8 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     buckets = buckets.groupBy("size", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     members = stored(_block_pairs(members.join(buckets, "bucket")), "members")
 
-    wanted = members.select("doc_id").distinct()
-    sets = _likely(docs, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary")
+    sets = _likely(docs, members.select("doc_id").distinct()).mapInArrow(_sets, "doc_id long, members binary")
     links = members.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(_linker(percent), "a long, b long")
 
     groups = components(links)
