@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curata.functions.dates import calendar_date, utc_date
 
 
-def latest_versions(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
     """One row per ``key``: the row greatest on ``order_cols`` (in that order).
 
     Done as a grouped ``max`` over a struct whose leading fields are the
@@ -16,10 +16,11 @@ def latest_versions(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame
     window): a key delivered many times costs one partial row per task.
     Remaining ties are exact copies, so which one wins does not matter.
     """
-    others = [c for c in df.columns if c != key and c not in order_cols]
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in df.columns if c not in keys and c not in order_cols]
     packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in others])
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in order_cols + others]).select(*df.columns)
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + others]).select(*df.columns)
 
 
 def dedupe_latest_orders(orders: DataFrame) -> DataFrame:

@@ -223,6 +223,27 @@ def customer_metrics_by_segment(orders: DataFrame, lines: DataFrame, accounts: D
     )
 
 
+def cohort_retention(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per month of first order and later month: customers still ordering, their orders and spend.
+
+    ``orders`` and ``lines`` hold each order and line once; orders without a
+    customer or a date are left out. Orders are summed per customer and month
+    first, so the window that finds a customer's first month sees one row a month.
+    """
+    known = orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+    month = F.trunc(calendar_date("o_orderdate"), "month").alias("month")
+    placed = known.select("o_orderkey", "o_custkey", month).join(order_net_exact(lines), F.col("o_orderkey") == F.col("l_orderkey"), "left")
+    monthly = placed.groupBy("o_custkey", "month").agg(F.count("*").alias("orders"), F.sum("order_net").alias("net"))
+    monthly = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("o_custkey")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cells = monthly.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count("*").alias("customers"), F.sum("orders").alias("orders"), F.coalesce(F.sum("net").cast("double"), F.lit(0.0)).alias("net_value")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    cells = cells.withColumn("cohort_size", size)
+    return cells.select("cohort_month", "months_since", "cohort_size", "customers", "orders", (F.col("customers") / F.col("cohort_size")).alias("retention"), "net_value")
+
+
 # --------------------------------------------------------------------------
 # Incremental refresh
 # --------------------------------------------------------------------------

@@ -393,3 +393,36 @@ def croston_forecast(products: DataFrame, lines: DataFrame, window: CalendarWind
         "demand_interval",
         F.coalesce(F.col("demand_size") / F.col("demand_interval"), F.lit(0.0)).alias("forecast"),
     )
+
+
+def forecast_backtest(products: DataFrame, lines: DataFrame, window: CalendarWindow, holdout: int = 90, alpha: float = 0.1) -> DataFrame:
+    """Both forecasts from all but the last ``holdout`` days, and their errors on those days.
+
+    Per product: its class and forecasts as they stood before the test days, the
+    mean squared error of each over all test days (days without demand included),
+    and which is better. A calendar without training days gives no rows.
+    """
+    if window.days <= holdout:
+        window = CalendarWindow(None, None)
+        training = test = window
+    else:
+        cut = window.end - dt.timedelta(days=holdout)
+        training, test = CalendarWindow(window.start, cut), CalendarWindow(cut + dt.timedelta(days=1), window.end)
+    # At most one quantity for each test day.
+    sold = daily_demand(lines, test).groupBy("partkey").agg(F.sort_array(F.collect_list(F.col("qty").cast("double"))).alias("sold"))
+
+    def error(forecast: str) -> Column:
+        f = F.col(forecast)
+        days = F.coalesce("sold", F.array().cast("array<double>"))
+        squares = F.aggregate(days, F.lit(0.0), lambda total, q: total + (q - f) * (q - f))
+        return (squares + (holdout - F.size(days)) * f * f) / holdout
+
+    rows = (
+        product_metrics(products, lines, training).select("partkey", "demand_class")
+        .join(ses_forecast(products, lines, training, alpha).withColumnRenamed("forecast", "ses_forecast"), "partkey")
+        .join(croston_forecast(products, lines, training, alpha).select("partkey", F.col("forecast").alias("croston_forecast")), "partkey")
+        .join(sold, "partkey", "left")
+        .withColumns({"ses_mse": error("ses_forecast"), "croston_mse": error("croston_forecast")})
+    )
+    better = F.when(F.col("croston_mse") < F.col("ses_mse") * (1 - 1e-9), "croston").otherwise("ses")
+    return rows.select("partkey", "demand_class", "ses_forecast", "croston_forecast", "ses_mse", "croston_mse", better.alias("better"))

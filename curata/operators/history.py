@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from curata.operators.cleaning import latest_versions
+
 
 class InvalidSnapshot(ValueError):
     """A snapshot has a NULL or repeated business key."""
@@ -327,6 +329,47 @@ def mix_by_load(history: DataFrame, key: str, value_col: str, v: Validity = DEFA
     return counted.select("load_ts", F.col("v").alias(value_col), "n")
 
 
+def valid_on(rows: DataFrame, history: DataFrame, key: str, date: str, history_key: str, columns: list[str], v: Validity = DEFAULT_VALIDITY) -> DataFrame:
+    """For each distinct (``key``, ``date``) of ``rows``: ``columns`` of the version valid at that day's start in UTC.
+
+    Of several valid versions the latest starting one counts; pairs without one
+    are left out. Joining the result back on both columns spreads a key that
+    many rows share over its days.
+    """
+    midnight = F.timestamp_micros(F.unix_date(date).cast("long") * 86_400_000_000)
+    asked = rows.where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(key, date).distinct()
+    versions = history.select(F.col(history_key).alias(key), *dict.fromkeys([v.start, v.end, *columns]))
+    version = F.max(F.struct(v.start, *[c for c in columns if c != v.start])).alias("_version")
+    found = asked.join(versions, key).where(valid_at(midnight, v)).groupBy(key, date).agg(version)
+    return found.select(key, date, *[F.col(f"_version.{c}").alias(c) for c in columns])
+
+
+def from_deliveries(deliveries: DataFrame, key: str, arrival: str = "_ingested_at", batch: str = "_batch_id", v: Validity = DEFAULT_VALIDITY) -> DataFrame:
+    """A history of rows that were delivered again whenever they changed.
+
+    Of deliveries that arrive at the same instant the one of the greatest batch
+    counts. One that repeats the values of the delivery before it opens no
+    version; a return to earlier values does.
+    """
+    values = [c for c in deliveries.columns if c not in (key, arrival, batch)]
+    by_key = Window.partitionBy(key).orderBy(arrival)
+    content = F.struct(*values)
+    rows = latest_versions(deliveries, [key, arrival], [batch])
+    opened = rows.withColumn("_new", ~content.eqNullSafe(F.lag(content).over(by_key))).where("_new")
+    end = F.lead(arrival).over(by_key)
+    return opened.select(key, *values, F.col(arrival).alias(v.start), end.alias(v.end), end.isNull().alias(v.current))
+
+
+def repair(history: DataFrame, key: str, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
+    """Every version, ending no later than the key's next one starts, with a flag that agrees with its end.
+
+    A key whose last version is closed stays without a current row: only a new
+    load knows its present values. Repairing twice changes nothing more.
+    """
+    following = F.lead(v.start).over(Window.partitionBy(key).orderBy(v.start))
+    return history.withColumn(v.end, F.least(v.end, following)).withColumn(v.current, F.col(v.end).isNull())
+
+
 def integrity_problems(history: DataFrame, key: str, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
     """Keys that break the type-2 rules, one row per (key, problem) with a row count.
 

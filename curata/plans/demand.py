@@ -230,3 +230,9 @@ def croston_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.1) ->
     """Per-day demand forecast per product by Croston's method."""
     i = Inputs(spark, data_dir)
     return demand.croston_forecast(i.products, i.lines, demand.full_window(i.orders), alpha)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, holdout: int = 90, alpha: float = 0.1) -> DataFrame:
+    """Errors of both demand forecasts on the last ``holdout`` days, and the better one per product."""
+    i = Inputs(spark, data_dir)
+    return demand.forecast_backtest(i.products, i.lines, demand.full_window(i.orders), holdout, alpha)

@@ -327,3 +327,40 @@ UNION ALL
 SELECT s.*, {_AS_OF_SQL}, CAST(NULL AS TIMESTAMPTZ), true FROM src s
 WHERE s.c_custkey NOT IN (SELECT c_custkey FROM customer_metric_versions)
 """
+
+
+def order_header_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers as they stood at any time, from all their deliveries."""
+    return history.from_deliveries(Inputs(spark, data_dir).orders, "o_orderkey")
+
+
+ORDER_HEADER_HISTORY_SQL = """
+WITH d AS (
+  SELECT * FROM purchase_orders
+  QUALIFY row_number() OVER (PARTITION BY o_orderkey, _ingested_at ORDER BY _batch_id DESC) = 1),
+c AS (
+  SELECT *, row(o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority, o_clerk, o_shippriority, o_comment) AS content FROM d),
+n AS (
+  SELECT * FROM c WINDOW w AS (PARTITION BY o_orderkey ORDER BY _ingested_at)
+  QUALIFY row_number() OVER w = 1 OR content IS DISTINCT FROM lag(content) OVER w)
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority, o_clerk, o_shippriority, o_comment,
+       _ingested_at AS _start_ts, lead(_ingested_at) OVER w AS _end_ts, lead(_ingested_at) OVER w IS NULL AS is_current
+FROM n WINDOW w AS (PARTITION BY o_orderkey ORDER BY _ingested_at)
+"""
+
+
+def history_repair(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
+    """The customer metrics history without overlaps, false flags and legacy labels, written as a table."""
+    repaired = history.repair(Inputs(spark, data_dir).customer_history, "c_custkey")
+    return sinks.publish_table(repaired.withColumn("interval_bucket", fold_legacy_bucket(F.col("interval_bucket"))), "customer_metrics_history", table, root)
+
+
+HISTORY_REPAIR_SQL = """
+WITH n AS (SELECT *, lead(_start_ts) OVER (PARTITION BY c_custkey ORDER BY _start_ts) AS following FROM customer_metric_versions),
+e AS (SELECT *, CASE WHEN _end_ts IS NULL OR _end_ts > following THEN following ELSE _end_ts END AS ended FROM n)
+SELECT c_custkey, avg_days_between_orders, purchase_freq_per_year, lifetime_value,
+       CASE interval_bucket WHEN '<=30 days' THEN '≤30 days' WHEN '31-90 days' THEN '31‑90 days'
+                            WHEN '91-180 days' THEN '91‑180 days' ELSE interval_bucket END AS interval_bucket,
+       _start_ts, ended AS _end_ts, ended IS NULL AS is_current
+FROM e
+"""

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curata.sources.storage import children, join
+from curata.sources.storage import children, join, new_name, new_run_dir
 
 
 def quote(identifier: str) -> str:
@@ -101,6 +101,22 @@ def publish_version(df: DataFrame, table: str, root: str, label: str = "") -> Da
     return spark.table(table)
 
 
+def publish_table(df: DataFrame, name: str, table: str | None = None, root: str | None = None) -> DataFrame:
+    """Publish ``df`` as the whole content of ``table``, whose versions lie under ``root``.
+
+    Without a table it goes to one called ``name`` in a new schema, without a
+    root to a fresh folder of this run. Until the new version is complete the
+    table shows the previous one.
+    """
+    spark = df.sparkSession
+    root = root or new_run_dir(spark, name)
+    if table is None:
+        schema = new_name("curata_gold")
+        ensure_schema(spark, schema, join(root, "_schema"))
+        table = f"{schema}.{name}"
+    return publish_version(df, table, join(root, "table"))
+
+
 def _is_managed(spark: SparkSession, table: str) -> bool:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Type'").collect()
     return bool(rows) and rows[0].data_type.upper() == "MANAGED"

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from curata.plans import analytics, customers, demand, history, jobs, quality, streams, tables
+from curata.plans import analytics, customers, demand, facts, history, jobs, quality, streams, tables
 
 PAIRS = [
     (demand.order_date_bounds, demand.ORDER_DATE_BOUNDS_SQL),
@@ -75,6 +75,10 @@ PAIRS = [
     (jobs.curation_run, jobs.CURATION_RUN_SQL),
     (jobs.product_demand_change_feed, jobs.PRODUCT_DEMAND_CHANGE_FEED_SQL),
     (jobs.customer_metrics_change_feed, jobs.CUSTOMER_METRICS_CHANGE_FEED_SQL),
+    (facts.sales_fact_job, facts.SALES_FACTS_SQL),
+    (facts.customer_cohort_retention, facts.CUSTOMER_COHORT_RETENTION_SQL),
+    (history.order_header_history, history.ORDER_HEADER_HISTORY_SQL),
+    (history.history_repair, history.HISTORY_REPAIR_SQL),
 ]
 
 ORDERED = {"history_preview", "preview_orders", "customer_bucket_report", "top_customers_by_value", "approx_top_products"}
