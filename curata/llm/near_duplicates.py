@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm.bytestext import WordHasher, mix, shingles, texts
@@ -135,13 +135,31 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return own.withColumn("other", other).select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), side.alias("side"), "doc_id")
 
 
-def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of `docs` whose doc_id may be in `wanted`: all that are, and a few others whose hash meets one of theirs."""
+def _with_bits(docs: DataFrame, ids: DataFrame, **marks: Column) -> DataFrame:
+    """Add to every row of `docs`, for each mark, whether some doc_id of `ids` with that mark may be its own.
+
+    False is certain; true is wrong where hashes of two ids meet. The table of
+    bits has at most FILTER_BITS / 64 rows, so it can be broadcast at any size.
+    """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bit = F.expr("shiftleft(1L, cast(slot % 64 AS int))")
-    words = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    found = docs.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(words), "word")
-    return found.where(F.getbit("bits", F.expr("cast(slot % 64 AS int)")) == 1).select("doc_id", "text")
+    bit = F.expr("shiftleft(1L, cast(_slot % 64 AS int))")
+    word = F.expr("_slot div 64").alias("_word")
+    words = ids.withColumn("_slot", slot).groupBy(word).agg(*[F.bit_or(F.when(mark, bit)).alias(name) for name, mark in marks.items()])
+    found = docs.withColumn("_slot", slot).select("*", word).join(F.broadcast(words), "_word", "left")
+    return found.withColumns({name: F.coalesce(F.getbit(name, F.expr("cast(_slot % 64 AS int)")) == 1, F.lit(False)) for name in marks}).drop("_slot", "_word")
+
+
+def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of `docs` without near copies of a row with a lower doc_id; see near_duplicates.
+
+    Bits of kept and of dropped ids decide nearly all rows where they lie; only
+    rows that could be either are shuffled to an exact comparison. Rows without
+    a doc_id stay.
+    """
+    judged = stored(near_duplicates(docs, percent).where("doc_id is not null").select("doc_id", "kept"), "judged")
+    rows = _with_bits(docs, judged, _kept=F.col("kept"), _dropped=~F.col("kept"))
+    unsure = rows.where("_dropped and _kept").join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    return rows.where("not _dropped").select(docs.columns).union(unsure.select(docs.columns))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -164,7 +182,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     buckets = buckets.groupBy("size", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     members = stored(_block_pairs(members.join(buckets, "bucket")), "members")
 
-    sets = _likely(docs, members.select("doc_id").distinct()).mapInArrow(_sets, "doc_id long, members binary")
+    likely = _with_bits(docs, members.select("doc_id"), _wanted=F.lit(True)).where("_wanted").select("doc_id", "text")
+    sets = likely.mapInArrow(_sets, "doc_id long, members binary")
     links = members.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(_linker(percent), "a long, b long")
 
     groups = components(links)

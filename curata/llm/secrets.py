@@ -69,7 +69,8 @@ def with_secrets(docs: DataFrame, keep: list[str], owner: Column, repository: Co
     secret = F.struct("span.start", "span.kind", "span.end", "owners", "repositories", (F.col("owners") < example_owners).alias("live"))
     judged = each.withColumn("value", F.col("span.value")).join(values, "value").groupBy("id").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     empty = F.array().cast(judged.schema["secrets"].dataType)
-    return rows.join(judged, "id", "left").select("row.*", F.coalesce("secrets", empty).alias("secrets"))
+    clean = rows.where("size(spans) = 0").select("row.*", empty.alias("secrets"))
+    return clean.union(rows.where("size(spans) > 0").join(judged, "id").select("row.*", "secrets"))
 
 
 def masked(text: Column, secrets: Column) -> Column:

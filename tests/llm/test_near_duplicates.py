@@ -71,3 +71,17 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(50, 60)] + [(1, 1), (None, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(50, 60)]}
+
+
+def test_removal_is_exact_where_ids_share_a_bit(spark, monkeypatch):
+    """With few bits nearly every row is unsure, and the exact comparison decides."""
+    from curata.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "FILTER_BITS", 64)
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
+    rows = [(k, text(k % 70), "x") for k in range(100)] + [(None, text(1), "y"), (500, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    found = module.without_near_copies(docs)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id) for r in found.where("doc_id is not null").collect()) == [(False, k) for k in [*range(70), 500]]
+    assert found.where("doc_id is null").count() == 1
