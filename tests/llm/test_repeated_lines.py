@@ -1,10 +1,29 @@
-"""Line deduplication against a plain reading of small made-up texts."""
+"""Line and passage deduplication against a plain reading of small made-up texts."""
 
 from __future__ import annotations
 
 import random
 
-from curata.llm.repeated_lines import MIN_WORDS, without_repeated_lines
+from curata.llm.repeated_lines import MIN_WORDS, PASSAGE_WORDS, without_repeated_lines
+
+
+def repeated_words(rows):
+    """For each document, in order, which of its words stand in an earlier place."""
+    lines, passages, found = {}, {}, {}
+    for doc, text in rows:
+        words, again, at = text.lower().split(), set(), 0
+        units = []
+        for line in text.split("\n"):
+            size = len(line.split())
+            units += [(lines, at, size)] if size >= MIN_WORDS else []
+            at += size
+        units += [(passages, k, PASSAGE_WORDS) for k in range(len(words) - PASSAGE_WORDS + 1)]
+        for seen, at, size in units:
+            first, start = seen.setdefault(tuple(words[at : at + size]), (doc, at))
+            if (first, start) != (doc, at):
+                again.update(range(max(at, start + size) if first == doc else at, at + size))
+        found[doc] = again
+    return found
 
 
 def test_first_occurrence_stays(spark):
@@ -14,19 +33,25 @@ def test_first_occurrence_stays(spark):
     rows = [(k, "\n".join(spaced(rng.choice(pool)) for _ in range(rng.randint(0, 7)))) for k in rng.sample(range(999), 150)]
     docs = spark.createDataFrame([*rows, (1000, None), (None, pool[0])], "doc_id long, text string").selectExpr("*", "1 AS removed")
     found = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
-    seen = {}
-    for doc, text in sorted(rows):
-        kept, at = [], 0
-        removed = {(s.start, s.end, s.kept_in) for s in found[doc].removed}
-        for line in text.split("\n"):
-            words = tuple(line.lower().split())
-            if len(words) >= MIN_WORDS and words in seen:
-                assert (at, at + len(line), seen[words]) in removed
-            else:
-                kept.append(line)
-                seen.setdefault(words, doc)
-            at += len(line) + 1
-        assert found[doc].text.rstrip("\n") == "\n".join(kept).rstrip("\n")
-        assert len(removed) == len(text.split("\n")) - len(kept)
+    again = repeated_words(sorted(rows))
+    for doc, text in rows:
+        assert found[doc].text.split() == [w for k, w in enumerate(text.split()) if k not in again[doc]]
+        left, at = "", 0
+        for s in found[doc].removed:
+            assert at <= s.start < s.end and s.kept_in <= doc
+            left, at = left + text[at : s.start], s.end
+        assert found[doc].text == left + text[at:]
     assert found[1000].text is None and len(found) == 152
     assert without_repeated_lines(docs.where("false")).collect() == []
+
+
+def test_wrapped_and_embedded_passages_go(spark):
+    words = [f"word{k}" for k in range(60)]
+    wrapped = lambda size: "\n".join(" ".join(words[k : k + size]) for k in range(0, 60, size))
+    texts = [
+        "A heading\n" + wrapped(8) + "\none ends", "A heading\n" + wrapped(8) + "\ntwo end", "A heading\n" + wrapped(11) + "\nthree end",
+        "before " + " ".join(words) + " after\nnext", "A heading\n" + " ".join(words[:47]), "so " * 70_000,
+    ]
+    found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[k] for k in range(5)] == [texts[0], "two end", "three end", "before after\nnext", texts[4]]
+    assert found[5].split() == ["so"] * PASSAGE_WORDS
