@@ -17,6 +17,7 @@ from curata.llm.near_duplicates import without_near_copies
 from curata.llm.stored import stored
 from curata.sources.tables import read_table
 
+NEAR_PERCENT = 80  # of their shingles that near copies share
 MIX_SHARE = 0.8  # of all tokens; the rest gives the mix room to reach its weights
 
 
@@ -28,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the lowest doc_id of each group of near copies. Rows without a doc_id stay."""
-    return without_near_copies(docs)
+    return without_near_copies(docs, NEAR_PERCENT)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

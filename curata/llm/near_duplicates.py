@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,8 @@ from curata.llm.stored import stored
 from curata.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 24, 7  # a pair at 0.85 shares no band once in 10,000 times
+MISSED = 1e-4  # how often a pair just alike enough may share no band
+MOST_BANDS = 24  # as long as one row in each is enough; more rows mean fewer needless comparisons
 FILTER_BITS = 1 << 25  # of the filter that spares most texts the shuffle; it never exceeds half a million rows
 BLOCK_MEMBERS = 256  # members of a bucket that one task compares with as many others
 
@@ -39,26 +41,42 @@ def _digest(members: np.ndarray) -> bytes | None:
     return hashlib.blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher()
-    for batch in batches:
-        sizes, digests, bands = [], [], []
-        for text in texts(batch.column(1)):
-            members = shingles(hasher.words(text), SHINGLE_WORDS)
-            sizes.append(len(members))
-            digests.append(_digest(members))
-            if len(members):
-                rows = similarity_sketch(members, BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
-                keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-                for row in rows.T:
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
-                bands.append(keys.view(np.int64))
-            else:
-                bands.append([])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands"],
-        )
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and rows in each, so that pairs `percent` alike (1 to 100) are missed at most once in 1 / MISSED times."""
+    if percent >= 100:
+        return 1, 1
+    bands = lambda rows: math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** rows)))
+    rows = 1
+    while bands(rows + 1) <= MOST_BANDS:
+        rows += 1
+    return bands(rows), rows
+
+
+def _profiler(percent: int):
+    count, size = banding(percent)
+
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            sizes, digests, bands = [], [], []
+            for text in texts(batch.column(1)):
+                members = shingles(hasher.words(text), SHINGLE_WORDS)
+                sizes.append(len(members))
+                digests.append(_digest(members))
+                if len(members):
+                    rows = similarity_sketch(members, count * size).reshape(count, size)
+                    keys = np.arange(1, count + 1, dtype=np.uint64)
+                    for row in rows.T:
+                        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
+                    bands.append(keys.view(np.int64))
+                else:
+                    bands.append([])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands"],
+            )
+
+    return profiles
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     appear as often as they came. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = stored(docs.mapInArrow(_profiles, "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
+    profiles = stored(docs.mapInArrow(_profiler(percent), "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
     classes = profiles.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("bands").alias("bands"))
     classes = stored(classes, "classes")
 

@@ -85,3 +85,9 @@ def test_removal_is_exact_where_ids_share_a_bit(spark, monkeypatch):
     assert found.columns == docs.columns
     assert sorted((r.doc_id is None, r.doc_id) for r in found.where("doc_id is not null").collect()) == [(False, k) for k in [*range(70), 500]]
     assert found.where("doc_id is null").count() == 1
+
+
+@pytest.mark.parametrize("percent", [1, 30, 50, 80, 85, 99, 100])
+def test_few_pairs_are_missed_at_any_threshold(percent):
+    bands, rows = near_duplicates.banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1e-4

@@ -25,3 +25,12 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert docs.where(F.col("text").rlike("AKIA[A-Z0-9]{16}")).count() == 0
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == mixed
+
+
+def test_copies_four_fifths_alike_go(spark):
+    """Made-up texts: two changed words leave 86 of 106 different shingles shared."""
+    words = [f"w{k}" for k in range(100)]
+    edited = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
