@@ -15,11 +15,15 @@ PATTERNS = {
     "assign": (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
-    "vendor": (r"gh[opsu]_[A-Za-z0-9]+|xox[abprs]-[A-Za-z0-9-]+|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+|-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 20),
+    "vendor": (r"gh[opsu]_[A-Za-z0-9]+|xox[abprs]-[A-Za-z0-9-]+|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 20),
+    # Up to the END line, or as far as the base64 text goes; the value is what follows the BEGIN line.
+    "private": (r"-----BEGIN [A-Z\x20]*PRIVATE\x20KEY-----([^-]*+(?:-{1,4}+[^-]++)*+(?=-----END\x20)|(?:[A-Za-z0-9+/=\s]|\\[nr])*+)(?:-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----)?", 1, 20),
 }
 BASE = ("assign", "access", "hex")
+PRIVATE = list(PATTERNS).index("private")
 EXAMPLE_OWNERS = 3  # a value that so many owners have is a copied example
 MASK = "[secret]"
+KEY_WRAPPING = r"\\[nr]|[^A-Za-z0-9+/=]"  # what may differ between copies of one private key
 
 _SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: bigint>>"
 
@@ -37,7 +41,7 @@ def _spans(text: Column, number: int) -> Column:
         start = state["at"] + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["match"]), F.lit(0))
         value = F.regexp_extract(piece["match"], pattern, group) if group else piece["match"]
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.xxhash64(value).alias("value"))
+        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.xxhash64(F.regexp_replace(value, KEY_WRAPPING, "") if number == PRIVATE else value).alias("value"))
         return F.struct(end.alias("at"), F.when(F.char_length(value) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(_SPAN)
