@@ -24,7 +24,7 @@ FIELDS = "toxicity double, offending array<struct<start: bigint, end: bigint, sc
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights by hashed feature, and the log-odds of a sentence without known features."""
+    """Weights by hashed feature, and the log-odds that every sentence with any of them starts from."""
 
     weights: np.ndarray
     bias: float
@@ -65,7 +65,8 @@ def train(docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 2500, ma
     at most `max_chars` characters each; these bounds keep the fit on the
     driver small. A document is toxic unless all its sentences are harmless
     (noisy-or), so the gradient of its label reaches the sentences that stand
-    out. Without labels of both kinds nothing counts as toxic.
+    out. Sentences without any telling feature add nothing, so a harmless text
+    may be of any length. Without labels of both kinds nothing counts as toxic.
     """
     marked = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = hashed_sample(marked.where("toxic = 1"), max_docs_per_class, 1).union(hashed_sample(marked.where("toxic = 0"), max_docs_per_class, 1))
@@ -91,6 +92,8 @@ def train(docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 2500, ma
             n += len(ends)
     features, sentence, document = np.concatenate(features), np.concatenate(sentence), np.concatenate(document)
     used, features = np.unique(features, return_inverse=True)
+    told, sentence = np.unique(sentence, return_inverse=True)
+    document, n = document[told], len(told)
 
     weights, bias = np.zeros(len(used) + 1), -4.0
     weights[-1] = bias
@@ -130,7 +133,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
                 return 0.0, offending
             for features, at, ends, block in _sentences(hasher, ends_sentence, text):
                 z = np.bincount(at, weights[features], minlength=len(ends)) + bias
-                z[np.bincount(at, minlength=len(ends)) == 0] = -np.inf
+                z[np.bincount(at, weights[features] != 0, minlength=len(ends)) == 0] = -np.inf
                 harmless -= np.logaddexp(0, z).sum()
                 count = np.concatenate(([0], np.cumsum((block & 0xC0) != 0x80))) + chars
                 for k in np.flatnonzero(z >= np.log(THRESHOLD / (1 - THRESHOLD))):

@@ -43,3 +43,13 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = toxicity.train(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
     assert [r.toxicity for r in toxicity.with_toxicity(docs, model).collect()] == [0, 0]
+
+
+def test_length_alone_is_not_toxic(spark):
+    rows = spark.createDataFrame(corpus(), "doc_id long, text string, toxic int")
+    model = toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    rng = random.Random(3)
+    clean = " ".join(" ".join(f"w{rng.randrange(300)}" for _ in range(8)) + "." for _ in range(50_000))
+    docs = spark.createDataFrame([(1, clean), (2, clean + " A grumblo.")], "doc_id long, text string")
+    found = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(docs, model).collect()}
+    assert found[1] < toxicity.THRESHOLD <= found[2]
