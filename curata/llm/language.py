@@ -6,17 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.bytestext import texts
-from curata.llm.rows import hashed_sample, with_text_columns
+from curata.llm.rows import with_text_columns
 from curata.llm.toxicity import fold
 from curata.sources.tables import read_table
 
 UNITS = 8  # in each direction
 WINDOW = 64  # bytes the network reads in one go; every byte of a text lies in one window
 WINDOWS_AT_ONCE = 2048
+SAMPLE_PARTS = 64  # of each language, drawn from on their own, so that no task sorts a whole language
 UNKNOWN = "und"
 
 FIELDS = "lang_pred string, lang_score double"
@@ -136,14 +137,22 @@ def fit(windows: np.ndarray, classes: np.ndarray, languages: list[str], steps: i
     return model
 
 
-def train(docs: DataFrame, max_docs: int = 6000, windows_per_doc: int = 4) -> LanguageModel | None:
+def _sample(known: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows (doc_id, lang) of each language, the same ones on every run."""
+    rows = known.select("doc_id", "lang", F.xxhash64("doc_id", F.lit(3)).alias("draw"))
+    for group in (["lang", F.pmod("draw", F.lit(SAMPLE_PARTS))], ["lang"]):
+        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("draw", "doc_id"))).where(F.col("place") <= size)
+    return rows.select("doc_id", "lang")
+
+
+def train(docs: DataFrame, max_docs_per_language: int = 1500, windows_per_doc: int = 4) -> LanguageModel | None:
     """Learn from text and lang of `docs`; rows where either is NULL or the text is empty don't count.
 
-    The sample holds at most `max_docs` documents and `windows_per_doc` windows
-    of each, spread over the whole text. Returns None if there is nothing to learn from.
+    The sample holds at most `max_docs_per_language` documents of each language, so
+    rare ones are learnt too, and `windows_per_doc` windows of each document, spread over the whole text. Returns None if there is nothing to learn from.
     """
     known = docs.where("doc_id is not null and lang is not null and char_length(text) > 0")
-    chosen = hashed_sample(known.select("doc_id"), max_docs, 3)
+    chosen = _sample(known, max_docs_per_language)
     size = F.octet_length("text")
 
     def prepare():
@@ -156,7 +165,7 @@ def train(docs: DataFrame, max_docs: int = 6000, windows_per_doc: int = 4) -> La
 
         return compute
 
-    rows = known.join(F.broadcast(chosen), "doc_id").where(size > 0)
+    rows = known.join(F.broadcast(chosen), ["doc_id", "lang"]).where(size > 0)
     rows = with_text_columns(rows, ["lang"], "windows array<binary>", prepare).select("lang", F.explode("windows").alias("window")).toPandas()
     if rows.empty:
         return None

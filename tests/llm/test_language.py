@@ -45,3 +45,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert rows[4].lang_pred in model.languages and rows[5].lang_pred == "en" and 0 < rows[5].lang_score <= 1
     nothing = language.train(docs.where("false"))
     assert nothing is None and language.with_language(odd, nothing, ["doc_id"]).where("lang_pred = 'und'").count() == 5
+
+
+def test_rare_languages_are_learnt(spark):
+    """Made-up texts: five of 20,000 documents are in a language of their own."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 4000 = 7, 'rare', 'common') AS lang", "if(id % 4000 = 7, 'zyx qqz xyzzy zzyq', 'the cat sat on a mat') AS text")
+    model = language.train(docs)
+    assert model.languages == ["common", "rare"]
+    found = language.with_language(docs.where("doc_id < 10"), model, ["doc_id", "lang"])
+    assert found.where("lang = lang_pred").count() == 10
