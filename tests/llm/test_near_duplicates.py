@@ -91,3 +91,14 @@ def test_removal_is_exact_where_ids_share_a_bit(spark, monkeypatch):
 def test_few_pairs_are_missed_at_any_threshold(percent):
     bands, rows = near_duplicates.banding(percent)
     assert (1 - (percent / 100) ** rows) ** bands <= 1e-4
+
+
+def test_rows_without_id_stay_whatever_ids_share_their_bit(spark, monkeypatch):
+    """Of 64 bits, the one that a missing id falls on belongs to a dropped id alone."""
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 64)
+    slots = spark.range(1000).selectExpr("id", "pmod(xxhash64(id), 64) AS slot", "pmod(xxhash64(cast(NULL AS bigint)), 64) AS missing").collect()
+    dropped = next(r.id for r in slots if r.id and r.slot == r.missing)
+    kept = next(r.id for r in slots if 0 < r.id < dropped and r.slot != r.missing)
+    docs = spark.createDataFrame([(kept, "a b c d e f"), (dropped, "a b c d e f"), (None, "a b c d e f"), (None, "g")], "doc_id long, text string")
+    found = near_duplicates.without_near_copies(docs).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in found) == [(-1, "a b c d e f"), (-1, "g"), (kept, "a b c d e f")]
