@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curata.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BIN_BITS = 7  # the highest bits of a shingle's hash name its bin
+BIN_BITS = 8  # the highest bits of a shingle's hash name its bin
 BINS = 1 << BIN_BITS
 BITS = 8  # kept of each bin's least hash
 QUICK_PROBES = 8

@@ -42,3 +42,13 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     found = sorted((r.text, r.following.text) for r in fingerprints.with_next(docs, ["text"]).collect())
     assert found == [("a", "c"), ("b", "a"), ("b", "b"), ("c", "b")]
     assert fingerprints.with_next(docs.where("false"), ["text"]).collect() == []
+
+
+def test_error_of_likeness(spark):
+    """Made-up pairs of texts that share half of all their shingles."""
+    words = lambda k, part, n: " ".join(f"{part}{k}x{i}" for i in range(n))
+    rows = [(f"{words(k, 'a', 604)} {words(k, 'b', 296)}", f"{words(k, 'a', 604)} {words(k, 'c', 296)}") for k in range(400)]
+    pairs = spark.createDataFrame(rows, "a string, b string").repartition(8).select(fingerprints.minhash_bits(F.col("a")).alias("a"), fingerprints.minhash_bits(F.col("b")).alias("b"))
+    near = [r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    true = 600 / (600 + 2 * 296)
+    assert (sum((x - true) ** 2 for x in near) / len(near)) ** 0.5 < 0.037
