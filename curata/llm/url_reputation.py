@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.llm.hot_keys import with_values
 from curata.llm.stored import stored
 from curata.sources.tables import read_table
 
@@ -28,7 +29,6 @@ LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za",
 BLOCKED_SHARE = 0.5  # a host is blocked if its share of blocked pages is surely above
 DEVIATIONS = 2.33  # standard deviations that the bound lies below the estimate: 99 % of a normal distribution
 STRENGTHS = (0.5, 1000.0)  # least and greatest weight of a prior, in pages
-HOT = 1000  # keys that hold more than one row in HOT are broadcast; there are fewer than HOT
 
 
 def lowered(text: Column) -> Column:
@@ -52,18 +52,6 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _with_values(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
-    """Join `values` (one row for each `key`) to `rows`.
-
-    `size` says how many of the `total` rows have the key. Those of hot keys stay
-    where they are, so they never meet in one task.
-    """
-    is_hot = F.col("size") * HOT > total
-    hot, cold = values.where(is_hot).drop("size"), values.where(~is_hot).drop("size")
-    marked = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    return marked.where("_hot").drop("_hot").unionByName(marked.where("_hot IS NULL").select(rows.columns).join(cold, key))
-
-
 def _judged(groups: DataFrame) -> DataFrame:
     """Add share, weight and bound to `groups` (n, blocked; prior, certainty: the parent's share and weight).
 
@@ -103,8 +91,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     prior = lambda parents, key, size: parents.select(key, F.col(size).alias("size"), F.col("share").alias("prior"), F.col("weight").alias("certainty"))
     suffixes = _judged(suffixes.withColumns({"prior": F.lit((blocked + 1) / (known + 2)), "certainty": F.lit(known + 2)}))
-    domains = _judged(_with_values(domains, prior(suffixes, "suffix", "domains"), "suffix", n_domains))
-    hosts = _judged(_with_values(hosts, prior(domains, "domain", "hosts"), "domain", n_hosts))
+    domains = _judged(with_values(domains, prior(suffixes, "suffix", "domains"), "suffix", n_domains))
+    hosts = _judged(with_values(hosts, prior(domains, "domain", "hosts"), "domain", n_hosts))
     return hosts.select("host", F.col("pages").alias("size"), "n", "share", "bound")
 
 
@@ -124,7 +112,7 @@ def with_verdicts(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     verdict = reduce(lambda found, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(found), rules, F.lit(None).cast("string"))
     rows = stored(rows.withColumn("verdict", verdict), "pages")
     reputation = host_reputation(rows.select("host", (F.col("verdict") == "block").alias("blocked"))).select("host", "size", "bound")
-    open_ = _with_values(rows.where("rule IS NULL"), reputation, "host", rows.count())
+    open_ = with_values(rows.where("rule IS NULL"), reputation, "host", rows.count())
     open_ = open_.withColumn("verdict", F.when(F.col("bound") > BLOCKED_SHARE, "block").otherwise("allow"))
     columns = ["row.*", "host", "path", "rule", "verdict", "bound"]
     return rows.where("rule IS NOT NULL").withColumn("bound", F.lit(None).cast("double")).select(columns).union(open_.select(columns))

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from curata.llm import url_reputation
+from curata.llm import hot_keys
 from curata.llm.url_reputation import host_reputation, with_verdicts
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -62,7 +62,7 @@ def plain_reputation(rows):
 
 @pytest.mark.parametrize("hot", [1000, 3])
 def test_bounds_equal_plain_estimates(spark, monkeypatch, hot):
-    monkeypatch.setattr(url_reputation, "HOT", hot)
+    monkeypatch.setattr(hot_keys, "HOT", hot)
     rng = random.Random(2)
     rate = {f"{a}.{b}.{c}": rng.random() ** 3 for a in "abcd" for b in "xyz" for c in ("com", "org", "co.uk")}
     hosts = [*rate, "", "localhost", "co.uk"]
