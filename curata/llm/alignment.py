@@ -9,8 +9,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -27,7 +29,7 @@ from curata.sources.tables import read_table
 # Both tokenizers start a new token at a single space between other characters, so texts fall apart there.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 LONG_WORD = 4096  # characters from which the rank-based encoder, whose time grows with their square, gives way
-KNOWN_WORDS = 1 << 17  # whose alignments a task remembers
+KNOWN_WORDS = 1 << 18  # whose alignments a task remembers
 ROWS_AT_ONCE = 200  # in a batch of results, which are several times as long as the texts
 COMMON = 1 << 21  # at most so many links are sent to every task; each makes up at least this part of all
 
@@ -51,8 +53,8 @@ class Vocabularies:
 
         return cls(read("byte_bpe_50k.tiktoken"), read("byte_bpe_50k.json").decode(), read("piece_bpe_32k.model"))
 
-    def encoders(self) -> tuple[Callable[[str], list[int]], list[bytes], Callable[[str], list[int]], list[bytes]]:
-        """For A and B: a function from text to ids, which reads special tokens as plain text, and the bytes of each id."""
+    def encoders(self) -> tuple[Callable[[str], list[int]], list[bytes], Callable[[list[str]], list[list[int]]], list[bytes]]:
+        """Functions from a text (A) and from many (B) to ids, special tokens being plain text, each with the bytes of all ids."""
         import sentencepiece
         import tiktoken
         from tokenizers import Tokenizer
@@ -72,66 +74,82 @@ class Vocabularies:
 
         ids = range(model.get_piece_size())
         pieces = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode() for i in ids]
-        return encode, sorted(ranks, key=ranks.get), model.encode, pieces
+        return encode, sorted(ranks, key=ranks.get), partial(model.encode, num_threads=1), pieces
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[list[int], list[int], list[tuple[int, int]]]]:
+def align(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """Cut two token sequences over the same bytes at every place where tokens of both end.
 
-    Yields the ids of each group and its links: pairs of ids whose bytes overlap.
+    Yields the first token and the one after the last of each group, for A and for B.
     """
     index_a, index_b = ({end: k for k, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
     i = j = 0
     for end in sorted(index_a.keys() & index_b.keys()):
-        last_a, last_b = index_a[end], index_b[end]
-        k, m, links = i, j, [(a[i], b[j])]
-        while k + 1 < last_a or m + 1 < last_b:  # within a group, no two tokens end together
-            if ends_a[k] < ends_b[m]:
-                k += 1
-            else:
-                m += 1
-            links.append((a[k], b[m]))
-        yield a[i:last_a], b[j:last_b], links
-        i, j = last_a, last_b
+        first_a, first_b, i, j = i, j, index_a[end], index_b[end]
+        yield first_a, i, first_b, j
+
+
+def overlaps(ends_a: list[int], ends_b: list[int], i: int, last_a: int, j: int, last_b: int) -> Iterator[tuple[int, int]]:
+    """Pairs of tokens of one group whose bytes overlap. Within a group, no two tokens end together."""
+    yield i, j
+    while i + 1 < last_a or j + 1 < last_b:
+        if ends_a[i] < ends_b[j]:
+            i += 1
+        else:
+            j += 1
+        yield i, j
 
 
-def _aligner(vocabularies: Vocabularies) -> Callable[[bytes], tuple[int, int, int, str, np.ndarray] | None]:
-    """A function from a text to its tokens of A and of B, groups, their listing, and links; None if either doesn't give the text back."""
+def _aligner(vocabularies: Vocabularies) -> Callable[[list[bytes]], list[tuple[int, int, int, str, np.ndarray]]]:
+    """A function that gives each text's tokens of A and of B, number of groups, their listing, and links."""
     encode_a, bytes_a, encode_b, bytes_b = vocabularies.encoders()
+    size_a, size_b = ([len(x) for x in each] for each in (bytes_a, bytes_b))
+    name_a, name_b = ([str(i) for i in range(len(each))] for each in (bytes_a, bytes_b))
     known: dict[str, tuple | None] = {}
+    nothing = 0, 0, 0, "", np.zeros(0, np.int64)
 
-    def word(text: str) -> tuple[int, int, int, str, bytes] | None:
-        whole, a, b = f" {text}".encode(), encode_a(f" {text}"), encode_b(text)
-        parts_a, parts_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
+    def word(text: str, b: list[int]) -> tuple[int, int, int, str, bytes] | None:
+        """None if either tokenizer doesn't give the word back."""
+        text = f" {text}"
+        a, whole = encode_a(text), text.encode()
+        if b"".join([bytes_a[i] for i in a]) != whole or b"".join([bytes_b[i] for i in b]) != whole:
             return None
+        ends_a, ends_b = list(accumulate([size_a[i] for i in a])), list(accumulate([size_b[i] for i in b]))
         groups, links = [], []
-        for ids_a, ids_b, pairs in align(a, b, list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))):
-            groups.append(f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))}")
-            links += [x << 32 | y for x, y in pairs]
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes()
+        for i, last_a, j, last_b in align(ends_a, ends_b):
+            if last_a - i == last_b - j == 1:
+                groups.append(f"{name_a[a[i]]}|{name_b[b[j]]}")
+                links.append(a[i] << 32 | b[j])
+            else:
+                groups.append(f"{','.join([name_a[x] for x in a[i:last_a]])}|{','.join([name_b[x] for x in b[j:last_b]])}")
+                links += [a[k] << 32 | b[m] for k, m in overlaps(ends_a, ends_b, i, last_a, j, last_b)]
+        return len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes()
 
-    def text(raw: bytes) -> tuple[int, int, int, str, np.ndarray] | None:
+    def words(raw: bytes) -> list[str]:
         try:
-            words = WORD_GAP.split(raw.decode())
+            return WORD_GAP.split(raw.decode()) if raw else []
         except UnicodeDecodeError:
-            return None
+            return []
+
+    def read(raws: list[bytes]) -> list[tuple[int, int, int, str, np.ndarray]]:
+        nonlocal known
+        split = [words(raw) for raw in raws]
+        here = set().union(*split)
+        if len(known) > KNOWN_WORDS:
+            known = {w: known[w] for w in here & known.keys()}
+        new = list(here - known.keys())
+        known.update(zip(new, map(word, new, encode_b(new))))
         found = []
-        for w in words:
-            try:
-                found.append(known[w])
-            except KeyError:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                found.append(word(w))
-                if len(w) < 100:
-                    known[w] = found[-1]
-        if None in found:
-            return None
-        n_a, n_b, n_groups, groups, links = zip(*found)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+        for each in split:
+            parts = [known[w] for w in each]
+            if not parts or None in parts:
+                found.append(nothing)
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*parts)
+            found.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)))
+        return found
 
-    return text
+    return read
 
 
 def with_alignment(docs: DataFrame, keep: list[str], vocabularies: Vocabularies) -> DataFrame:
@@ -149,9 +167,9 @@ def with_alignment(docs: DataFrame, keep: list[str], vocabularies: Vocabularies)
     keep = [c for c in keep if c not in new.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, nothing = _aligner(shared.value), (0, 0, 0, "", np.zeros(0, np.int64))
+        read = _aligner(shared.value)
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
-            n_a, n_b, n_groups, groups, links = zip(*[(read(text.tobytes()) if len(text) else None) or nothing for text in texts(batch.column(len(keep)))])
+            n_a, n_b, n_groups, groups, links = zip(*read([text.tobytes() for text in texts(batch.column(len(keep)))]))
             pairs = [np.unique(x, return_counts=True) for x in links]
             pair, n = (np.concatenate(x) for x in zip(*pairs))
             parts = [pa.array(x.astype(np.int32)) for x in (pair >> 32, pair & 0xFFFFFFFF, n)]
