@@ -217,6 +217,19 @@ def merge_close_only(
 # Reading histories
 # --------------------------------------------------------------------------
 
+def roll_back(history: DataFrame, from_ts, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
+    """``history`` as it stood before every load made at ``from_ts`` or later.
+
+    Versions opened since are dropped, and those closed since are open and
+    current again. Earlier damage stays. One scan, no shuffle.
+    """
+    t = _ts(from_ts)
+    reopened = F.coalesce(F.col(v.end) >= t, F.lit(False))
+    return history.where(F.col(v.start) < t).withColumns(
+        {v.current: reopened | F.col(v.current), v.end: F.when(~reopened, F.col(v.end))}
+    )
+
+
 def change_feed(history: DataFrame, as_of, v: Validity = DEFAULT_VALIDITY) -> DataFrame:
     """Rows one load inserted and closed, with ``_change_type``.
 

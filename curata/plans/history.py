@@ -364,3 +364,22 @@ SELECT c_custkey, avg_days_between_orders, purchase_freq_per_year, lifetime_valu
        _start_ts, ended AS _end_ts, ended IS NULL AS is_current
 FROM e
 """
+
+
+def history_rollback_job(
+    spark: SparkSession, data_dir: str, from_ts: dt.datetime = dt.datetime(2024, 1, 1, 2, 0, tzinfo=UTC), table: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Undo every load of the customer metrics history made at ``from_ts`` or later.
+
+    ``table`` is rolled back in place if it exists; until its new version is complete it
+    shows the present one. Else the stored history is rolled back into a new table.
+    """
+    present = spark.table(table) if table and spark.catalog.tableExists(table) else Inputs(spark, data_dir).customer_history
+    return sinks.publish_table(history.roll_back(present, from_ts), "customer_metrics_history", table, root)
+
+
+HISTORY_ROLLBACK_SQL = """
+SELECT * REPLACE (CASE WHEN _end_ts >= TIMESTAMPTZ '2024-01-01 02:00:00+00' THEN NULL ELSE _end_ts END AS _end_ts,
+                  coalesce(_end_ts >= TIMESTAMPTZ '2024-01-01 02:00:00+00', false) OR is_current AS is_current)
+FROM customer_metric_versions WHERE _start_ts < TIMESTAMPTZ '2024-01-01 02:00:00+00'
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from curata.functions.dates import calendar_date
-from curata.operators import customers, demand, history
+from curata.operators import customers, history
 from curata.plans.history import CUSTOMER_COMPARE, CUSTOMER_KEY
 from curata.plans.inputs import Inputs
 from curata.sources import sinks
@@ -105,16 +105,17 @@ def _next_month(m: dt.date) -> dt.date:
     return dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
 
 
-def monthly_cumulative_aggregates(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def monthly_cumulative_aggregates(orders: DataFrame, lines: DataFrame, first_month: dt.date | None = None) -> DataFrame:
     """Per customer and month with orders: the aggregates of all its dated rows up to that month.
 
+    Rows from before ``first_month`` count as that month's.
+
     Rows are aggregated per (customer, month) first, then accumulated with a
     window over each customer's months (at most one row per month, however
     many orders the customer has).
     """
-    dated = orders.where(F.col("o_orderdate").isNotNull()).withColumn(
-        "_month", F.trunc(calendar_date("o_orderdate"), "month")
-    )
+    month = F.greatest(F.trunc(calendar_date("o_orderdate"), "month"), F.lit(first_month).cast("date"))  # skips a NULL
+    dated = orders.where(F.col("o_orderdate").isNotNull()).withColumn("_month", month)
     nets = customers.order_net_exact(lines).withColumn("_has_lines", F.lit(True))
     joined = dated.select("o_orderkey", "o_custkey", "o_orderdate", "_month").join(
         nets, F.col("o_orderkey") == F.col("l_orderkey"), "left"
@@ -170,7 +171,7 @@ def backfill_monthly(
     step, so a restart after any stop goes on with the first month that the
     table lacks; ``months_per_step=1`` publishes after every month.
     """
-    cumulative = cut_lineage(monthly_cumulative_aggregates(orders, lines))
+    cumulative = cut_lineage(monthly_cumulative_aggregates(orders, lines, first_month))
     snapshots = monthly_snapshots(cumulative, accounts)
     done = sinks.published_label(spark, table)
     done_month = dt.date.fromisoformat(done) if done else None
@@ -188,25 +189,28 @@ def backfill_monthly(
     return spark.table(table)
 
 
-def _backfill(spark: SparkSession, data_dir: str, stops: list[dt.date]) -> DataFrame:
-    """Run the backfill into a new table, ended after each of ``stops`` and started again."""
+FIRST_MONTH, LAST_MONTH = dt.date(2018, 1, 1), dt.date(2024, 12, 1)  # loads of the rebuilt history
+
+
+def _backfill(spark: SparkSession, data_dir: str, first: dt.date, ends: list[dt.date]) -> DataFrame:
+    """Run the backfill into a new table, from month ``first`` on, once up to each of ``ends``."""
     i = Inputs(spark, data_dir)
-    bounds = demand.order_date_bounds(i.orders).first()
     root = new_run_dir(spark, "customer_backfill")
     schema = new_name("curata_silver")
     sinks.ensure_schema(spark, schema, join(root, "_schema"))
-    first, last = bounds["min_day"] or dt.date(1970, 1, 1), bounds["max_day"] or dt.date(1970, 1, 1)
     table = f"{schema}.customer_metrics_history"
-    for end in [*(min(max(stop, first), last) for stop in stops), last]:
+    for end in ends:
         result = backfill_monthly(spark, i.orders, i.lines, i.accounts, table, root, first, end)
     return result
 
 
-def history_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer history rebuilt from scratch with one load per month of the order span."""
-    return _backfill(spark, data_dir, [])
+def history_backfill_monthly(spark: SparkSession, data_dir: str, first_month: dt.date = FIRST_MONTH, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Customer history rebuilt from scratch with one load per month; orders of later months don't count."""
+    return _backfill(spark, data_dir, first_month, [last_month])
 
 
-def history_backfill_resume(spark: SparkSession, data_dir: str, stop_month: dt.date = dt.date(2021, 6, 1)) -> DataFrame:
+def history_backfill_resume(
+    spark: SparkSession, data_dir: str, stop_month: dt.date = dt.date(2021, 6, 1), first_month: dt.date = FIRST_MONTH, last_month: dt.date = LAST_MONTH
+) -> DataFrame:
     """The same history from two runs on one table: the first ends after ``stop_month``, the second finds its place."""
-    return _backfill(spark, data_dir, [stop_month])
+    return _backfill(spark, data_dir, first_month, [stop_month, last_month])

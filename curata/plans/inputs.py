@@ -48,3 +48,11 @@ class Inputs:
     @property
     def demand_history(self) -> DataFrame:
         return self.table("demand_versions")
+
+    @property
+    def nations(self) -> DataFrame:
+        return self.table("nation")
+
+    @property
+    def events(self) -> DataFrame:
+        return self.table("events")

@@ -38,7 +38,7 @@ class HistoryTarget:
 
 
 def _stamp(as_of: dt.datetime) -> str:
-    return as_of.astimezone(UTC).strftime("%Y%m%dT%H%M%S")
+    return as_of.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%f")
 
 
 def load_history(

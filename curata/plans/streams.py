@@ -99,3 +99,16 @@ def stream_scd2_microbatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = jobs.scd2_microbatch_stream(spark, data_dir, i.accounts, target.table, join(root, "stream"), merge_load, floor)
     return out if out is not None else seed
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each user's events grouped into visits, which close after 30 quiet minutes."""
+    return jobs.user_visits_stream(spark, data_dir, new_run_dir(spark, "stream_user_sessions"), gap).all()
+
+
+STREAM_USER_SESSIONS_SQL = """
+WITH e AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 30 MINUTES, true) AS opens
+           FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM e)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT event_id) AS events FROM v GROUP BY user_id, visit
+"""

@@ -97,6 +97,15 @@ DEMAND_VERSIONS = _schema(
     *_VALIDITY,
 )
 
+EVENTS = _schema(
+    ("event_id", T.LongType()),
+    ("ts", T.TimestampNTZType()),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+    ("value", T.DoubleType()),
+    ("props", T.StringType()),
+)
+
 DECLARED: dict[str, T.StructType] = {
     "purchase_orders": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
@@ -104,6 +113,7 @@ DECLARED: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "customer_metric_versions": CUSTOMER_METRIC_VERSIONS,
     "demand_versions": DEMAND_VERSIONS,
+    "events": EVENTS,
 }
 
 # Columns that identify one delivered copy of a row: rows equal on these are

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curata.functions.dates import calendar_date
 from curata.operators import cleaning, customers, demand
+from curata.operators.events import Visits
 from curata.sources.schemas import DECLARED
 from curata.sources.storage import cut_lineage, join, read_marker, write_marker
 from curata.streaming.state import KeyedResult, PartitionedKeyedResult, bucket_of, month_of
@@ -336,3 +337,20 @@ def _next_instant(seen_micros: int | None, prev_text: str | None) -> dt.datetime
 
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+# --------------------------------------------------------------------------
+# User events
+# --------------------------------------------------------------------------
+
+def user_visits_stream(
+    spark: SparkSession, source_folder: str, root: str, gap: dt.timedelta = dt.timedelta(minutes=30), max_files_per_trigger: int | None = None
+) -> Visits:
+    """Visits of all users, kept current as events arrive in any order.
+
+    Nothing is dropped as late: an event that fills the gap between two visits makes them one.
+    """
+    visits = Visits(spark, join(root, "visits"), gap)
+    events = delivery_stream(spark, source_folder, "events", max_files_per_trigger)
+    run(events.writeStream.foreachBatch(visits.add), join(root, "_checkpoint"))
+    return visits

@@ -16,6 +16,8 @@ TABLES = (
     "accounts",
     "customer_metric_versions",
     "demand_versions",
+    "nation",
+    "events",
 )
 
 

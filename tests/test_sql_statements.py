@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from curata.plans import analytics, customers, demand, facts, history, jobs, quality, streams, tables
+from curata.plans import analytics, customers, demand, events, facts, history, jobs, quality, streams, tables
 
 PAIRS = [
     (demand.order_date_bounds, demand.ORDER_DATE_BOUNDS_SQL),
@@ -79,6 +79,12 @@ PAIRS = [
     (facts.customer_cohort_retention, facts.CUSTOMER_COHORT_RETENTION_SQL),
     (history.order_header_history, history.ORDER_HEADER_HISTORY_SQL),
     (history.history_repair, history.HISTORY_REPAIR_SQL),
+    (history.history_rollback_job, history.HISTORY_ROLLBACK_SQL),
+    (facts.sales_subtotals_job, facts.SALES_SUBTOTALS_SQL),
+    (facts.sales_completeness_report, facts.SALES_COMPLETENESS_SQL),
+    (facts.product_abc_classes, facts.PRODUCT_ABC_CLASSES_SQL),
+    (events.user_funnel, events.USER_FUNNEL_SQL),
+    (streams.stream_user_sessions, streams.STREAM_USER_SESSIONS_SQL),
 ]
 
 ORDERED = {"history_preview", "preview_orders", "customer_bucket_report", "top_customers_by_value", "approx_top_products"}
