@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +75,12 @@ class _Notice:
                 found = words.find(seed, found + 1)
         places, end = [], 0
         for first, last in sorted(near):
-            if last > end and (m := self.pattern.search(words, max(first, end), last)):
+            if last <= end:
+                continue
+            if (exact := words.find(self.text, max(first, end), last)) >= 0:
+                end = exact + len(self.text)
+                places.append((exact, end, 0))
+            elif m := self.pattern.search(words, max(first, end), last):
                 places.append((m.start(), m.end(), sum(m.fuzzy_counts)))
                 end = m.end()
         return places
@@ -85,18 +92,20 @@ def _reader():
 
     def read(text: bytes) -> tuple:
         words = _GAPS.sub(b" ", b" %s " % text.translate(_PLAIN))
-        n_words = words.count(b" ") - 1
+        gaps = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+        word_at = lambda at: int(np.searchsorted(gaps, at))
+        n_words = len(gaps) - 1
         base, exact = [], set()
         for phrase, label in phrases:
             at = words.find(phrase)
             while at >= 0:
-                base.append(words.count(b" ", 0, at))
+                base.append(word_at(at))
                 exact.add(label)
                 at = words.find(phrase, at + 1)
         found = []
         for notice in notices:
             for start, end, errors in notice.places(words):
-                found.append((1 - errors / len(notice.text), {"label": notice.label, "word": words.count(b" ", 0, start + (words[start] == 32)) - (words[start] != 32), "n_words": len(words[start:end].split()), "errors": errors}))
+                found.append((1 - errors / len(notice.text), {"label": notice.label, "word": word_at(start + (words[start] == 32)) - (words[start] != 32), "n_words": len(words[start:end].split()), "errors": errors}))
         found = _clearest(found)
         labels = exact | {x["label"] for _, x in found}
         score = 1.0 if exact else max((likeness for likeness, _ in found), default=0.0)
@@ -107,11 +116,12 @@ def _reader():
 
 def _clearest(found: list[tuple[float, dict]]) -> list[tuple[float, dict]]:
     """Where notices overlap, the one with the fewest errors stays; similar licenses differ in few letters."""
-    kept: list[tuple[float, dict]] = []
+    kept: list[tuple[float, dict]] = []  # by place, so that only neighbours can overlap
     for likeness, x in sorted(found, key=lambda f: (-f[0], -f[1]["n_words"], f[1]["word"], f[1]["label"])):
-        if all(x["word"] + x["n_words"] <= y["word"] or y["word"] + y["n_words"] <= x["word"] for _, y in kept):
-            kept.append((likeness, x))
-    return sorted(kept, key=lambda f: f[1]["word"])
+        at = bisect(kept, x["word"], key=lambda f: f[1]["word"])
+        if all(x["word"] + x["n_words"] <= y["word"] or y["word"] + y["n_words"] <= x["word"] for _, y in kept[max(at - 1, 0) : at + 1]):
+            kept.insert(at, (likeness, x))
+    return kept
 
 
 def with_licenses(docs: DataFrame, keep: list[str]) -> DataFrame:

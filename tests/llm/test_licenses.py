@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 
-from curata.llm.licenses import PHRASES, with_licenses
+from curata.llm.licenses import with_licenses
+
+PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 TEXTS = [
     None, "", " .,; ", "MIT", "under the MIT License", "Released under the M.I.T. License",
@@ -33,3 +36,12 @@ def test_exact_phrases_and_notices_with_errors(spark):
     assert rows[12].labels == "gpl-3" and rows[13].labels == "gpl-2" and rows[13].score == 1
     assert rows[15].labels == "apache-2" and rows[0].labels == rows[3].labels == "" and rows[3].score == 0
     assert with_licenses(docs.where("false"), ["doc_id"]).collect() == []
+
+
+def test_long_texts_full_of_notices_take_linear_time(spark):
+    notice = "Released undr the MIT License. Licensed under CC BY-NC 4.0, all rights reserved. "
+    docs = spark.createDataFrame([(k, notice * 8_000) for k in range(2)], "doc_id long, text string").coalesce(1)
+    start = time.monotonic()
+    found = with_licenses(docs, ["doc_id"]).selectExpr("doc_id", "n_base", "size(notices) AS n").collect()
+    assert [(r.n_base, r.n) for r in found] == [(8_000, 24_000)] * 2
+    assert time.monotonic() - start < 60
