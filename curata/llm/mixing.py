@@ -80,14 +80,19 @@ def mixed(docs: DataFrame, keep: Sequence[str], levels: Sequence[Column], share:
     given = leaves.select(leaf, "tokens").join(given, leaf).select(leaf, F.floor(F.expr("coalesce(try_divide(budget + 1e-6, tokens), 0)")).alias("epochs"), "tokens", "budget")
     given = given.select(leaf, "epochs", F.floor(F.col("budget") - F.col("epochs") * F.col("tokens") + 1e-6).alias("rest"))
 
+    turn = F.xxhash64("epochs", F.lit(seed))  # flips the same bits of every place, which gives each epoch an order of its own
+    top = lambda c: F.shiftright(c, 64 - (PARTS - 1).bit_length())
+    turned = parts.join(given, leaf).withColumn("part", F.col("part").bitwiseXOR(top(turn)))
     running = F.sum("tokens").over(Window.partitionBy(leaf).orderBy("part"))
-    edge = parts.withColumn("upto", running).join(given, leaf).where("upto > rest and upto - tokens <= rest").groupBy(leaf).agg(F.min_by(F.struct("part", (F.col("upto") - F.col("tokens")).alias("before"), "rest"), "part").alias("edge")).select(leaf, "edge.*")
-    within = sized.withColumn("part", part).join(edge, [leaf, "part"]).groupBy(leaf, "part", "place", "before", "rest").agg(F.sum("tokens").alias("tokens"))
+    edge = turned.withColumn("upto", running).where("upto > rest and upto - tokens <= rest").groupBy(leaf).agg(F.min_by(F.struct("part", (F.col("upto") - F.col("tokens")).alias("before"), "rest", "epochs"), "part").alias("edge")).select(leaf, "edge.*")
+    at_edge = sized.withColumn("part", top("place")).join(edge.withColumn("part", F.col("part").bitwiseXOR(top(turn))), [leaf, "part"])
+    within = at_edge.withColumn("place", F.col("place").bitwiseXOR(turn)).groupBy(leaf, "part", "place", "before", "rest").agg(F.sum("tokens").alias("tokens"))
     fits = within.withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(leaf, "part").orderBy("place"))).where("upto <= rest").groupBy(leaf).agg(F.max("place").alias("last"))
     cuts = given.join(edge.select(leaf, "part"), leaf, "left").join(fits, leaf, "left")
     cuts = stored(cuts.select(F.col(leaf).alias("_leaf"), "epochs", "rest", F.col("part").alias("_edge"), F.col("last").alias("_last")), "cuts")
 
-    inside = F.expr("rest > 0") & (F.col("_edge").isNull() | (part < F.col("_edge")) | F.coalesce(F.col("place") <= F.col("_last"), F.lit(False)))
+    here = F.col("place").bitwiseXOR(turn)
+    inside = F.expr("rest > 0") & (F.col("_edge").isNull() | (top(here) < F.col("_edge")) | F.coalesce(here <= F.col("_last"), F.lit(False)))
     row = F.struct(*[F.col(f"`{c}`") for c in keep if c != "copies"])
     rows = docs.select(row.alias("row"), _path(levels).alias("_leaf"), place.alias("place")).join(cuts, "_leaf")
     return rows.select("row.*", (F.col("epochs") + inside.cast("int")).cast("int").alias("copies")).where("copies > 0")

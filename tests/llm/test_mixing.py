@@ -50,3 +50,13 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "", "a"), (2, "x y", "a"), (2, "x y", "a")], "doc_id long, text string, source string")
     assert mixed(docs.where("false"), ["doc_id"], [F.col("source")], 1.0, {}).collect() == []
     assert sorted(r.doc_id for r in mixed(docs, ["doc_id"], [F.col("source")], 1.0, {}).collect() if r.doc_id) in ([2, 2], [1, 2, 2])
+
+
+def test_epochs_have_orders_of_their_own(spark):
+    docs = spark.createDataFrame([(k, "a b c", "s") for k in range(2000)], "doc_id long, text string, source string")
+    extra = []
+    for epoch in (0, 1, 2):
+        rows = mixed(docs, ["doc_id"], [F.col("source")], epoch + 0.3, {}, 4).collect()
+        assert sum(r.copies for r in rows) == 2000 * epoch + 600
+        extra.append({r.doc_id for r in rows if r.copies == epoch + 1})
+    assert all(len(a) == 600 and len(a & b) < 500 for a in extra for b in extra if a is not b)
