@@ -18,6 +18,7 @@ UNITS = 8  # in each direction
 WINDOW = 64  # bytes the network reads in one go; every byte of a text lies in one window
 WINDOWS_AT_ONCE = 2048
 SAMPLE_PARTS = 64  # of each language, drawn from on their own, so that no task sorts a whole language
+FIRST_ROWS = 1000  # of each part; up to this number, Spark drops the others before the shuffle
 UNKNOWN = "und"
 
 FIELDS = "lang_pred string, lang_score double"
@@ -140,8 +141,8 @@ def fit(windows: np.ndarray, classes: np.ndarray, languages: list[str], steps: i
 def _sample(known: DataFrame, size: int) -> DataFrame:
     """At most `size` rows (doc_id, lang) of each language, the same ones on every run."""
     rows = known.select("doc_id", "lang", F.xxhash64("doc_id", F.lit(3)).alias("draw"))
-    for group in (["lang", F.pmod("draw", F.lit(SAMPLE_PARTS))], ["lang"]):
-        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("draw", "doc_id"))).where(F.col("place") <= size)
+    for group, most in ((["lang", F.pmod("draw", F.lit(SAMPLE_PARTS))], min(size, FIRST_ROWS)), (["lang"], size)):
+        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("draw", "doc_id"))).where(F.col("place") <= most)
     return rows.select("doc_id", "lang")
 
 
