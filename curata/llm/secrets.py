@@ -16,8 +16,12 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
     "vendor": (r"gh[opsu]_[A-Za-z0-9]+|xox[abprs]-[A-Za-z0-9-]+|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 20),
-    # Up to the END line, or as far as the base64 text goes; the value is what follows the BEGIN line.
-    "private": (r"-----BEGIN [A-Z\x20]*PRIVATE\x20KEY-----([^-]*+(?:-{1,4}+[^-]++)*+(?=-----END\x20)|(?:[A-Za-z0-9+/=\s]|\\[nr])*+)(?:-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----)?", 1, 20),
+    # A BEGIN line, headers, and base64 text up to the END line, or as far as it goes; that text is the value.
+    "private": (
+        r"-----BEGIN [A-Z\x20]*PRIVATE\x20KEY-----(?:(?:\s|\\[nr])*+[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+(?:\s|\\[nr])*+"
+        r"((?:[A-Za-z0-9+/]{24,}+=*+(?:\s|\\[nr])*+)++(?:[A-Za-z0-9+/]*+=*+(?=(?:\s|\\[nr])*+-----END\x20))?+)(?:(?:\s|\\[nr])*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----)?",
+        1, 20,
+    ),
 }
 BASE = ("assign", "access", "hex")
 PRIVATE = list(PATTERNS).index("private")
