@@ -175,9 +175,9 @@ def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     a doc_id stay.
     """
     judged = stored(near_duplicates(docs, percent).where("doc_id is not null").select("doc_id", "kept"), "judged")
-    rows = _with_bits(docs, judged, _kept=F.col("kept"), _dropped=~F.col("kept"))
+    rows = _with_bits(docs.select("doc_id", F.struct("*").alias("row")), judged, _kept=F.col("kept"), _dropped=~F.col("kept"))
     unsure = rows.where("doc_id is not null and _dropped and _kept").join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    return rows.where("doc_id is null or not _dropped").select(docs.columns).union(unsure.select(docs.columns))
+    return rows.where("doc_id is null or not _dropped").select("row.*").union(unsure.select("row.*"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -80,7 +80,7 @@ def test_removal_is_exact_where_ids_share_a_bit(spark, monkeypatch):
     monkeypatch.setattr(module, "FILTER_BITS", 64)
     text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
     rows = [(k, text(k % 70), "x") for k in range(100)] + [(None, text(1), "y"), (500, None, "z")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").selectExpr("*", "1 AS _slot", "2 AS _word", "3 AS row")
     found = module.without_near_copies(docs)
     assert found.columns == docs.columns
     assert sorted((r.doc_id is None, r.doc_id) for r in found.where("doc_id is not null").collect()) == [(False, k) for k in [*range(70), 500]]
