@@ -155,15 +155,15 @@ def _aligner(vocabularies: Vocabularies) -> Callable[[list[bytes]], list[tuple[i
 def with_alignment(docs: DataFrame, keep: list[str], vocabularies: Vocabularies) -> DataFrame:
     """Add the alignment of both tokenizers over every whole text to the columns `keep` of `docs`.
 
-    n_a and n_b, the numbers of tokens; n_groups; groups, as `a1,a2|b1;a3|b2,b3`: ids
-    of A and B that cover the same bytes, in order; links, each pair of ids whose bytes
-    overlap with the number of its places. A text that is NULL or empty, or that
+    n_a and n_b, the numbers of tokens; n_groups and n_links; groups, as
+    `a1,a2|b1;a3|b2,b3`: ids of A and B that cover the same bytes, in order; links, each
+    pair of ids whose bytes overlap with the number of its places. A text that is NULL or empty, or that
     either tokenizer doesn't give back byte for byte, has no tokens. Kept columns
     with one of these names are replaced; repeated rows stay, and an empty table
     gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
-    new = T.StructType.fromDDL(f"n_a long, n_b long, n_groups long, groups string, links {LINKS}")
+    new = T.StructType.fromDDL(f"n_a long, n_b long, n_groups long, n_links long, groups string, links {LINKS}")
     keep = [c for c in keep if c not in new.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +174,7 @@ def with_alignment(docs: DataFrame, keep: list[str], vocabularies: Vocabularies)
             pair, n = (np.concatenate(x) for x in zip(*pairs))
             parts = [pa.array(x.astype(np.int32)) for x in (pair >> 32, pair & 0xFFFFFFFF, n)]
             listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *[len(p) for p, _ in pairs]]), pa.int32()), pa.StructArray.from_arrays(parts, fields=list(_LINK)))
-            counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)]
+            counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, [len(x) for x in links])]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *counts, pa.array(groups), listed], [*keep, *new.names])
 
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias("_text_of_row"))

@@ -75,10 +75,18 @@ def test_equals_plain_reading(spark, folder, monkeypatch, common):
     for k, (a, b, groups, links) in enumerate(plain):
         r = found[k if k else None]
         assert (r.text, r.n_a, r.n_b, r.groups, r.n_groups) == (rows[k], len(a), len(b), groups, groups.count(";") + bool(groups))
-        assert (r.count_sum, r.n_best) == (sum(counts[x] for x in links), sum(counts[x] == highest[x[0]] for x in links))
+        assert (r.n_links, r.count_sum, r.n_best) == (len(links), sum(counts[x] for x in links), sum(counts[x] == highest[x[0]] for x in links))
     assert sum(map(len, (links for *_, links in plain))) == sum(x.n for r in aligned.collect() for x in r.links)
 
 
 def test_empty_table(spark, folder):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.with_link_counts(alignment.with_alignment(docs, ["doc_id"], alignment.Vocabularies.load(folder))).collect() == []
+
+
+def test_every_document_has_its_counts(spark, small_dir):
+    found = alignment.token_alignments(spark, small_dir)
+    assert set(found.columns) == {"doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"}
+    rows = found.collect()
+    assert len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert all(len(r.groups_sha256) == 64 and r.n_links >= max(r.n_a, r.n_b) if r.n_a else r.groups_sha256 == "" for r in rows)
