@@ -153,7 +153,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return own.withColumn("other", other).select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), side.alias("side"), "doc_id")
 
 
-def _with_bits(docs: DataFrame, ids: DataFrame, **marks: Column) -> DataFrame:
+def with_bits(docs: DataFrame, ids: DataFrame, **marks: Column) -> DataFrame:
     """Add to every row of `docs`, for each mark, whether some doc_id of `ids` with that mark may be its own.
 
     False is certain; true is wrong where hashes of two ids meet. The table of
@@ -175,7 +175,7 @@ def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     a doc_id stay.
     """
     judged = stored(near_duplicates(docs, percent).where("doc_id is not null").select("doc_id", "kept"), "judged")
-    rows = _with_bits(docs.select("doc_id", F.struct("*").alias("row")), judged, _kept=F.col("kept"), _dropped=~F.col("kept"))
+    rows = with_bits(docs.select("doc_id", F.struct("*").alias("row")), judged, _kept=F.col("kept"), _dropped=~F.col("kept"))
     unsure = rows.where("doc_id is not null and _dropped and _kept").join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
     return rows.where("doc_id is null or not _dropped").select("row.*").union(unsure.select("row.*"))
 
@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     buckets = buckets.groupBy("size", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     members = stored(_block_pairs(members.join(buckets, "bucket")), "members")
 
-    likely = _with_bits(docs, members.select("doc_id"), _wanted=F.lit(True)).where("_wanted").select("doc_id", "text")
+    likely = with_bits(docs, members.select("doc_id"), _wanted=F.lit(True)).where("_wanted").select("doc_id", "text")
     sets = likely.mapInArrow(_sets, "doc_id long, members binary")
     links = members.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(_linker(percent), "a long, b long")
 

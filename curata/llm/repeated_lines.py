@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm.bytestext import WHITE_SPACE, WordHasher, mix, texts
+from curata.llm.hot_keys import HOT
+from curata.llm.near_duplicates import with_bits
 from curata.llm.rows import Compute, with_text_columns
 from curata.llm.stored import stored
 from curata.sources.tables import read_table
@@ -65,6 +67,13 @@ def _sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _lines(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of each line that has any."""
+    line = np.searchsorted(np.flatnonzero(text == 10), starts)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    return first, np.diff(first, append=len(starts))
+
+
 def _anchors() -> Compute:
     """For each text its anchors; one that stands in several places of the text comes twice."""
     reader, width = _Reader(), PASSAGE_WORDS - ANCHOR_WORDS + 1
@@ -86,9 +95,7 @@ def _units(repeated: np.ndarray) -> Compute:
 
     def of(text: np.ndarray) -> list[np.ndarray]:
         starts, words = reader.words(text)
-        line = np.searchsorted(np.flatnonzero(text == 10), starts)
-        first = np.flatnonzero(np.diff(line, prepend=-1))
-        size = np.diff(first, append=len(words))
+        first, size = _lines(text, starts)
         lines = (size >= MIN_WORDS) & (size < PASSAGE_WORDS)  # longer ones consist of passages
         slot = reader.anchors(words)[1] % np.uint64(FILTER_BITS)
         passages = np.flatnonzero((repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
@@ -152,20 +159,58 @@ def _cut(text: bytes, starts: np.ndarray, spans: pa.StructArray) -> tuple[bytes,
     return b"".join([*left, text[at:]]), cuts
 
 
+def _whole(text: np.ndarray, starts: np.ndarray, keeper: int | None) -> pa.StructArray:
+    """Spans of all that may not repeat in a copy of another text."""
+    first, size = _lines(text, starts)
+    long = size >= MIN_WORDS
+    first, last = ([0], [len(starts)]) if len(starts) >= PASSAGE_WORDS else (first[long], (first + size)[long])
+    return pa.StructArray.from_arrays([pa.array(first, pa.int64()), pa.array(last, pa.int64()), pa.array([keeper] * len(first), pa.int64())], ["first", "last", "kept_in"])
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut `spans` out of each text; a row that has no such column is a copy of the text of document `first`."""
     reader, kind = _Reader(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_in", pa.int64())]))
     for batch in batches:
-        ids, column, spans = batch.columns
+        ids, column, found = batch.columns
+        copies = batch.schema.names[2] == "first"
         left, removed = [], []
         for row, text in enumerate(texts(column)):
             raw, cuts = text.tobytes(), []
-            if spans[row].is_valid:
-                raw, cuts = _cut(raw, reader.words(text)[0], spans[row].values)
+            if copies or found[row].is_valid:
+                starts = reader.words(text)[0]
+                spans = _whole(text, starts, found[row].as_py()) if copies else found[row].values
+                raw, cuts = _cut(raw, starts, spans) if len(spans) else (raw, cuts)
             left.append(raw if column[row].is_valid else None)
             removed.append(cuts)
         yield pa.RecordBatch.from_arrays([ids, pa.array(left, pa.binary()).cast(pa.string(), safe=False), pa.array(removed, kind)], ["doc_id", "text", "removed"])
 
 
+def _split(docs: DataFrame, key: str, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of `docs` whose `key` may be one of `found`, and those whose key certainly isn't."""
+    marked = with_bits(docs.select(F.xxhash64(key).alias("doc_id"), F.struct("*").alias("row")), found.select(F.xxhash64(key).alias("doc_id")), _found=F.lit(True))
+    return marked.where("_found").select("row.*"), marked.where("NOT _found").select("row.*")
+
+
+def _without_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `docs` (doc_id, text): rows of the lowest doc_id that has their text, and copies of those (with its doc_id, `first`).
+
+    Only texts that may have copies are shuffled.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id")
+    docs = docs.withColumn("digest", F.struct(F.xxhash64("text").alias("a"), F.crc32("text").alias("b"), F.octet_length("text").alias("bytes")))
+    classes = docs.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"), F.count("*").alias("size"))
+    classes = stored(classes.where("first <> last").select("digest", F.col("first.doc_id").alias("first"), "size"), "copied")
+    likely, alone = _split(docs, "digest", classes)
+
+    is_hot = F.col("size") * HOT > docs.count()  # fewer than HOT classes; their rows stay where they are
+    hot, cold = classes.where(is_hot).drop("size"), classes.where(~is_hot).drop("size")
+    likely = likely.join(F.broadcast(hot), "digest", "left")
+    likely = likely.where("first IS NOT NULL").unionByName(likely.where("first IS NULL").drop("first").join(cold, "digest", "left"))
+    likely = stored(likely.select("doc_id", "text", "first"), "likely")
+    is_copy = F.col("first").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("first"))
+    return alone.select("doc_id", "text").union(likely.where(~is_copy).select("doc_id", "text")), likely.where(is_copy)
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of `docs` (doc_id, text) with its repeated lines and passages cut out of the text.
 
@@ -174,13 +219,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     around them. White space and the case of A-Z don't count. The place with the lowest
     doc_id, then the lowest start, stays. Returns doc_id, text (what is left) and
     removed: start and end (exclusive, in code points) of each piece that was cut from the
-    original text, and the doc_id that keeps it. Places are only counted and ranked,
-    never gathered, so a passage may stand in any number of documents. A NULL text
+    original text, and kept_in, the doc_id that keeps it; what is cut from an exact copy
+    of a whole text names the lowest doc_id with that text. Places are only counted and
+    ranked, never gathered, so a passage may stand in any number of documents. A NULL text
     stays NULL; a NULL doc_id ranks last; rows equal in both columns are one
     document that comes repeatedly. An empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
-    docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
+    docs, copies = _without_copies(docs.select(F.col("doc_id").cast("long"), "text"))
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
 
     anchors = with_text_columns(docs, [], "anchors array<bigint>", _anchors).select(F.explode("anchors").alias("anchor"))
     slot = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -198,8 +245,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     begin = F.when(own, F.greatest("at", F.col("place.at") + F.col("size"))).otherwise(F.col("at"))  # the first place stays whole where both overlap
     again = units.join(first, "hash").where(~(own & (F.col("at") == F.col("place.at"))))
     spans = again.groupBy("key").agg(F.collect_set(F.struct(begin.alias("first"), (F.col("at") + F.col("size")).alias("last"), F.col("place.doc_id").alias("kept_in"))).alias("spans"))
-    rows = docs.join(spans, "key", "left").select("doc_id", "text", "spans")
-    return rows.mapInArrow(_cut_out, "doc_id bigint, text string, removed array<struct<start: bigint, end: bigint, kept_in: bigint>>")
+    spans = stored(spans, "spans")
+
+    kind = "array<struct<start: bigint, end: bigint, kept_in: bigint>>"
+    schema = f"doc_id bigint, text string, removed {kind}"
+    cut, clean = _split(docs, "key", spans)
+    cut = cut.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(_cut_out, schema)
+    return clean.select("doc_id", "text", F.expr(f"cast(array() AS {kind})").alias("removed")).union(cut).union(copies.mapInArrow(_cut_out, schema))
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:

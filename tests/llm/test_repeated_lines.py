@@ -55,3 +55,17 @@ def test_wrapped_and_embedded_passages_go(spark):
     found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [found[k] for k in range(5)] == [texts[0], "two end", "three end", "before after\nnext", texts[4]]
     assert found[5].split() == ["so"] * PASSAGE_WORDS
+
+
+def test_copies_of_whole_texts(spark):
+    long, short = " ".join(f"long{k}" for k in range(70)), "A heading\n" + " ".join(f"short{k}" for k in range(MIN_WORDS)) + "\nend"
+    rows = [(7, long), (3, long), (3, long), (None, long), (5, short), (4, short), (9, "x\n" + long), (8, "few words"), (6, "few words"), (2, None), (1, None), (0, ""), (10, "")]
+    found = {}
+    for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.text, [tuple(s) for s in r.removed]))
+    assert found.pop(3) == [(long, []), (long, [])]
+    assert found == {
+        7: [("", [(0, len(long), 3)])], None: [("", [(0, len(long), 3)])], 9: [("x\n", [(2, 2 + len(long), 3)])],
+        4: [(short, [])], 5: [("A heading\nend", [(10, len(short) - 3, 4)])],
+        8: [("few words", [])], 6: [("few words", [])], 2: [(None, [])], 1: [(None, [])], 0: [("", [])], 10: [("", [])],
+    }
