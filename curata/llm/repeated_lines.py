@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm.bytestext import WHITE_SPACE, WordHasher, mix, texts
-from curata.llm.hot_keys import HOT
+from curata.llm.hot_keys import HOT, with_values
 from curata.llm.near_duplicates import with_bits
 from curata.llm.rows import Compute, with_text_columns
 from curata.llm.stored import stored
@@ -240,10 +240,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     units = with_text_columns(docs, ["doc_id", "key"], "units array<struct<at: bigint, size: bigint, hash: bigint>>", lambda: _units(shared.value))
     units = stored(units.select("doc_id", "key", F.inline("units")), "units")
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").alias("doc_id"), F.col("at").alias("at"), F.col("key").alias("key"))
-    first = units.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("n")).where("n > 1")
+    first = units.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("size")).where("size > 1")
     own = F.col("key") == F.col("place.key")
     begin = F.when(own, F.greatest("at", F.col("place.at") + F.col("size"))).otherwise(F.col("at"))  # the first place stays whole where both overlap
-    again = units.join(first, "hash").where(~(own & (F.col("at") == F.col("place.at"))))
+    again = with_values(units, first, "hash", units.count()).where(~(own & (F.col("at") == F.col("place.at"))))
     spans = again.groupBy("key").agg(F.collect_set(F.struct(begin.alias("first"), (F.col("at") + F.col("size")).alias("last"), F.col("place.doc_id").alias("kept_in"))).alias("spans"))
     spans = stored(spans, "spans")
 
