@@ -7,14 +7,17 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from curata.llm import search
 
 
-@pytest.mark.parametrize("block", [64, 3])
-def test_equals_scoring_everything(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "sample"), [(64, 100), (3, 4)])
+def test_equals_scoring_everything(spark, monkeypatch, block, sample):
     monkeypatch.setattr(search, "QUERIES_AT_ONCE", 7)
+    monkeypatch.setattr(search, "SAMPLE", sample)
     rng = random.Random(8)
     word = lambda: f"w{int(rng.paretovariate(0.7)) % 400}é"
     rows = [(k, " ".join(word() for _ in range(rng.choice([1, 5, 80, 400])))) for k in range(500)] + [(600, None), (601, ""), (602, rng.choice("ab")), (None, "w1é")]
@@ -35,3 +38,26 @@ def test_equals_scoring_everything(spark, monkeypatch, block):
         best = sorted(scores.values(), reverse=True)[:5]
         assert [s for _, s in found[q]] == pytest.approx(best) and all(scores[k] == pytest.approx(s) for k, s in found[q])
     assert search.top_k(docs.where("false"), queries).collect() == []
+
+
+def test_skips_blocks_below_the_floor_and_loses_nothing():
+    rng = np.random.default_rng(3)
+    n, sizes = 2000, np.full(2000, 30)
+    terms = np.concatenate([np.sort(rng.choice(900, 30, replace=False)) + 1000 * (k % 4) for k in range(n)])
+    shard = search.Shard(np.arange(n), np.full(n, 30), sizes, terms, np.ones(len(terms), np.int32), 30.0)
+    queries = lambda floor: search.Queries(pa.table({"query_id": [7, 8], "floor": floor, "term": [terms[:30], terms[30:60]], "weight": [np.ones(30)] * 2}))
+    free = shard.top(queries([0.0, 0.0]), 0, 2, 5)
+    bound = shard.top(queries([free[2][4], free[2][9]]), 0, 2, 5)
+    assert all((a == b).all() for a, b in zip(free, bound)) and len(free[0]) == 10
+    assert not len(shard.top(queries([99.0, 99.0]), 0, 2, 5)[0])
+
+
+def test_ties_repeated_rows_long_texts_and_other_columns(spark):
+    same = [(k, "red green blue", 0, 0.5) for k in (9, 3, 5, 4, 4)]
+    rows = [*same, (1, "grey " * 400_000 + "red", 0, 0.5), *((k, f"other{k} words", 0, 0.5) for k in range(20, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rank int, score double").repartition(4)
+    queries = docs.where("doc_id in (4, 1)").withColumnRenamed("doc_id", "query_id")
+    found = sorted(search.top_k(docs, queries, 4).collect())
+    assert [(r.query_id, r["rank"], r.doc_id) for r in found if r.query_id == 4] == [(4, 1, 3), (4, 2, 4), (4, 3, 4), (4, 4, 5)]
+    assert len({r.score for r in found if r.query_id == 4}) == 1
+    assert [r.doc_id for r in found if r.query_id == 1] == [1, 3, 4, 4]
