@@ -22,7 +22,7 @@ from curata.sources.tables import read_table
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents that share an upper bound
-SHARD = 8192  # documents of a shard, unless they come in larger batches
+SHARD = 4096  # documents of a shard at most; bounds the memory of a task
 FREQUENT = 512  # words of a shard that are looked at last, and only in blocks that can still reach the floor
 SAMPLE = 100  # one in so many documents is searched first
 QUERIES_AT_ONCE = 10_000  # sent to all tasks together
@@ -134,19 +134,9 @@ class Shard:
 
 
 def _searcher(queries: Broadcast, mean_length: float, k: int):
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= SHARD:
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-        if sum(map(len, waiting)):
-            yield pa.Table.from_batches(waiting)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in shards(batches):
-            ids, lengths, terms, counts = (column.combine_chunks() for column in rows.columns)
+        for rows in (batch.slice(first, SHARD) for batch in batches for first in range(0, len(batch), SHARD)):
+            ids, lengths, terms, counts = rows.columns
             shard = Shard(ids.to_numpy(), lengths.to_numpy(), terms.value_lengths().to_numpy(), terms.flatten().to_numpy(), counts.flatten().to_numpy(), mean_length)
             for first in range(0, len(queries.value.ids), AT_ONCE):
                 found = shard.top(queries.value, first, min(first + AT_ONCE, len(queries.value.ids)), k)
