@@ -1,7 +1,8 @@
 """Exact top-k search by BM25 over inverted indexes with block-max pruning, one index for each shard of documents.
 
-A hundredth of the documents is searched first. The k-th score that a query
-reaches there is its floor everywhere else: what cannot reach it is skipped.
+A hundredth of the documents is searched first, then a tenth, then all. The k-th
+document that a query finds is its floor in the next search: what ranks behind it is
+skipped. So a query gets about ten times k rows back, however many shards there are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ K1, B = 1.2, 0.75
 BLOCK = 64  # documents that share an upper bound
 SHARD = 4096  # documents of a shard at most; bounds the memory of a task
 FREQUENT = 512  # words of a shard that are looked at last, and only in blocks that can still reach the floor
-SAMPLE = 100  # one in so many documents is searched first
+SAMPLES = 100, 10  # one in so many documents is searched before all are; each divides the one before
 QUERIES_AT_ONCE = 10_000  # sent to all tasks together
 AT_ONCE = 128  # of them scored together
 DECIMALS = 6  # of a score; what differs by less is equal
@@ -51,12 +52,12 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Queries:
-    """Words and weights of many queries, and the score that each has to reach."""
+    """Words and weights of many queries, and the score and doc_id that each has to reach."""
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.combine_chunks()
         terms, weights = (rows[name].combine_chunks() for name in ("term", "weight"))
-        self.ids, self.floor = rows["query_id"].to_numpy(), rows["floor"].to_numpy()
+        self.ids, self.floor, self.last_id = (rows[name].to_numpy() for name in ("query_id", "floor", "last_id"))
         self.ends = np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
         self.terms, self.weights = terms.flatten().to_numpy(), weights.flatten().to_numpy()
 
@@ -128,6 +129,9 @@ class Shard:
         floor[many] = np.partition(scores[many], -k, axis=1)[:, -k] - SLACK
         query, document = np.nonzero(scores >= np.maximum(floor, SLACK)[:, None])
         found, scores = self.ids[document], scores[query, document].round(DECIMALS)
+        least = queries.floor[first:last][query]
+        ahead = (scores > least) | ((scores == least) & (found <= queries.last_id[first:last][query]))
+        query, found, scores = query[ahead], found[ahead], scores[ahead]
         order = np.lexsort((found, -scores, query))
         order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
         return queries.ids[first + query[order]], found[order], scores[order]
@@ -151,7 +155,7 @@ def _best(index: DataFrame, wanted: DataFrame, mean_length: float, k: int) -> Da
     found = spark.createDataFrame([], schema)
     blocks = -(-wanted.count() // QUERIES_AT_ONCE)
     for number in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number).selectExpr("query_id", "floor", "terms.term AS term", "terms.weight AS weight")
+        rows = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number).selectExpr("query_id", "floor", "last_id", "terms.term AS term", "terms.weight AS weight")
         found = found.union(index.mapInArrow(_searcher(spark.sparkContext.broadcast(Queries(rows.toArrow())), mean_length, k), schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return stored(found, "found").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -176,12 +180,13 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     frequency = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     weight = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5)) * F.col("count")
     wanted = asked.join(frequency, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
-    wanted = stored(wanted.withColumn("floor", F.lit(0.0)), "queries")
+    wanted = stored(wanted.withColumns({"floor": F.lit(0.0), "last_id": F.lit(0).cast("long")}), "queries")
 
-    sample = index.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).repartition(-(-n // (SAMPLE * SHARD)) or 1)
-    floors = _best(sample, wanted, mean_length, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("reached"))
-    wanted = wanted.join(floors, "query_id", "left").select("query_id", "terms", F.coalesce("reached", "floor").alias("floor"))
-    return _best(index, stored(wanted, "queries"), mean_length, k).select("query_id", "rank", "doc_id", "score")
+    for share in SAMPLES:
+        sample = index.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).repartition(-(-n // (share * SHARD)) or 1)
+        floors = _best(sample, wanted, mean_length, k).where(F.col("rank") == k).selectExpr("query_id", "score AS floor", "doc_id AS last_id")
+        wanted = stored(wanted.select("query_id", "terms").join(floors, "query_id", "left").fillna(0, ["floor", "last_id"]), "queries")
+    return _best(index, wanted, mean_length, k).select("query_id", "rank", "doc_id", "score")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

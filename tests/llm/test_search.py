@@ -14,10 +14,10 @@ import pytest
 from curata.llm import search
 
 
-@pytest.mark.parametrize(("block", "sample"), [(64, 100), (3, 4)])
-def test_equals_scoring_everything(spark, monkeypatch, block, sample):
-    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 7)
-    monkeypatch.setattr(search, "SAMPLE", sample)
+@pytest.mark.parametrize(("block", "samples"), [(64, (100, 10)), (3, (4, 2))])
+def test_equals_scoring_everything(spark, monkeypatch, block, samples):
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 12)
+    monkeypatch.setattr(search, "SAMPLES", samples)
     rng = random.Random(8)
     word = lambda: f"w{int(rng.paretovariate(0.7)) % 400}é"
     rows = [(k, " ".join(word() for _ in range(rng.choice([1, 5, 80, 400])))) for k in range(500)] + [(600, None), (601, ""), (602, rng.choice("ab")), (None, "w1é")]
@@ -45,13 +45,19 @@ def test_skips_blocks_below_the_floor_and_loses_nothing():
     n, sizes = 2000, np.full(2000, 30)
     terms = np.concatenate([np.sort(rng.choice(900, 30, replace=False)) + 1000 * (k % 4) for k in range(n)])
     shard = search.Shard(np.arange(n), np.full(n, 30), sizes, terms, np.ones(len(terms), np.int32), 30.0)
-    queries = lambda floor: search.Queries(pa.table({"query_id": [7, 8], "floor": floor, "term": [terms[:30], terms[30:60]], "weight": [np.ones(30)] * 2}))
+    queries = lambda floor, last=(0, 0): search.Queries(pa.table({"query_id": [7, 8], "floor": floor, "last_id": last, "term": [terms[:30], terms[30:60]], "weight": [np.ones(30)] * 2}))
     free = shard.top(queries([0.0, 0.0]), 0, 2, 5)
-    bound = shard.top(queries([free[2][4], free[2][9]]), 0, 2, 5)
+    bound = shard.top(queries([free[2][4], free[2][9]], [free[1][4], free[1][9]]), 0, 2, 5)
     assert all((a == b).all() for a, b in zip(free, bound)) and len(free[0]) == 10
     assert not len(shard.top(queries([99.0, 99.0]), 0, 2, 5)[0])
 
 
+def test_equal_scores_behind_the_floor_are_not_sent():
+    shard = search.Shard(np.arange(100), np.full(100, 2), np.full(100, 2), np.tile([1, 2], 100), np.ones(200, np.int32), 2.0)
+    queries = search.Queries(pa.table({"query_id": [7], "floor": [2.0], "last_id": [3], "term": [[1, 2]], "weight": [[1.0, 1.0]]}))
+    assert shard.top(queries, 0, 1, 10)[1].tolist() == [0, 1, 2, 3]
+
+
 def test_ties_repeated_rows_long_texts_and_other_columns(spark):
     same = [(k, "red green blue", 0, 0.5) for k in (9, 3, 5, 4, 4)]
     rows = [*same, (1, "grey " * 400_000 + "red", 0, 0.5), *((k, f"other{k} words", 0, 0.5) for k in range(20, 60))]
