@@ -23,7 +23,7 @@ from curata.sources.tables import read_table
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents that share an upper bound
-SHARD = 4096  # documents of a shard at most; bounds the memory of a task
+SHARD = 2048  # documents of a shard at most; bounds the memory of a task
 FREQUENT = 512  # words of a shard that are looked at last, and only in blocks that can still reach the floor
 SAMPLES = 100, 10  # one in so many documents is searched before all are; each divides the one before
 QUERIES_AT_ONCE = 10_000  # sent to all tasks together
