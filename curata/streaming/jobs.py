@@ -32,13 +32,14 @@ from curata.streaming.state import KeyedResult, PartitionedKeyedResult, bucket_o
 def delivery_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of ``table`` that appear in ``folder``.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up; the
-    declared schema is imposed, so a file of another shape fails the batch.
+    Picked up are files named ``<table>.parquet`` or ``<table>-*.parquet``, and the
+    files in folders of such a name, as Spark writes tables. The declared schema is
+    imposed, so a file of another shape fails the batch.
     """
-    reader = spark.readStream.schema(DECLARED[table]).option("pathGlobFilter", f"{table}{{,-*}}.parquet")
+    reader = spark.readStream.schema(DECLARED[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(join(folder, f"{table}{{,-*}}.parquet"))
 
 
 def run(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -51,11 +52,16 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
 # Append-only streams (file sink, exactly once)
 # --------------------------------------------------------------------------
 
+def _append(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append the streamed rows to the files at ``path``; returns all rows there, none if nothing has come yet."""
+    run(rows.writeStream.format("parquet").option("path", path), checkpoint)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def bronze_append_stream(spark: SparkSession, source_folder: str, root: str, table: str = "order_lines") -> DataFrame:
     """Append every streamed row of ``table`` to a bronze folder exactly once."""
     lines = delivery_stream(spark, source_folder, table)
-    run(lines.writeStream.format("parquet").option("path", join(root, "bronze")), join(root, "_checkpoint"))
-    return spark.read.parquet(join(root, "bronze"))
+    return _append(lines, join(root, "bronze"), join(root, "_checkpoint"))
 
 
 def dedupe_orders_stream(spark: SparkSession, source_folder: str, root: str) -> DataFrame:

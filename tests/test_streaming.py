@@ -131,3 +131,18 @@ def test_append_only_streams_restart(spark, small_dir, arrivals):
     alerts = jobs.late_order_alerts_stream(spark, arrivals, roots["late"])
     _, want = duckdb_rows(small_dir, quality.LATE_ARRIVAL_ORDERS_SQL)
     assert alerts.count() == len(want)
+
+
+@pytest.fixture()
+def table_folders(spark, small_dir):
+    """The delivery tables as Spark writes them: each a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="folders-", dir="/tmp")
+    for t in TABLES:
+        read_table(spark, small_dir, t).repartition(3).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    return folder
+
+
+def test_bronze_stream_reads_folders_of_part_files(spark, small_dir, table_folders, tmp_path):
+    assert _rows(streams.stream_bronze_append(spark, table_folders)) == _rows(read_table(spark, small_dir, "order_lines"))
+    assert _rows(streams.stream_daily_demand(spark, table_folders)) == _rows(streams.stream_daily_demand(spark, small_dir)) != []
+    assert streams.stream_bronze_append(spark, str(tmp_path)).collect() == []
