@@ -72,8 +72,7 @@ def dedupe_orders_stream(spark: SparkSession, source_folder: str, root: str) ->
     """
     orders = delivery_stream(spark, source_folder, "purchase_orders")
     firsts = orders.dropDuplicates(["o_orderkey", "_batch_id"])
-    run(firsts.writeStream.format("parquet").option("path", join(root, "orders")), join(root, "_checkpoint"))
-    return spark.read.parquet(join(root, "orders"))
+    return _append(firsts, join(root, "orders"), join(root, "_checkpoint"))
 
 
 def late_order_alerts_stream(spark: SparkSession, source_folder: str, root: str, threshold_days: int = 30) -> DataFrame:

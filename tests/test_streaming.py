@@ -146,3 +146,8 @@ def test_bronze_stream_reads_folders_of_part_files(spark, small_dir, table_folde
     assert _rows(streams.stream_bronze_append(spark, table_folders)) == _rows(read_table(spark, small_dir, "order_lines"))
     assert _rows(streams.stream_daily_demand(spark, table_folders)) == _rows(streams.stream_daily_demand(spark, small_dir)) != []
     assert streams.stream_bronze_append(spark, str(tmp_path)).collect() == []
+
+
+def test_deduped_orders_from_folders_of_part_files(spark, small_dir, table_folders, tmp_path):
+    assert _rows(streams.stream_dedupe_orders(spark, table_folders)) == _rows(read_table(spark, small_dir, "purchase_orders").distinct())
+    assert streams.stream_dedupe_orders(spark, str(tmp_path)).collect() == []
