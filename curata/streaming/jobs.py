@@ -79,8 +79,7 @@ def late_order_alerts_stream(spark: SparkSession, source_folder: str, root: str,
     """One alert per streamed order row delivered more than ``threshold_days`` late."""
     orders = delivery_stream(spark, source_folder, "purchase_orders")
     alerts = cleaning.late_arrivals(orders, threshold_days)
-    run(alerts.writeStream.format("parquet").option("path", join(root, "alerts")), join(root, "_checkpoint"))
-    return spark.read.parquet(join(root, "alerts"))
+    return _append(alerts, join(root, "alerts"), join(root, "_checkpoint"))
 
 
 # --------------------------------------------------------------------------

@@ -151,3 +151,8 @@ def test_bronze_stream_reads_folders_of_part_files(spark, small_dir, table_folde
 def test_deduped_orders_from_folders_of_part_files(spark, small_dir, table_folders, tmp_path):
     assert _rows(streams.stream_dedupe_orders(spark, table_folders)) == _rows(read_table(spark, small_dir, "purchase_orders").distinct())
     assert streams.stream_dedupe_orders(spark, str(tmp_path)).collect() == []
+
+
+def test_late_order_alerts_from_folders_of_part_files(spark, small_dir, table_folders, tmp_path):
+    assert _rows(streams.stream_late_order_alerts(spark, table_folders)) == _rows(quality.late_arrival_orders(spark, small_dir)) != []
+    assert streams.stream_late_order_alerts(spark, str(tmp_path)).collect() == []
