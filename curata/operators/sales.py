@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,14 +101,28 @@ def bought_together(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """Sets of two or more products that at least ``min_orders`` orders contain, with their lift.
 
     Lift compares a set's share of orders with what its members' shares would give by chance.
+    Sets grow by one product at a time, and only those that enough orders contain grow on. They
+    start with their rarest product, so few reach the products that most orders contain.
     """
     baskets = lines.where("l_partkey IS NOT NULL").groupBy("l_orderkey").agg(F.collect_set("l_partkey").alias("items"))
-    baskets = cut_lineage(baskets.select("items"))
+    baskets = cut_lineage(baskets)
     n = baskets.count()
-    support = (min_orders - 0.5) / n if n else 1.0  # half an order below, so that rounding can't shift the limit
-    sets = cut_lineage(FPGrowth(itemsCol="items", minSupport=min(support, 1.0)).fit(baskets).freqItemsets.where(F.col("freq") >= min_orders))
-    single = sets.where("size(items) = 1").select(F.col("items")[0].alias("item"), F.col("freq").alias("item_freq"))
-    larger = sets.where("size(items) > 1").select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))
-    members = larger.withColumn("item", F.explode("products")).join(single, "item").groupBy("products", "orders")
+    bought = baskets.select("l_orderkey", F.explode("items").alias("item"))
+    single = cut_lineage(bought.groupBy("item").agg(F.count("*").alias("item_freq")).where(F.col("item_freq") >= min_orders))
+    held, first, sets = bought.join(single, "item"), [], []  # sets in each order: their first members, then one more item
+    while True:
+        items = F.array_sort(F.collect_list(F.struct("item_freq", "item"))).alias("items")
+        alike = cut_lineage(held.groupBy("l_orderkey", *first).agg(items).where("size(items) > 1"))
+        pairs = alike.select("l_orderkey", *first, "items", F.posexplode("items").alias("at", "member"))
+        member = f"member_{len(first) + 1}"
+        later = F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("later")
+        larger = pairs.select("l_orderkey", *first, F.col("member.item").alias(member), later).select("l_orderkey", *first, member, "later.*")
+        first = [*first, member]
+        often = cut_lineage(larger.groupBy(*first, "item").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders))
+        sets.append(often.select(F.array_sort(F.array(*first, "item")).alias("products"), "orders"))
+        if often.isEmpty():
+            break
+        held = larger.join(often.drop("orders"), [*first, "item"], "left_semi")
+    members = reduce(DataFrame.union, sets).withColumn("item", F.explode("products")).join(single, "item").groupBy("products", "orders")
     chance = F.aggregate(F.array_sort(F.collect_list("item_freq")), F.lit(1.0), lambda product, freq: product * freq / n)
     return members.agg(chance.alias("chance")).select("products", F.size("products").alias("size"), "orders", (F.col("orders") / n / F.col("chance")).alias("lift"))

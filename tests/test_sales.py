@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
+import subprocess
+import sys
 from decimal import Decimal
 from itertools import combinations
 
@@ -38,6 +41,22 @@ def test_product_sets_equal_counting_all_subsets(spark):
     assert sales.bought_together(spark.createDataFrame([], "l_orderkey long, l_partkey long")).collect() == []
 
 
+BASKETS_IN_LITTLE_MEMORY = """
+import sys
+from pyspark.sql import SparkSession
+from curata.operators import sales
+conf = {"spark.driver.memory": "512m", "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": sys.argv[1], "spark.sql.warehouse.dir": sys.argv[1]}
+spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
+lines = spark.range(900_000).selectExpr("id div 6 AS l_orderkey", "CAST(20000 * pow(pmod(xxhash64(id), 1000000) / 1e6, 2) AS long) AS l_partkey")
+assert sales.bought_together(lines).count() > 100
+"""
+
+
+def test_product_sets_of_many_orders_need_little_memory(tmp_path):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", BASKETS_IN_LITTLE_MEMORY, str(tmp_path)], env=os.environ | {"PYTHONPATH": repo}, check=True, timeout=300)
+
+
 def test_abc_limits_are_exact(spark):
     nets = {1: 80, 2: 15, 3: 5, 4: 0, 5: -3, 6: 5}
     products = spark.createDataFrame([(k,) for k in nets], "p_partkey long")
