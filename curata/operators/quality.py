@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.sources.storage import cut_lineage
+
 
 def unique_failures(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values without NULL parts that occur in more than one row, with their count."""
@@ -173,16 +175,25 @@ QUARANTINE_REASONS = (
 )
 
 
+FEW_KEYS = 2_000_000  # about 60 MB in the memory of each executor
+
+
+def _few_or_all(keys: DataFrame) -> DataFrame:
+    """The keys, found once; marked to be sent to all executors if they are few."""
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 def classify_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with ``reason``: the first test it fails, NULL when clean.
 
     The lines meet only the keys that are missing from the orders and the
-    products (found from distinct keys first). Those sets are small, so
-    adaptive execution broadcasts them and the lines are never shuffled on a
-    hot product key; each line keeps its multiplicity.
+    products, which are found from distinct keys first. As long as those are
+    few, every task gets them all and the lines stay where they are; each line
+    keeps its multiplicity.
     """
-    no_order = _missing(lines, "l_orderkey", orders, "o_orderkey").withColumn("_no_order", F.lit(True))
-    no_product = _missing(lines, "l_partkey", products, "p_partkey").withColumn("_no_product", F.lit(True))
+    no_order = _few_or_all(_missing(lines, "l_orderkey", orders, "o_orderkey")).withColumn("_no_order", F.lit(True))
+    no_product = _few_or_all(_missing(lines, "l_partkey", products, "p_partkey")).withColumn("_no_product", F.lit(True))
     flagged = lines.join(no_order, lines["l_orderkey"] == no_order["_k"], "left").drop("_k").join(
         no_product, lines["l_partkey"] == no_product["_k"], "left"
     ).drop("_k")

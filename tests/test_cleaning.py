@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from curata.operators import cleaning, quality
+from curata.plans.inputs import Inputs
 
 UTC = dt.timezone.utc
 ORDERS = (
@@ -122,3 +123,18 @@ def test_model_checks_count_failing_values(spark):
     assert got[("products", "unique")] == (0, "pass")
     assert got[("order_lines", "not_null")] == (1, "fail")
     assert got[("order_lines", "unique")] == (1, "fail")
+
+
+def _shuffles(spark, df):
+    """The exchanges in the plan of ``df`` when Spark doesn't know which tables are small."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_lines_stay_in_place_when_classified(spark, small_dir):
+    i = Inputs(spark, small_dir)
+    assert _shuffles(spark, quality.classify_lines(i.lines, i.orders, i.products)) == 0
