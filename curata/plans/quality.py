@@ -143,22 +143,18 @@ DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 def _split_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write order lines as two tables, clean and quarantined, and return both.
 
-    Every line is classified and written once, partitioned by whether it has a
-    reason; both tables exist with their columns even when one side is empty.
+    A line goes to the quarantine if it has a reason, else to the clean table;
+    both tables exist with their columns even when one side is empty.
     """
     i = Inputs(spark, data_dir)
     root = new_run_dir(spark, "quarantine")
-    classified = quality.classify_lines(i.lines, i.orders, i.products).withColumn("side", F.when(F.col("reason").isNull(), "clean").otherwise("bad"))
-    classified.write.mode("errorifexists").partitionBy("side").parquet(join(root, "lines"))
+    classified = quality.classify_lines(i.lines, i.orders, i.products)
     schema = new_name("curata_quality")
     sinks.ensure_schema(spark, schema, join(root, "_schema"))
-    columns = [(f.name, f.dataType.simpleString()) for f in classified.drop("side").schema]
-    tables = []
-    for side, name in (("clean", "clean_lines"), ("bad", "quarantined_lines")):
-        kept = ", ".join(f"`{c}` {kind}" for c, kind in columns if side == "bad" or c != "reason")
-        spark.sql(f"CREATE TABLE {schema}.{name} ({kept}) USING parquet LOCATION '{join(root, 'lines', f'side={side}')}'")
-        tables.append(spark.table(f"{schema}.{name}"))
-    return tables[0], tables[1]
+    clean, bad = classified.where("reason IS NULL").drop("reason"), classified.where("reason IS NOT NULL")
+    for side, name in ((clean, "clean_lines"), (bad, "quarantined_lines")):
+        side.write.mode("errorifexists").option("path", join(root, name)).saveAsTable(f"{schema}.{name}", format="parquet")
+    return spark.table(f"{schema}.clean_lines"), spark.table(f"{schema}.quarantined_lines")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

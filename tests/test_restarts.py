@@ -99,6 +99,11 @@ def test_clean_and_quarantined_lines_are_all_lines(spark, small_dir, tmp_path):
     assert quality.quarantine_clean_lines(spark, str(tmp_path)).collect() == [] and quality.quarantine_bad_lines(spark, str(tmp_path)).count() == 5
 
 
+def test_clean_table_has_the_columns_of_lines(spark, small_dir):
+    clean = quality.quarantine_clean_lines(spark, small_dir)
+    assert spark.read.parquet(*clean.inputFiles()).columns == Inputs(spark, small_dir).lines.columns
+
+
 def test_segments_of_few_or_no_customers(spark):
     points = lambda values: spark.createDataFrame([(k, v, v, 0.0) for k, v in enumerate(values)], "c_custkey long, f_gap double, f_freq double, f_value double")
     assert segments.kmeans(points([1.0]).where("false"))[0].collect() == []
