@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.dates import calendar_date, utc_date
+from curata.operators.quality import FEW_KEYS
+from curata.sources.storage import cut_lineage
 
 
 def latest_versions(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
@@ -29,8 +31,17 @@ def dedupe_latest_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row (NULL equals NULL, text compared exactly)."""
-    return df.distinct()
+    """One copy of each distinct row (NULL equals NULL, text compared exactly).
+
+    Hashes show which rows may have copies. As long as those are few, only they are
+    compared in full, and all others stay where they are.
+    """
+    row = F.xxhash64(*[df[f"`{c}`"] for c in df.columns])
+    repeated = cut_lineage(df.groupBy(row.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
+    if repeated.count() > FEW_KEYS:
+        return df.distinct()
+    single, others = (df.join(F.broadcast(repeated), row == repeated["hash"], how) for how in ("left_anti", "left_semi"))
+    return single.union(others.distinct())
 
 
 def late_arrivals(orders: DataFrame, threshold_days: int = 30) -> DataFrame:

@@ -138,3 +138,15 @@ def _shuffles(spark, df):
 def test_lines_stay_in_place_when_classified(spark, small_dir):
     i = Inputs(spark, small_dir)
     assert _shuffles(spark, quality.classify_lines(i.lines, i.orders, i.products)) == 0
+
+
+def test_distinct_rows_shuffle_only_rows_with_copies(spark, monkeypatch):
+    rows = [(1, "a", None), (1, "a", None), (1, "a ", None), (2, None, 0.0), (2, None, -0.0), (3, "b", 1.5), (3, "b", float("nan")), (3, "b", float("nan"))]
+    df = spark.createDataFrame(rows, "`k.1` long, hash string, x double").repartition(3)
+    expected = sorted(map(str, df.distinct().collect()))
+    found = cleaning.distinct_rows(df.localCheckpoint())
+    assert _shuffles(spark, found) == 1 and found.columns == df.columns  # the one of the rows that may have copies
+    assert "Join LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()  # the others aren't compared
+    assert sorted(map(str, found.collect())) == expected and len(expected) == 5
+    monkeypatch.setattr(cleaning, "FEW_KEYS", 0)
+    assert sorted(map(str, cleaning.distinct_rows(df).collect())) == expected
