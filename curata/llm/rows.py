@@ -12,11 +12,11 @@ from pyspark.sql import types as T
 Compute = Callable[[pa.Array], Sequence[pa.Array]]
 
 
-def with_text_columns(docs: DataFrame, keep: Sequence[str], fields: str, prepare: Callable[[], Compute]) -> DataFrame:
+def with_text_columns(docs: DataFrame, keep: Sequence[str], fields: str, prepare: Callable[[], Compute], at_once: int | None = None) -> DataFrame:
     """The columns `keep` of `docs` and those of `fields` (as in DDL), which `prepare()` computes from the column text.
 
     `prepare` runs once in each task; its result gets one batch of texts at a
-    time. A kept column that has the name of a new one gives way to it.
+    time, or `at_once` of them, which takes less memory. A kept column that has the name of a new one gives way to it.
     """
     new = T.StructType.fromDDL(fields)
     keep = [c for c in keep if c not in new.names]
@@ -25,7 +25,7 @@ def with_text_columns(docs: DataFrame, keep: Sequence[str], fields: str, prepare
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
+        for batch in (batch.slice(first, at_once) for batch in batches for first in range(0, len(batch), at_once or len(batch) or 1)):
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *compute(batch.column(at))], names)
 
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], *([] if "text" in keep else [F.col("text")]))

@@ -24,6 +24,7 @@ SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents that share an upper bound
 SHARD = 2048  # documents of a shard at most; bounds the memory of a task
+TEXTS_AT_ONCE = 512  # split into words together; bounds the memory of a task too
 FREQUENT = 512  # words of a shard that are looked at last, and only in blocks that can still reach the floor
 SAMPLES = 100, 10  # one in so many documents is searched before all are; each divides the one before
 QUERIES_AT_ONCE = 10_000  # sent to all tasks together
@@ -173,9 +174,9 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     `docs` are found repeatedly, those of `queries` are asked once; different texts with
     one query_id are one query. Other columns are ignored. Empty tables give an empty result.
     """
-    index = stored(with_text_columns(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"), ["doc_id"], TERMS, _terms).where("n_terms > 0"), "index")
+    index = stored(with_text_columns(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"), ["doc_id"], TERMS, _terms, TEXTS_AT_ONCE).where("n_terms > 0"), "index")
     n, mean_length = index.agg(F.count("*"), F.avg("n_terms")).first()
-    asked = with_text_columns(queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text").distinct(), ["query_id"], TERMS, _terms)
+    asked = with_text_columns(queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text").distinct(), ["query_id"], TERMS, _terms, TEXTS_AT_ONCE)
     asked = asked.select("query_id", F.explode(F.arrays_zip("terms", "counts")).alias("t")).groupBy("query_id", F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("count"))
     frequency = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     weight = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5)) * F.col("count")

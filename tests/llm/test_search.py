@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from curata.llm import search
+from curata.llm.rows import with_text_columns
 
 
 @pytest.mark.parametrize(("block", "samples"), [(64, (100, 10)), (3, (4, 2))])
@@ -67,3 +68,9 @@ def test_ties_repeated_rows_long_texts_and_other_columns(spark):
     assert [(r.query_id, r["rank"], r.doc_id) for r in found if r.query_id == 4] == [(4, 1, 3), (4, 2, 4), (4, 3, 4), (4, 4, 5)]
     assert len({r.score for r in found if r.query_id == 4}) == 1
     assert [r.doc_id for r in found if r.query_id == 1] == [1, 3, 4, 4]
+
+
+def test_texts_are_computed_in_small_groups(spark):
+    docs = spark.range(0, 5, 1, 1).selectExpr("id AS doc_id", "'a' AS text")
+    sizes = lambda: lambda column: [pa.array([len(column)] * len(column), pa.int64())]
+    assert [[r.n for r in with_text_columns(docs, ["doc_id"], "n long", sizes, *size).orderBy("doc_id").collect()] for size in ((2,), ())] == [[2, 2, 2, 2, 1], [5] * 5]
